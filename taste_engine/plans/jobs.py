@@ -10,7 +10,7 @@ result is a stored table write it under the session's shared storage folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taste_engine.operators import approx, catalog, compare, profiles, ratings, recommend, results, segments, tags
+from taste_engine.operators import approx, catalog, compare, incremental, profiles, ratings, recommend, results, segments, tags
 from taste_engine.sources import tables
 from taste_engine.sources.tables import input_key, new_location, stable_location, write_table
 
@@ -364,3 +364,20 @@ def segment_profiles_job(spark: SparkSession, base_dir: str, k: int = 16) -> Dat
     """Size and mean taste value per genre of each audience segment."""
     features = segments.taste_features(_counts(spark, base_dir))
     return segments.segment_profiles(user_segments_job(spark, base_dir, k), features)
+
+
+# --- incremental maintenance ---------------------------------------------------------
+
+
+def merge_rating_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current ratings kept by merging yearly batches; resumes from the first unmerged batch."""
+    (rated,) = _inputs(spark, base_dir, "ratings")
+    target = stable_location(spark, "current_ratings", input_key(base_dir))
+    return incremental.merge_rating_batches(spark, rated, target)
+
+
+def incremental_movie_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie statistics maintained from running totals updated once per yearly batch."""
+    movies, rated = _inputs(spark, base_dir, "movies", "ratings")
+    store = stable_location(spark, "movie_totals", input_key(base_dir))
+    return incremental.incremental_movie_stats(spark, movies, rated, store)
