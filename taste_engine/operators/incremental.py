@@ -62,7 +62,7 @@ class VersionedTable:
                 continue
             base = f"{self.path}/{name}"
             if is_complete(self.spark, f"{base}/data") and is_complete(self.spark, f"{base}/applied"):
-                found.append((int(name[2:]), base))
+                found.append((int(name[2:].split("-")[0]), base))
         return sorted(found)
 
     def current(self):
