@@ -169,15 +169,20 @@ def movie_links(catalog: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def catalog_issues(catalog: DataFrame) -> DataFrame:
-    """One row per movie and issue: no_year, no_genres, duplicate_title."""
-    same_title = F.count(F.lit(1)).over(Window.partitionBy("title"))
-    flagged = catalog.select(
+    """One row per movie and issue: no_year, no_genres, duplicate_title.
+
+    Title multiplicity is a partially aggregated count joined back on the
+    title, so a title shared by many movies is folded before the shuffle and a
+    hot title only skews an inner join, which adaptive execution can split.
+    """
+    shared = catalog.groupBy("title").agg(F.count(F.lit(1)).alias("holders"))
+    flagged = catalog.join(shared, "title").select(
         "movie_id",
         F.array_compact(
             F.array(
                 F.when(~F.col("title").rlike(r"\([0-9]{4}\) *$"), F.lit("no_year")),
                 F.when(F.col("genres") == F.array(F.lit(NO_GENRES)), F.lit("no_genres")),
-                F.when(same_title > 1, F.lit("duplicate_title")),
+                F.when(F.col("holders") > 1, F.lit("duplicate_title")),
             )
         ).alias("issues"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taste_engine.operators.profiles import favorite_genres
-from taste_engine.sources.tables import is_complete, list_dirs
+from taste_engine.sources.tables import ensure_checkpoint_dir, is_complete, list_dirs
 
 # Value of a label that is not among a user's five favourite ranks.
 OUTSIDE_TOP = 6
@@ -24,8 +24,8 @@ MAX_VOCABULARY = 10_000
 
 
 def taste_vocabulary(favorites: DataFrame) -> list:
-    """Sorted labels ranked at most 5 by at least one user (collected: bounded and checked)."""
-    vocab = favorites.where(F.col("rank") <= 5).select("genre").distinct()
+    """Sorted distinct labels of favourite rows (ranks 1..5), collected: bounded and checked."""
+    vocab = favorites.select("genre").distinct()
     labels = [r.genre for r in vocab.limit(MAX_VOCABULARY + 1).collect()]
     if len(labels) > MAX_VOCABULARY:
         raise ValueError(f"more than {MAX_VOCABULARY} favourite genre labels; too many features for k-means")
@@ -35,28 +35,37 @@ def taste_vocabulary(favorites: DataFrame) -> list:
 def taste_arrays(counts: DataFrame, vocabulary=None) -> tuple:
     """Per user with a favourite label: an array of taste values in vocabulary order.
 
+    Each user's label -> rank map is checkpointed once, so the vocabulary and
+    the arrays are both read from it instead of recomputing the genre counts.
     Returns ``(DataFrame(user_id, taste array<int>), vocabulary)``.
     """
-    favorites = favorite_genres(counts, k=5)
+    ensure_checkpoint_dir(counts.sparkSession)
+    ranks = (
+        favorite_genres(counts, k=5)
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("genre", "rank"))).alias("ranks"))
+        .checkpoint()
+    )
     if vocabulary is None:
-        vocabulary = taste_vocabulary(favorites)
+        vocabulary = taste_vocabulary(ranks.select(F.explode(F.map_keys("ranks")).alias("genre")))
     vocab = F.array(*[F.lit(g) for g in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    ranks = favorites.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre", "rank"))).alias("ranks")
-    )
     taste = F.transform(vocab, lambda g: F.coalesce(F.element_at(F.col("ranks"), g), F.lit(OUTSIDE_TOP)))
     return ranks.select("user_id", taste.alias("taste")), list(vocabulary)
 
 
-def taste_features(counts: DataFrame) -> DataFrame:
-    """Long form: one row per user and vocabulary label, value = rank if at most 5 else 6."""
-    arrays, vocabulary = taste_arrays(counts)
+def _long_form(arrays: DataFrame, vocabulary: list) -> DataFrame:
     vocab = F.array(*[F.lit(g) for g in vocabulary])
     return arrays.select(
         "user_id", F.explode(F.arrays_zip(vocab.alias("genre"), F.col("taste").alias("value"))).alias("f")
     ).select("user_id", F.col("f.genre").alias("genre"), F.col("f.value").cast("int").alias("value"))
 
 
+def taste_features(counts: DataFrame) -> DataFrame:
+    """Long form: one row per user and vocabulary label, value = rank if at most 5 else 6."""
+    arrays, vocabulary = taste_arrays(counts)
+    return _long_form(arrays, vocabulary)
+
+
 def label_deviations(features: DataFrame) -> DataFrame:
     """Sample standard deviation of each label's values over users (one row per label)."""
     return features.groupBy("genre").agg(F.stddev_samp(F.col("value").cast("double")).alias("sd"))
@@ -79,15 +88,17 @@ def standardized_features(features: DataFrame) -> DataFrame:
 
 
 def feature_vectors(counts: DataFrame, standardize: bool = False) -> DataFrame:
-    """Per user: ``features`` as an ML vector, optionally scaled per label by its deviation."""
+    """Per user: ``features`` as an ML vector, optionally divided per label by its deviation.
+
+    The deviations are one number per vocabulary label (a checked bound),
+    collected and applied as a literal array.
+    """
     arrays, vocabulary = taste_arrays(counts)
     taste = F.transform("taste", lambda v: v.cast("double"))
     if standardize and vocabulary:
-        sds = [r for r in label_deviations(taste_features(counts)).collect()]
-        by_label = {r.genre: r.sd for r in sds}
-        factors = [(1.0 / by_label[g]) if by_label.get(g) else 0.0 for g in vocabulary]
-        factor = F.array(*[F.lit(float(x)) for x in factors])
-        taste = F.zip_with(taste, factor, lambda v, f: v * f)
+        by_label = {r.genre: r.sd for r in label_deviations(_long_form(arrays, vocabulary)).collect()}
+        sds = F.array(*[F.lit(float(by_label.get(g) or 0.0)) for g in vocabulary])
+        taste = F.zip_with(taste, sds, lambda v, sd: F.when(sd != 0, v / sd).otherwise(F.lit(0.0)))
     return arrays.select("user_id", array_to_vector(taste).alias("features"))
 
 
