@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from taste_engine.functions.columns import utc_year
 from taste_engine.operators.catalog import stats_from_totals
 from taste_engine.operators.ratings import RATING_COLUMNS, latest_key
-from taste_engine.sources.tables import is_complete, list_dirs
+from taste_engine.sources.tables import is_complete, list_dirs, path_exists, read_text, write_text
 
 NO_TIME = "none"
 
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+TOTALS_SCHEMA = "movie_id bigint, watches bigint, rating_sum double, rating_n bigint"
+
 
 def year_batches(ratings: DataFrame) -> list:
     """Batch keys present in the ratings: years ascending, then ``none`` for rows without a time.
@@ -47,11 +50,17 @@ def batch_rows(ratings: DataFrame, key: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A stored table that advances one version per applied batch."""
+    """A stored table that advances one version per applied batch.
+
+    Version ``v=N`` holds ``data`` (Parquet) and ``applied.txt`` (the batch keys
+    applied so far, one per line).  The list is written after the data, so a
+    version with both is complete.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         self._current = None
         self._applied = None
 
@@ -61,7 +70,7 @@ class VersionedTable:
             if not name.startswith("v="):
                 continue
             base = f"{self.path}/{name}"
-            if is_complete(self.spark, f"{base}/data") and is_complete(self.spark, f"{base}/applied"):
+            if is_complete(self.spark, f"{base}/data") and path_exists(self.spark, f"{base}/applied.txt"):
                 found.append((int(name[2:].split("-")[0]), base))
         return sorted(found)
 
@@ -74,29 +83,25 @@ class VersionedTable:
 
     def data(self):
         _, base = self.current()
-        return None if base is None else self.spark.read.parquet(f"{base}/data")
+        return None if base is None else self.spark.read.schema(self.schema).parquet(f"{base}/data")
 
     def applied(self) -> list:
         if self._applied is None:
             _, base = self.current()
-            self._applied = (
-                [] if base is None else [r.batch for r in self.spark.read.parquet(f"{base}/applied").collect()]
-            )
+            self._applied = [] if base is None else read_text(self.spark, f"{base}/applied.txt").splitlines()
         return list(self._applied)
 
     def commit(self, df: DataFrame, applied: list) -> None:
         """Write the next version: its data first, then the list of applied batches."""
         number, _ = self.current()
         base = f"{self.path}/v={number + 1:06d}"
-        if list_dirs(self.spark, base):
+        if path_exists(self.spark, base):
             # Leftovers of an interrupted attempt at this number: write beside them.
             import uuid
 
             base = f"{self.path}/v={number + 1:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{base}/data")
-        self.spark.createDataFrame([(b,) for b in applied], "batch string").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{base}/applied")
+        write_text(self.spark, f"{base}/applied.txt", "\n".join(applied))
         self._current = (number + 1, base)
         self._applied = list(applied)
 
@@ -117,7 +122,7 @@ def merge_rating_batches(spark: SparkSession, ratings: DataFrame, target: str, b
     leaves the same table.  ``stop_after`` applies at most that many new batches
     (to resume later).  Returns the current table.
     """
-    table = VersionedTable(spark, target)
+    table = VersionedTable(spark, target, LATEST_SCHEMA)
     events = ratings.where(F.col("movie_id").isNotNull()).select(*RATING_COLUMNS)
     keys = batches if batches is not None else year_batches(events)
     done = table.applied()
@@ -135,7 +140,7 @@ def merge_rating_batches(spark: SparkSession, ratings: DataFrame, target: str, b
         applied_now += 1
     result = table.data()
     if result is None:
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+        return spark.createDataFrame([], LATEST_SCHEMA)
     return result
 
 
@@ -167,7 +172,7 @@ def update_movie_totals(spark: SparkSession, ratings: DataFrame, store: str, bat
     The stored state is unrounded: rating rows, sum and count of non-null
     ratings per movie, so any batch order gives the same totals.
     """
-    table = VersionedTable(spark, store)
+    table = VersionedTable(spark, store, TOTALS_SCHEMA)
     events = ratings.select(*RATING_COLUMNS)
     keys = batches if batches is not None else year_batches(events)
     done = table.applied()
@@ -185,7 +190,7 @@ def update_movie_totals(spark: SparkSession, ratings: DataFrame, store: str, bat
         applied_now += 1
     result = table.data()
     if result is None:
-        return spark.createDataFrame([], "movie_id bigint, watches bigint, rating_sum double, rating_n bigint")
+        return spark.createDataFrame([], TOTALS_SCHEMA)
     return result
 
 

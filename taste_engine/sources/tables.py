@@ -181,3 +181,24 @@ def list_dirs(spark: SparkSession, path: str) -> list:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A stored folder is complete when Spark's job commit left its ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file through Hadoop's file system API (fails if it exists)."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 text file through Hadoop's file system API."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        return bytes(data).decode("utf-8")
+    finally:
+        stream.close()

@@ -13,7 +13,7 @@ def test_merge_rating_batches_resumes_and_equals_latest(spark, tmp_path):
     assert keys == sorted(k for k in keys if k != incremental.NO_TIME) + [k for k in keys if k == incremental.NO_TIME]
     # Stop after three batches, then resume with the rest.
     incremental.merge_rating_batches(spark, rated, target, stop_after=3)
-    assert len(incremental.VersionedTable(spark, target).applied()) == 3
+    assert len(incremental.VersionedTable(spark, target, incremental.LATEST_SCHEMA).applied()) == 3
     merged = incremental.merge_rating_batches(spark, rated, target)
     assert rows_of(merged) == rows_of(ratings.latest_ratings(rated))
     # Merging an already merged batch again changes nothing.
