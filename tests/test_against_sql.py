@@ -63,7 +63,7 @@ def test_every_statement_has_a_job():
     assert set(ORACLES) == set(JOBS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, folder, name):
     base = data_dir(folder)
