@@ -337,6 +337,14 @@ STANDARDIZED_FEATURES_SQL = _with(_CATALOG, _LABELS, _COUNTS, _RANKED, _TASTE) +
 SELECT t.user_id, t.genre, CASE WHEN s.sd IS NOT NULL AND s.sd <> 0 THEN t.value / s.sd ELSE 0.0 END AS value
 FROM taste t JOIN sd s USING (genre)"""
 
+DAILY_RATING_COUNTS_SQL = """
+SELECT DATE '1970-01-01' + floor(timestamp / 86400)::INTEGER AS day, movieId AS movie_id,
+       count(*)::BIGINT AS n_ratings, avg(rating) AS avg_rating
+FROM ratings WHERE timestamp IS NOT NULL AND movieId IS NOT NULL GROUP BY 1, 2"""
+
+DISTINCT_RATINGS_SQL = """
+SELECT DISTINCT userId AS user_id, movieId AS movie_id, rating, timestamp AS rated_at FROM ratings"""
+
 ORACLES = {
     "load_catalog": LOAD_CATALOG_SQL,
     "movie_stats": MOVIE_STATS_SQL,
@@ -386,4 +394,12 @@ ORACLES = {
     "recommend_all_users": RECOMMEND_ALL_USERS_SQL,
     "taste_features": TASTE_FEATURES_SQL,
     "standardized_features": STANDARDIZED_FEATURES_SQL,
+    "merge_rating_batches": LATEST_RATINGS_SQL,
+    "incremental_movie_stats": MOVIE_STATS_SQL,
+    "stream_movie_stats": MOVIE_STATS_SQL,
+    "stream_user_genre_counts": USER_GENRE_COUNTS_SQL,
+    "stream_favorite_genres": FAVORITE_GENRES_SQL,
+    "stream_daily_rating_counts": DAILY_RATING_COUNTS_SQL,
+    "stream_dedupe_ratings": DISTINCT_RATINGS_SQL,
+    "stream_latest_ratings": LATEST_RATINGS_SQL,
 }
