@@ -48,15 +48,21 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
+def fill_defaults(df: DataFrame, columns) -> DataFrame:
+    """Numeric NULLs in the given columns become 0 (an unrated movie has 0 watches)."""
+    return df.na.fill(0, subset=list(columns))
+
+
 def stats_from_totals(catalog: DataFrame, totals: DataFrame) -> DataFrame:
     """Join per-movie totals to the catalogue; unrated movies get 0.0 and 0."""
-    return catalog.join(totals, "movie_id", "left").select(
+    joined = fill_defaults(catalog.join(totals, "movie_id", "left"), ["watches", "rating_n"])
+    return joined.select(
         "movie_id",
         "title",
         "genres",
         "year",
         shown_rating(F.col("rating_sum"), F.col("rating_n")).alias("avg_rating"),
-        F.coalesce(F.col("watches"), F.lit(0)).cast("bigint").alias("watches"),
+        F.col("watches").cast("bigint").alias("watches"),
     )
 
 

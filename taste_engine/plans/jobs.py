@@ -271,9 +271,10 @@ def watch_summary_job(spark: SparkSession, base_dir: str, users=(1, 2)) -> DataF
 
 
 def _pairs(spark: SparkSession, pairs):
+    """The requested pairs; by default every pair among users 1..20."""
     if pairs is None:
-        return compare.all_pairs(spark, DEFAULT_COMPARE_USERS)
-    return compare.pairs_frame(spark, pairs)
+        return compare.all_pairs(DEFAULT_COMPARE_USERS)
+    return pairs
 
 
 def common_movies_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
@@ -287,19 +288,18 @@ def common_movies_any_rating_job(spark: SparkSession, base_dir: str, pairs=None)
 
 
 def common_favorite_genres_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
-    return compare.common_favorite_genres(_counts(spark, base_dir), _pairs(spark, pairs), k=3)
+    movies, rated = _inputs(spark, base_dir, "movies", "ratings")
+    return compare.common_favorite_genres(movies, rated, _pairs(spark, pairs), k=3)
 
 
 def compare_users_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
-    counts = profiles.user_genre_counts(movies, rated)
-    return compare.compare_users(movies, rated, counts, _pairs(spark, pairs), same_rating=True)
+    return compare.compare_users(movies, rated, _pairs(spark, pairs), same_rating=True)
 
 
 def compare_users_any_rating_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
-    counts = profiles.user_genre_counts(movies, rated)
-    return compare.compare_users(movies, rated, counts, _pairs(spark, pairs), same_rating=False)
+    return compare.compare_users(movies, rated, _pairs(spark, pairs), same_rating=False)
 
 
 # --- recommendations ------------------------------------------------------------------------

@@ -133,17 +133,19 @@ def test_taste_features(golden):
 
 def test_compare(spark, golden):
     movies, rated = golden
-    counts = profiles.user_genre_counts(movies, rated)
-    pairs = compare.pairs_frame(spark, (1, 2))
+    pairs = (1, 2)
     assert ids(compare.common_movies(movies, rated, pairs)) == [1]
     assert ids(compare.common_movies(movies, rated, pairs, same_rating=False)) == [1, 2]
-    shared = compare.common_favorite_genres(counts, pairs).collect()
+    shared = compare.common_favorite_genres(movies, rated, pairs).collect()
     assert sorted(r.genre for r in shared) == ["Action", "Comedy", "Drama"]
-    row = compare.compare_users(movies, rated, counts, pairs).collect()[0]
+    row = compare.compare_users(movies, rated, pairs).collect()[0]
     assert (row.n_common, row.common_genres) == (1, ["Action", "Comedy", "Drama"])
     with pytest.raises(ValueError):
         compare.pairs_frame(spark, (3, 3))
     assert compare.pairs_frame(spark, [(3, 3), (1, 2), (1, 2)]).count() == 1
+    as_frame = compare.pairs_frame(spark, [(1, 2), (2, 1)])
+    both = compare.compare_users(movies, rated, as_frame).collect()
+    assert sorted((r.user_a, r.user_b, r.n_common) for r in both) == [(1, 2, 1), (2, 1, 1)]
 
 
 def test_recommend(golden):
