@@ -25,13 +25,6 @@ def for_users(df: DataFrame, users, column: str = "user_id") -> DataFrame:
     return df.where(F.col(column).isin(ids))
 
 
-def known_ratings(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Rating rows whose movie is in the catalogue (user_id, movie_id, rating, rated_at)."""
-    return ratings.where(F.col("movie_id").isNotNull()).join(
-        catalog.select("movie_id"), "movie_id", "left_semi"
-    )
-
-
 def user_genre_counts(catalog: DataFrame, ratings: DataFrame, users=None) -> DataFrame:
     """Per user and genre label: the user's rating rows on catalogue movies carrying the label."""
     rows = for_users(ratings, users).where(F.col("movie_id").isNotNull()).select("user_id", "movie_id")
