@@ -25,7 +25,7 @@ from taste_engine.operators.catalog import movie_labels, stats_from_totals
 from taste_engine.operators.ratings import RATING_COLUMNS, latest_key
 from taste_engine.sources.schemas import RATINGS_RAW
 from taste_engine.sources.tables import _hadoop_path, ratings_from_raw
-from taste_engine.streaming.sinks import BatchLog, latest_per_key
+from taste_engine.streaming.sinks import BatchLog, add_per_key, keep_latest_per_key, latest_per_key
 
 
 def rating_stream(spark: SparkSession, source: str, file_name=None, max_files_per_trigger=None) -> DataFrame:
@@ -57,6 +57,10 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Batches stored after the newest snapshot before a run folds them into a new one.
+COMPACT_AFTER = 32
+
+
 # --- per-movie statistics ----------------------------------------------------------------
 
 TOTALS_SCHEMA = "movie_id bigint, watches bigint, rating_sum double, rating_n bigint"
@@ -74,6 +78,9 @@ def start_movie_totals(events: DataFrame, out: str, checkpoint: str) -> None:
         )
     )
     _run(totals.writeStream.outputMode("update").foreachBatch(BatchLog(out).write), checkpoint)
+    BatchLog(out).compact(
+        events.sparkSession, TOTALS_SCHEMA, keep_latest_per_key(["movie_id"], ["watches", "rating_sum", "rating_n"]), COMPACT_AFTER
+    )
 
 
 def current_movie_stats(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
@@ -97,6 +104,9 @@ def start_user_genre_counts(events: DataFrame, catalog: DataFrame, out: str, che
         .agg(F.count(F.lit(1)).alias("watches"))
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(BatchLog(out).write), checkpoint)
+    BatchLog(out).compact(
+        events.sparkSession, COUNTS_SCHEMA, keep_latest_per_key(["user_id", "genre"], ["watches"]), COMPACT_AFTER
+    )
 
 
 def current_user_genre_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -155,13 +165,18 @@ def start_favorite_genres(events: DataFrame, catalog: DataFrame, out: str, check
         per_user.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(top(df), batch_id)),
         checkpoint,
     )
+    log.compact(events.sparkSession, FAVORITES_SCHEMA, _newest_rows_per_user, COMPACT_AFTER)
+
+
+def _newest_rows_per_user(log: DataFrame) -> DataFrame:
+    newest = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["user_id", "batch_id"])
 
 
 def current_favorite_genres(spark: SparkSession, out: str) -> DataFrame:
     """Per user, the rows of the newest batch that updated the user (older rows are superseded)."""
     log = BatchLog(out).read(spark, FAVORITES_SCHEMA)
-    newest = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["user_id", "batch_id"]).select("user_id", "genre", "watches", "rank")
+    return _newest_rows_per_user(log).select("user_id", "genre", "watches", "rank")
 
 
 # --- per-day counts, any lateness -------------------------------------------------------------------
@@ -185,6 +200,9 @@ def start_daily_rating_counts(events: DataFrame, out: str, checkpoint: str) -> N
     """Each micro-batch stores its own (day, movie) partial counts; late rows land in their own day."""
     log = BatchLog(out)
     _run(events.writeStream.foreachBatch(lambda df, batch_id: log.write(_daily_partials(df), batch_id)), checkpoint)
+    log.compact(
+        events.sparkSession, DAILY_SCHEMA, add_per_key(["day", "movie_id"], ["n_ratings", "rating_sum", "rating_n"]), COMPACT_AFTER
+    )
 
 
 def current_daily_rating_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -230,6 +248,11 @@ def start_latest_ratings(events: DataFrame, out: str, checkpoint: str) -> None:
     """Each micro-batch stores its latest row per (user, movie); reads keep the latest across batches."""
     log = BatchLog(out)
     _run(events.writeStream.foreachBatch(lambda df, batch_id: log.write(_latest_partials(df), batch_id)), checkpoint)
+    log.compact(events.sparkSession, LATEST_SCHEMA, _latest_with_batch, COMPACT_AFTER)
+
+
+def _latest_with_batch(log: DataFrame) -> DataFrame:
+    return _latest_partials(log).withColumn("batch_id", F.lit(0).cast("bigint"))
 
 
 def current_latest_ratings(spark: SparkSession, out: str) -> DataFrame:

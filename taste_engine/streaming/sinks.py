@@ -6,6 +6,12 @@ same rows.  Each batch is written once to its own folder,
 its ``_SUCCESS`` marker, and a replay of a batch that already has a complete
 attempt writes nothing.  Readers take one complete attempt per batch, so a
 batch is never counted twice and an interrupted write is never read.
+
+Reads merge every stored batch, so a long-running stream is compacted now and
+then: the merged rows of batches up to N are written once as
+``snapshot=N/attempt=<id>`` (same columns, ``batch_id`` included), and readers
+take the newest complete snapshot plus the batches after it.  Older folders
+are kept.
 """
 
 import uuid
@@ -16,44 +22,106 @@ from pyspark.sql import functions as F
 from taste_engine.sources.tables import is_complete, list_dirs
 
 
+def _number(name: str) -> int:
+    return int(name.split("=", 1)[1])
+
+
 class BatchLog:
     """Per-micro-batch outputs of a stream, appended once per batch id."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _attempts(self, spark: SparkSession, batch: str) -> list:
-        folder = f"{self.path}/{batch}"
-        return [
+    def _complete_attempt(self, spark: SparkSession, folder_name: str):
+        folder = f"{self.path}/{folder_name}"
+        attempts = sorted(
             f"{folder}/{name}"
             for name in list_dirs(spark, folder)
             if name.startswith("attempt=") and is_complete(spark, f"{folder}/{name}")
-        ]
+        )
+        return attempts[0] if attempts else None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` function: store the micro-batch's rows unless this batch is stored already."""
         spark = df.sparkSession
         batch = f"batch_id={int(batch_id)}"
-        if self._attempts(spark, batch):
+        if self._complete_attempt(spark, batch):
             return
         df.write.mode("errorifexists").parquet(f"{self.path}/{batch}/attempt={uuid.uuid4().hex}")
 
+    def _parts(self, spark: SparkSession):
+        """(snapshot folder or None, snapshot upper batch id, [(batch id, folder)] after it)."""
+        names = list_dirs(spark, self.path)
+        snapshot, upto = None, -1
+        for name in sorted((n for n in names if n.startswith("snapshot=")), key=_number, reverse=True):
+            found = self._complete_attempt(spark, name)
+            if found:
+                snapshot, upto = found, _number(name)
+                break
+        batches = []
+        for name in names:
+            if name.startswith("batch_id=") and _number(name) > upto:
+                found = self._complete_attempt(spark, name)
+                if found:
+                    batches.append((_number(name), found))
+        return snapshot, upto, sorted(batches)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All stored batches with a ``batch_id`` column (one complete attempt per batch)."""
-        chosen = []
-        for batch in list_dirs(spark, self.path):
-            if batch.startswith("batch_id="):
-                attempts = sorted(self._attempts(spark, batch))
-                if attempts:
-                    chosen.append((int(batch.split("=", 1)[1]), attempts[0]))
-        if not chosen:
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        stored = spark.read.option("basePath", self.path).parquet(*[p for _, p in chosen])
+        """Stored rows in log form: the newest snapshot plus later batches, with ``batch_id``."""
         columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-        return stored.select(*columns, F.col("batch_id").cast("bigint").alias("batch_id"))
+        snapshot, _, batches = self._parts(spark)
+        frames = []
+        if snapshot:
+            frames.append(spark.read.schema(f"{schema}, batch_id bigint").parquet(snapshot))
+        if batches:
+            stored = spark.read.option("basePath", self.path).parquet(*[p for _, p in batches])
+            frames.append(stored.select(*columns, F.col("batch_id").cast("bigint").alias("batch_id")))
+        if not frames:
+            return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def compact(self, spark: SparkSession, schema: str, reduce, min_batches: int = 32) -> bool:
+        """Fold the snapshot and the batches after it into a new snapshot.
+
+        ``reduce`` maps log rows to merged log rows with the same columns
+        (``batch_id`` included).  Nothing happens while fewer than
+        ``min_batches`` batches follow the newest snapshot.
+        """
+        _, _, batches = self._parts(spark)
+        if len(batches) < max(1, min_batches):
+            return False
+        upto = batches[-1][0]
+        merged = reduce(self.read(spark, schema))
+        merged.write.mode("errorifexists").parquet(f"{self.path}/snapshot={upto}/attempt={uuid.uuid4().hex}")
+        return True
 
 
 def latest_per_key(log: DataFrame, keys: list, values: list) -> DataFrame:
     """For each key, the values written by the newest batch that touched it."""
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def keep_latest_per_key(keys: list, values: list):
+    """Compaction for tables where the newest batch's values of a key win."""
+
+    def reduce(log: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v")
+        return log.groupBy(*keys).agg(newest).select(
+            *keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.batch_id").alias("batch_id")
+        )
+
+    return reduce
+
+
+def add_per_key(keys: list, values: list):
+    """Compaction for tables of partial sums."""
+
+    def reduce(log: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in values]
+        return log.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+
+    return reduce

@@ -22,6 +22,13 @@ def split_source(spark, tmp_path_factory):
     return staged, str(root / "incoming")
 
 
+@pytest.fixture(autouse=True, params=[32, 1], ids=["log", "compacted"])
+def compaction(request, monkeypatch):
+    """Run every stream both with a plain batch log and with a snapshot after every run."""
+    monkeypatch.setattr(rs, "COMPACT_AFTER", request.param)
+    return request.param
+
+
 def _deliver(spark, staged, incoming, part):
     spark.read.parquet(f"{staged}/part={part}").coalesce(1).write.mode("append").parquet(incoming)
 
@@ -51,9 +58,10 @@ def odd(spark):
     return load_catalog(spark, base), load_ratings(spark, base)
 
 
-def test_movie_stats(spark, split_source, tmp_path, odd):
+def test_movie_stats(spark, split_source, tmp_path, odd, compaction):
     movies, rated = odd
     out = _run_in_two_goes(spark, split_source, tmp_path, rs.start_movie_totals)
+    assert any(name.startswith("snapshot=") for name in os.listdir(out)) == (compaction == 1)
     assert rows_of(rs.current_movie_stats(spark, movies, out)) == rows_of(catalog.movie_stats(movies, rated))
 
 
@@ -91,7 +99,7 @@ def test_latest_ratings(spark, split_source, tmp_path, odd):
     assert rows_of(rs.current_latest_ratings(spark, out)) == rows_of(ratings.latest_ratings(rated))
 
 
-def test_replayed_batch_is_written_once(spark, tmp_path):
+def test_replayed_batch_is_written_once(spark, tmp_path, compaction):
     from taste_engine.streaming.sinks import BatchLog
 
     log = BatchLog(str(tmp_path / "log"))
