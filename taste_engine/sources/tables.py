@@ -136,9 +136,15 @@ def new_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), "taste_engine", *parts, uuid.uuid4().hex])
 
 
+# Version of the layout of resumable state (stream checkpoints, stored segments,
+# batch-merged tables).  A release that changes what such state holds bumps it,
+# so a new release never resumes from state written by an incompatible one.
+STATE_LAYOUT = "state-1"
+
+
 def stable_location(spark: SparkSession, *parts: str) -> str:
     """A folder under the storage root that stays the same across runs (for resumable state)."""
-    return "/".join([storage_root(spark), "taste_engine", *parts])
+    return "/".join([storage_root(spark), "taste_engine", STATE_LAYOUT, *parts])
 
 
 def input_key(path: str) -> str:
