@@ -27,19 +27,24 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read a header CSV export of a delivered table with its explicit schema.
 
     Quotes are escaped by doubling them (RFC 4180), so a title such as
-    ``"Say ""Hi"", Sam (2001)"`` stays one field.
+    ``"Say ""Hi"", Sam (2001)"`` stays one field.  No text stands for NULL:
+    an empty unquoted field is NULL and a quoted empty field ``""`` is the
+    empty string, so empty tags and missing tags stay apart.  ``multi_line`` allows
+    quoted fields with line breaks, at the cost of reading each file in one task.
     """
     return (
         spark.read.schema(RAW_SCHEMAS[name])
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .option("mode", "FAILFAST")
         .csv(path)
     )
 
