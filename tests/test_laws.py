@@ -165,3 +165,38 @@ def test_scan_prunes_columns_and_pushes_filters(odd):
     plan = _plan(watched)
     assert "PushedFilters: [In(userId" in plan or "PushedFilters: [IsNotNull(userId), In(userId" in plan
     assert "ReadSchema: struct<userId:bigint,movieId:bigint>" in plan
+
+
+def test_watches_sum_to_known_rating_rows(odd):
+    movies, rated = odd
+    total = catalog.movie_stats(movies, rated).agg(F.sum("watches")).first()[0]
+    known = rated.join(movies.select("movie_id"), "movie_id").count()
+    assert total == known
+    assert catalog.movie_stats(movies, rated).where("watches = 0 AND avg_rating != 0.0").count() == 0
+
+
+def test_comparisons_are_symmetric_and_nested(spark, odd):
+    from taste_engine.operators import compare
+
+    movies, rated = odd
+    pairs = [(a, b) for a in range(1, 8) for b in range(1, 8) if a != b]
+    result = {(r.user_a, r.user_b): (r.n_common, tuple(r.common_genres)) for r in compare.compare_users(movies, rated, pairs).collect()}
+    assert all(result[(a, b)] == result[(b, a)] for a, b in pairs)
+    any_rating = {(r.user_a, r.user_b): r.n_common for r in compare.compare_users(movies, rated, pairs, same_rating=False).collect()}
+    assert all(any_rating[p] >= result[p][0] for p in pairs)
+    same = {tuple(r) for r in compare.common_movies(movies, rated, pairs).select("user_a", "user_b", "movie_id").collect()}
+    anyr = {tuple(r) for r in compare.common_movies(movies, rated, pairs, same_rating=False).select("user_a", "user_b", "movie_id").collect()}
+    assert same <= anyr
+
+
+def test_results_do_not_depend_on_partitioning(odd):
+    from conftest import rows_of
+
+    movies, rated = odd
+    scattered = rated.repartition(13)
+    stats = catalog.movie_stats(movies, rated)
+    counts = profiles.user_genre_counts(movies, rated)
+    again = recommend.recommend_all_users(movies.repartition(5), scattered, catalog.movie_stats(movies, scattered),
+                                          profiles.user_genre_counts(movies, scattered))
+    assert rows_of(recommend.recommend_all_users(movies, rated, stats, counts)) == rows_of(again)
+    assert rows_of(profiles.favorite_genres(counts)) == rows_of(profiles.favorite_genres(profiles.user_genre_counts(movies, scattered)))
