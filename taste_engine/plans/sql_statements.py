@@ -345,7 +345,7 @@ FROM ratings WHERE timestamp IS NOT NULL AND movieId IS NOT NULL GROUP BY 1, 2""
 DISTINCT_RATINGS_SQL = """
 SELECT DISTINCT userId AS user_id, movieId AS movie_id, rating, timestamp AS rated_at FROM ratings"""
 
-ORACLES = {
+STATEMENTS = {
     "load_catalog": LOAD_CATALOG_SQL,
     "movie_stats": MOVIE_STATS_SQL,
     "movies_by_genre": MOVIES_BY_GENRE_SQL,

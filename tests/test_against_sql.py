@@ -3,7 +3,7 @@
 import pytest
 
 from taste_engine.plans import jobs, streams
-from taste_engine.plans.oracles import ORACLES
+from taste_engine.plans.sql_statements import STATEMENTS
 
 from conftest import data_dir, duck, rows_of, sql_rows
 
@@ -68,7 +68,7 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    assert set(ORACLES) == set(JOBS)
+    assert set(STATEMENTS) == set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
@@ -76,5 +76,5 @@ def test_every_statement_has_a_job():
 def test_job_matches_sql(spark, folder, name):
     base = data_dir(folder)
     got = JOBS[name](spark, base)
-    want = sql_rows(duck(base), ORACLES[name])
+    want = sql_rows(duck(base), STATEMENTS[name])
     assert rows_of(got) == want
