@@ -2,11 +2,11 @@
 
 Rating events arrive in batches (here: one per UTC calendar year of event time,
 plus one for rows without a time).  Each stored table is a sequence of
-versions under one folder; version ``v=N`` holds the table after N applied
-batches together with the list of batch keys applied so far.  A version counts
-only once both parts carry Spark's ``_SUCCESS`` marker, so a stop in the middle
-of a write leaves the previous version current, and a restart resumes from the
-first batch not yet listed.  Older versions are kept, never removed.
+versions under one folder, one per applied batch, each with the list of batch
+keys applied so far.  A version counts only once its data carries Spark's
+``_SUCCESS`` marker and its list is written, so a stop in the middle of a write
+leaves the previous version current, and a restart resumes from the first
+batch not yet listed.  Older versions are kept, never removed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,57 +52,83 @@ def batch_rows(ratings: DataFrame, key: str) -> DataFrame:
 class VersionedTable:
     """A stored table that advances one version per applied batch.
 
-    Version ``v=N`` holds ``data`` (Parquet) and ``applied.txt`` (the batch keys
-    applied so far, one per line).  The list is written after the data, so a
-    version with both is complete.
+    A version is either full (``v=N.full``: the whole table) or a delta
+    (``v=N.delta``: only the rows of its batch).  The current table is the
+    newest full version combined with the deltas after it, using the table's
+    ``combine`` (which must not care about order, like "later event wins" or a
+    sum).  Every ``full_every``-th version is written full, so a merge writes
+    the size of its batch most of the time and the whole table only now and
+    then.  Each version also holds ``applied.txt``, the batch keys applied so
+    far, written after its data: a version with both is complete.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine, full_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._current = None
+        self.combine = combine
+        self.full_every = max(1, int(full_every))
+        self._versions = None
         self._applied = None
 
     def _complete_versions(self) -> list:
-        found = []
-        for name in list_dirs(self.spark, self.path):
-            if not name.startswith("v="):
-                continue
-            base = f"{self.path}/{name}"
-            if is_complete(self.spark, f"{base}/data") and path_exists(self.spark, f"{base}/applied.txt"):
-                found.append((int(name[2:].split("-")[0]), base))
-        return sorted(found)
-
-    def current(self):
-        """(version number, folder) of the newest complete version, or (0, None)."""
-        if self._current is None:
-            versions = self._complete_versions()
-            self._current = versions[-1] if versions else (0, None)
-        return self._current
+        if self._versions is None:
+            found = []
+            for name in list_dirs(self.spark, self.path):
+                if not name.startswith("v="):
+                    continue
+                base = f"{self.path}/{name}"
+                if is_complete(self.spark, f"{base}/data") and path_exists(self.spark, f"{base}/applied.txt"):
+                    number, kind = name[2:].split("-")[0].split(".")
+                    found.append((int(number), kind, base))
+            self._versions = sorted(found)
+        return self._versions
+
+    def _live(self) -> list:
+        """The newest full version and the deltas after it."""
+        versions = self._complete_versions()
+        fulls = [i for i, v in enumerate(versions) if v[1] == "full"]
+        return versions[fulls[-1]:] if fulls else []
 
     def data(self):
-        _, base = self.current()
-        return None if base is None else self.spark.read.schema(self.schema).parquet(f"{base}/data")
+        live = self._live()
+        if not live:
+            return None
+        frames = [self.spark.read.schema(self.schema).parquet(f"{base}/data") for _, _, base in live]
+        if len(frames) == 1:
+            return frames[0]
+        both = frames[0]
+        for frame in frames[1:]:
+            both = both.unionByName(frame)
+        return self.combine(both)
 
     def applied(self) -> list:
         if self._applied is None:
-            _, base = self.current()
-            self._applied = [] if base is None else read_text(self.spark, f"{base}/applied.txt").splitlines()
+            versions = self._complete_versions()
+            self._applied = [] if not versions else read_text(self.spark, f"{versions[-1][2]}/applied.txt").splitlines()
         return list(self._applied)
 
-    def commit(self, df: DataFrame, applied: list) -> None:
-        """Write the next version: its data first, then the list of applied batches."""
-        number, _ = self.current()
-        base = f"{self.path}/v={number + 1:06d}"
+    def commit(self, incoming: DataFrame, applied: list) -> None:
+        """Write the next version: a delta of ``incoming``, or every ``full_every`` versions the whole table."""
+        live = self._live()
+        number = self._complete_versions()[-1][0] if self._complete_versions() else 0
+        if not live or len(live) >= self.full_every:
+            kind = "full"
+            rows = incoming
+            for _, _, base in live:
+                rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{base}/data"))
+            rows = self.combine(rows) if live else rows
+        else:
+            kind, rows = "delta", incoming
+        base = f"{self.path}/v={number + 1:06d}.{kind}"
         if path_exists(self.spark, base):
             # Leftovers of an interrupted attempt at this number: write beside them.
             import uuid
 
-            base = f"{self.path}/v={number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{base}/data")
+            base = f"{base}-{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(f"{base}/data")
         write_text(self.spark, f"{base}/applied.txt", "\n".join(applied))
-        self._current = (number + 1, base)
+        self._versions = self._complete_versions() + [(number + 1, kind, base)]
         self._applied = list(applied)
 
 
@@ -114,15 +140,18 @@ def _keep_latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_rating_batches(spark: SparkSession, ratings: DataFrame, target: str, batches=None, stop_after=None) -> DataFrame:
+def merge_rating_batches(
+    spark: SparkSession, ratings: DataFrame, target: str, batches=None, stop_after=None, full_every: int = 8
+) -> DataFrame:
     """Upsert yearly batches of rating events into a current-ratings table keyed by (user, movie).
 
     A stored row is replaced when the incoming row is later (greater time, then
     greater rating, NULL lowest), so merging a batch twice or in another order
     leaves the same table.  ``stop_after`` applies at most that many new batches
-    (to resume later).  Returns the current table.
+    (to resume later).  Returns the current table.  Most batches are stored
+    as deltas; every ``full_every``-th version rewrites the whole table.
     """
-    table = VersionedTable(spark, target, LATEST_SCHEMA)
+    table = VersionedTable(spark, target, LATEST_SCHEMA, _keep_latest, full_every)
     events = ratings.where(F.col("movie_id").isNotNull()).select(*RATING_COLUMNS)
     keys = batches if batches is not None else year_batches(events)
     done = table.applied()
@@ -132,11 +161,8 @@ def merge_rating_batches(spark: SparkSession, ratings: DataFrame, target: str, b
             continue
         if stop_after is not None and applied_now >= stop_after:
             break
-        incoming = batch_rows(events, key)
-        current = table.data()
-        merged = _keep_latest(incoming if current is None else current.unionByName(incoming))
         done = done + [key]
-        table.commit(merged, done)
+        table.commit(_keep_latest(batch_rows(events, key)), done)
         applied_now += 1
     result = table.data()
     if result is None:
@@ -156,23 +182,24 @@ def _batch_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def add_totals(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add two tables of unrounded per-movie running totals."""
-    both = current.unionByName(incoming)
-    return both.groupBy("movie_id").agg(
+def _sum_totals(rows: DataFrame) -> DataFrame:
+    """Add up unrounded per-movie running totals."""
+    return rows.groupBy("movie_id").agg(
         F.sum("watches").cast("bigint").alias("watches"),
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("rating_n").cast("bigint").alias("rating_n"),
     )
 
 
-def update_movie_totals(spark: SparkSession, ratings: DataFrame, store: str, batches=None, stop_after=None) -> DataFrame:
+def update_movie_totals(
+    spark: SparkSession, ratings: DataFrame, store: str, batches=None, stop_after=None, full_every: int = 8
+) -> DataFrame:
     """Apply batches of rating events to stored per-movie running totals, each batch once.
 
     The stored state is unrounded: rating rows, sum and count of non-null
     ratings per movie, so any batch order gives the same totals.
     """
-    table = VersionedTable(spark, store, TOTALS_SCHEMA)
+    table = VersionedTable(spark, store, TOTALS_SCHEMA, _sum_totals, full_every)
     events = ratings.select(*RATING_COLUMNS)
     keys = batches if batches is not None else year_batches(events)
     done = table.applied()
@@ -182,11 +209,8 @@ def update_movie_totals(spark: SparkSession, ratings: DataFrame, store: str, bat
             continue
         if stop_after is not None and applied_now >= stop_after:
             break
-        incoming = _batch_totals(batch_rows(events, key))
-        current = table.data()
-        totals = incoming if current is None else add_totals(current, incoming)
         done = done + [key]
-        table.commit(totals, done)
+        table.commit(_batch_totals(batch_rows(events, key)), done)
         applied_now += 1
     result = table.data()
     if result is None:
@@ -194,7 +218,9 @@ def update_movie_totals(spark: SparkSession, ratings: DataFrame, store: str, bat
     return result
 
 
-def incremental_movie_stats(spark: SparkSession, catalog: DataFrame, ratings: DataFrame, store: str, batches=None, stop_after=None) -> DataFrame:
+def incremental_movie_stats(
+    spark: SparkSession, catalog: DataFrame, ratings: DataFrame, store: str, batches=None, stop_after=None, full_every: int = 8
+) -> DataFrame:
     """Movie statistics from stored running totals, brought up to date batch by batch."""
-    totals = update_movie_totals(spark, ratings, store, batches=batches, stop_after=stop_after)
+    totals = update_movie_totals(spark, ratings, store, batches=batches, stop_after=stop_after, full_every=full_every)
     return stats_from_totals(catalog, totals)

@@ -13,7 +13,7 @@ def test_merge_rating_batches_resumes_and_equals_latest(spark, tmp_path):
     assert keys == sorted(k for k in keys if k != incremental.NO_TIME) + [k for k in keys if k == incremental.NO_TIME]
     # Stop after three batches, then resume with the rest.
     incremental.merge_rating_batches(spark, rated, target, stop_after=3)
-    assert len(incremental.VersionedTable(spark, target, incremental.LATEST_SCHEMA).applied()) == 3
+    assert len(incremental.VersionedTable(spark, target, incremental.LATEST_SCHEMA, None).applied()) == 3
     merged = incremental.merge_rating_batches(spark, rated, target)
     assert rows_of(merged) == rows_of(ratings.latest_ratings(rated))
     # Merging an already merged batch again changes nothing.
@@ -25,7 +25,9 @@ def test_merge_order_does_not_matter(spark, tmp_path):
     rated = load_ratings(spark, data_dir("odd"))
     keys = incremental.year_batches(rated)
     forward = incremental.merge_rating_batches(spark, rated, str(tmp_path / "a"), batches=keys)
-    backward = incremental.merge_rating_batches(spark, rated, str(tmp_path / "b"), batches=list(reversed(keys)))
+    backward = incremental.merge_rating_batches(
+        spark, rated, str(tmp_path / "b"), batches=list(reversed(keys)), full_every=2
+    )
     assert rows_of(forward) == rows_of(backward) == rows_of(ratings.latest_ratings(rated))
 
 
@@ -33,8 +35,8 @@ def test_incremental_movie_stats_equals_recomputation(spark, tmp_path):
     base = data_dir("odd")
     movies, rated = load_catalog(spark, base), load_ratings(spark, base)
     store = str(tmp_path / "totals")
-    incremental.incremental_movie_stats(spark, movies, rated, store, stop_after=5)
-    stats = incremental.incremental_movie_stats(spark, movies, rated, store)
+    incremental.incremental_movie_stats(spark, movies, rated, store, stop_after=5, full_every=3)
+    stats = incremental.incremental_movie_stats(spark, movies, rated, store, full_every=3)
     assert rows_of(stats) == rows_of(catalog.movie_stats(movies, rated))
     # Applying everything again is a no-op.
     assert rows_of(incremental.incremental_movie_stats(spark, movies, rated, store)) == rows_of(stats)
