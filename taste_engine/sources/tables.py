@@ -168,7 +168,8 @@ def write_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for a location, so storage checks work on any file system Spark reads."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -177,13 +178,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system API, so any storage Spark reads works."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
@@ -196,7 +197,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file through Hadoop's file system API (fails if it exists)."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     stream = fs.create(hpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
@@ -206,7 +207,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 text file through Hadoop's file system API."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     stream = fs.open(hpath)
     try:
         data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)

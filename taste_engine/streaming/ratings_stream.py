@@ -24,7 +24,7 @@ from taste_engine.functions.columns import utc_date
 from taste_engine.operators.catalog import movie_labels, stats_from_totals
 from taste_engine.operators.ratings import RATING_COLUMNS, latest_key
 from taste_engine.sources.schemas import RATINGS_RAW
-from taste_engine.sources.tables import _hadoop_path, ratings_from_raw
+from taste_engine.sources.tables import hadoop_path, ratings_from_raw
 from taste_engine.streaming.sinks import BatchLog, add_per_key, keep_latest_per_key, latest_per_key
 
 
@@ -45,7 +45,7 @@ def rating_stream(spark: SparkSession, source: str, file_name=None, max_files_pe
 def ratings_source(spark: SparkSession, base_dir: str):
     """(folder, file name filter) to stream the ratings table of a folder of tables."""
     path = f"{base_dir.rstrip('/')}/ratings.parquet"
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return path, None
     return base_dir, "ratings.parquet"
