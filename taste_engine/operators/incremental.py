@@ -19,7 +19,8 @@ from taste_engine.sources.tables import is_complete, list_dirs, path_exists, rea
 
 NO_TIME = "none"
 
-LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+EVENTS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+LATEST_SCHEMA = EVENTS_SCHEMA
 TOTALS_SCHEMA = "movie_id bigint, watches bigint, rating_sum double, rating_n bigint"
 
 
@@ -49,6 +50,41 @@ def batch_rows(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.where((F.col("rated_at") >= start) & (F.col("rated_at") < end))
 
 
+def batch_key(rated_at):
+    """Batch key of a row: its UTC calendar year as text, or ``none`` without a time."""
+    return F.coalesce(utc_year(rated_at).cast("string"), F.lit(NO_TIME))
+
+
+class StagedBatches:
+    """The events split once into one folder per batch key (``batch=1996``, ..., ``batch=none``).
+
+    One pass over the events writes every batch; each merge step then reads its
+    own folder by partition pruning, however the events are laid out.  The
+    batch keys come from the folder names, with no job.  A complete staging
+    (Spark's ``_SUCCESS``) is reused by a restarted run.
+    """
+
+    def __init__(self, spark: SparkSession, events: DataFrame, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        if not is_complete(spark, self.path):
+            if path_exists(spark, self.path):
+                import uuid
+
+                self.path = f"{self.path}-{uuid.uuid4().hex[:8]}"
+            events.withColumn("batch", batch_key(F.col("rated_at"))).write.mode("errorifexists").partitionBy(
+                "batch"
+            ).parquet(self.path)
+
+    def keys(self) -> list:
+        found = [name.split("=", 1)[1] for name in list_dirs(self.spark, self.path) if name.startswith("batch=")]
+        years = sorted(k for k in found if k != NO_TIME)
+        return years + ([NO_TIME] if NO_TIME in found else [])
+
+    def rows(self, key: str) -> DataFrame:
+        return self.spark.read.schema(EVENTS_SCHEMA).parquet(f"{self.path}/batch={key}")
+
+
 class VersionedTable:
     """A stored table that advances one version per applied batch.
 
@@ -153,7 +189,8 @@ def merge_rating_batches(
     """
     table = VersionedTable(spark, target, LATEST_SCHEMA, _keep_latest, full_every)
     events = ratings.where(F.col("movie_id").isNotNull()).select(*RATING_COLUMNS)
-    keys = batches if batches is not None else year_batches(events)
+    staged = StagedBatches(spark, events, f"{target.rstrip('/')}/staging")
+    keys = batches if batches is not None else staged.keys()
     done = table.applied()
     applied_now = 0
     for key in keys:
@@ -162,7 +199,7 @@ def merge_rating_batches(
         if stop_after is not None and applied_now >= stop_after:
             break
         done = done + [key]
-        table.commit(_keep_latest(batch_rows(events, key)), done)
+        table.commit(_keep_latest(staged.rows(key)), done)
         applied_now += 1
     result = table.data()
     if result is None:
@@ -201,7 +238,8 @@ def update_movie_totals(
     """
     table = VersionedTable(spark, store, TOTALS_SCHEMA, _sum_totals, full_every)
     events = ratings.select(*RATING_COLUMNS)
-    keys = batches if batches is not None else year_batches(events)
+    staged = StagedBatches(spark, events, f"{store.rstrip('/')}/staging")
+    keys = batches if batches is not None else staged.keys()
     done = table.applied()
     applied_now = 0
     for key in keys:
@@ -210,7 +248,7 @@ def update_movie_totals(
         if stop_after is not None and applied_now >= stop_after:
             break
         done = done + [key]
-        table.commit(_batch_totals(batch_rows(events, key)), done)
+        table.commit(_batch_totals(staged.rows(key)), done)
         applied_now += 1
     result = table.data()
     if result is None:

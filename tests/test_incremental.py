@@ -11,6 +11,10 @@ def test_merge_rating_batches_resumes_and_equals_latest(spark, tmp_path):
     target = str(tmp_path / "current")
     keys = incremental.year_batches(rated)
     assert keys == sorted(k for k in keys if k != incremental.NO_TIME) + [k for k in keys if k == incremental.NO_TIME]
+    staged = incremental.StagedBatches(spark, rated, str(tmp_path / "staged"))
+    assert staged.keys() == keys
+    assert sum(staged.rows(k).count() for k in keys) == rated.count()
+    assert staged.rows(keys[0]).count() == incremental.batch_rows(rated, keys[0]).count()
     # Stop after three batches, then resume with the rest.
     incremental.merge_rating_batches(spark, rated, target, stop_after=3)
     assert len(incremental.VersionedTable(spark, target, incremental.LATEST_SCHEMA, None).applied()) == 3
