@@ -52,10 +52,12 @@ def movie_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def movies_by_genre_job(spark: SparkSession, base_dir: str, genres=("Sci-Fi", "Film-Noir")) -> DataFrame:
+    """Movies carrying any of the listed genre labels (exact labels), with their statistics."""
     return catalog.movies_by_genre(_stats(spark, base_dir), genres)
 
 
 def movies_by_year_job(spark: SparkSession, base_dir: str, years=(1995, 0)) -> DataFrame:
+    """Movies released in any of the listed years (0: no parsable year), with their statistics."""
     return catalog.movies_by_year(_stats(spark, base_dir), years)
 
 
@@ -69,53 +71,64 @@ def find_movies_job(spark: SparkSession, base_dir: str, ids=(1, 2), titles=None)
 
 
 def movies_with_all_genres_job(spark: SparkSession, base_dir: str, genres=("Action", "Adventure", "Sci-Fi")) -> DataFrame:
+    """Movies carrying every listed label: the candidate set a genre recommendation starts from."""
     return catalog.movies_with_all_genres(_stats(spark, base_dir), genres)
 
 
 def movie_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue exploded to one row per movie and genre label."""
     (movies,) = _inputs(spark, base_dir, "movies")
     return catalog.movie_genres(movies)
 
 
 def popularity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recommendation score of every movie: log10(rating rows) x rounded mean rating."""
     return catalog.popularity_scores(_stats(spark, base_dir))
 
 
 def top_movies_per_genre_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The n best-scoring movies of each genre label."""
     return catalog.top_movies_per_genre(_stats(spark, base_dir), n)
 
 
 def year_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per release year: movies, rated movies, rating rows and mean rating."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return catalog.year_stats(movies, rated)
 
 
 def genre_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre label: movies, rating rows on them and their mean rating."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return catalog.genre_stats(movies, rated)
 
 
 def movies_per_genre_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many catalogue movies carry each genre label."""
     (movies,) = _inputs(spark, base_dir, "movies")
     return catalog.movies_per_genre(movies)
 
 
 def movies_per_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many catalogue movies each release year has (0 for unknown)."""
     (movies,) = _inputs(spark, base_dir, "movies")
     return catalog.movies_per_year(movies)
 
 
 def movie_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue movies with their external ids."""
     movies, links = _inputs(spark, base_dir, "movies", "links")
     return catalog.movie_links(movies, links)
 
 
 def catalog_issues_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue entries lookups treat specially: no year, no genres, shared title."""
     (movies,) = _inputs(spark, base_dir, "movies")
     return catalog.catalog_issues(movies)
 
 
 def duplicate_titles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles held by more than one movie, with the movie ids."""
     (movies,) = _inputs(spark, base_dir, "movies")
     return catalog.duplicate_titles(movies)
 
@@ -127,10 +140,12 @@ def rating_facts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sorted_movie_stats_job(spark: SparkSession, base_dir: str, column: str = "watches", descending: bool = True) -> DataFrame:
+    """The statistics re-sorted by one column with a stable global position."""
     return results.sort_by(_stats(spark, base_dir), column, descending)
 
 
 def movie_stats_page_job(spark: SparkSession, base_dir: str, start: int = 101, size: int = 50) -> DataFrame:
+    """One page of the statistics by mean rating, numbered by global position."""
     order = [F.col("avg_rating").desc(), F.col("movie_id").asc()]
     return results.page(_stats(spark, base_dir), order, start, size)
 
@@ -156,21 +171,25 @@ def ingest_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating rows that failed validation, each with its first failing reason."""
     out = _ingest_ratings(spark, base_dir)
     return spark.read.parquet(f"{out}/kind=quarantine").select(*ratings.RATING_COLUMNS, "reason")
 
 
 def ingest_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """External ids read with an explicit schema (leading zeros kept), stored."""
     (links,) = _inputs(spark, base_dir, "links")
     return write_table(links, new_location(spark, "links"))
 
 
 def ingest_tags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag events with their normalised form, stored."""
     (tagged,) = _inputs(spark, base_dir, "tags")
     return write_table(tags.with_normalized_tags(tagged), new_location(spark, "tags"))
 
 
 def orphan_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie ids named by ratings but missing from the catalogue, with rows and users."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return ratings.orphan_ratings(movies, rated)
 
@@ -183,16 +202,19 @@ def latest_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_rating_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC month of event time: rating rows, distinct users, mean rating."""
     (rated,) = _inputs(spark, base_dir, "ratings")
     return ratings.monthly_rating_volume(rated)
 
 
 def movie_rating_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows give each movie each rating value."""
     (rated,) = _inputs(spark, base_dir, "ratings")
     return ratings.movie_rating_histogram(rated)
 
 
 def user_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: rating rows, distinct movies, mean rating, first and last rating time."""
     (rated,) = _inputs(spark, base_dir, "ratings")
     return ratings.user_activity(rated)
 
@@ -201,16 +223,19 @@ def user_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tag_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per movie and normalised tag: tag rows and distinct users."""
     (tagged,) = _inputs(spark, base_dir, "tags")
     return tags.tag_counts(tags.with_normalized_tags(tagged))
 
 
 def movies_by_tag_job(spark: SparkSession, base_dir: str, tag: str = " Twist  ENDING") -> DataFrame:
+    """Catalogue movies carrying a tag however it was spelled, with the users who gave it."""
     movies, tagged = _inputs(spark, base_dir, "movies", "tags")
     return tags.movies_by_tag(movies, tags.with_normalized_tags(tagged), tag)
 
 
 def top_tags_per_movie_job(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """Each movie's tags given by most users, spelling variants merged."""
     (tagged,) = _inputs(spark, base_dir, "tags")
     return tags.top_tags_per_movie(tags.tag_counts(tags.with_normalized_tags(tagged)), n)
 
@@ -219,16 +244,19 @@ def top_tags_per_movie_job(spark: SparkSession, base_dir: str, n: int = 3) -> Da
 
 
 def approx_distinct_raters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie from a HyperLogLog sketch."""
     (rated,) = _inputs(spark, base_dir, "ratings")
     return approx.approx_distinct_raters(rated)
 
 
 def approx_median_rating_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median rating per movie from a quantile sketch."""
     (rated,) = _inputs(spark, base_dir, "ratings")
     return approx.approx_median_rating(rated)
 
 
 def approx_top_movies_job(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """The n most-rated movies with their rating-row counts."""
     (rated,) = _inputs(spark, base_dir, "ratings")
     return approx.approx_top_movies(rated, n)
 
@@ -237,32 +265,39 @@ def approx_top_movies_job(spark: SparkSession, base_dir: str, n: int = 100) -> D
 
 
 def user_genre_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and genre label: the user's rating rows on catalogue movies carrying it."""
     return _counts(spark, base_dir)
 
 
 def favorite_genres_job(spark: SparkSession, base_dir: str, users=None) -> DataFrame:
+    """Each user's genre labels ranked by watches, ranks 1 to 5 with ties."""
     return profiles.favorite_genres(_counts(spark, base_dir), users=users)
 
 
 def top_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's exactly ordered top three labels (ties by name), which drive recommendations."""
     return profiles.top_genres(_counts(spark, base_dir), 3)
 
 
 def group_favorite_genres_job(spark: SparkSession, base_dir: str, users=(1, 2, 3, 4, 5), k: int = 5) -> DataFrame:
+    """Favourite labels of a group of users taken together, ranked with ties."""
     return profiles.group_favorite_genres(_counts(spark, base_dir, users=users), users, k)
 
 
 def watch_history_job(spark: SparkSession, base_dir: str, users=(1, 2)) -> DataFrame:
+    """Movies the users rated and who rated them, one row per movie and rating value."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return profiles.watch_history(movies, rated, users, by_rating=True)
 
 
 def watch_history_any_rating_job(spark: SparkSession, base_dir: str, users=(1, 2)) -> DataFrame:
+    """Movies the users rated and who rated them, one row per movie."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return profiles.watch_history(movies, rated, users, by_rating=False)
 
 
 def watch_summary_job(spark: SparkSession, base_dir: str, users=(1, 2)) -> DataFrame:
+    """Distinct movies and genre labels rated by the group as a whole."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return profiles.watch_summary(movies, rated, users)
 
@@ -278,26 +313,31 @@ def _pairs(spark: SparkSession, pairs):
 
 
 def common_movies_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
+    """For pairs of users, the movies both rated with the same value."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return compare.common_movies(movies, rated, _pairs(spark, pairs), same_rating=True)
 
 
 def common_movies_any_rating_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
+    """For pairs of users, every movie both rated, with each one's rating values."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return compare.common_movies(movies, rated, _pairs(spark, pairs), same_rating=False)
 
 
 def common_favorite_genres_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
+    """For pairs of users, the labels both rank at most 3."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return compare.common_favorite_genres(movies, rated, _pairs(spark, pairs), k=3)
 
 
 def compare_users_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
+    """Per pair: movies rated identically and shared top-three labels."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return compare.compare_users(movies, rated, _pairs(spark, pairs), same_rating=True)
 
 
 def compare_users_any_rating_job(spark: SparkSession, base_dir: str, pairs=None) -> DataFrame:
+    """Per pair: movies both rated whatever the values, and shared top-three labels."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return compare.compare_users(movies, rated, _pairs(spark, pairs), same_rating=False)
 
@@ -306,11 +346,13 @@ def compare_users_any_rating_job(spark: SparkSession, base_dir: str, pairs=None)
 
 
 def unseen_movies_job(spark: SparkSession, base_dir: str, users=(1, 2, 3)) -> DataFrame:
+    """For each listed user with ratings, the catalogue movies the user never rated."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return recommend.unseen_movies(movies, rated, users)
 
 
 def recommend_job(spark: SparkSession, base_dir: str, users=(1, 2, 3, 4, 5), top_n=None) -> DataFrame:
+    """Unseen movies carrying all three of each listed user's top labels, best score first."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     stats = catalog.movie_stats(movies, rated)
     counts = profiles.user_genre_counts(movies, rated, users=users)
@@ -330,10 +372,12 @@ def recommend_all_users_job(spark: SparkSession, base_dir: str, top_n: int = 10)
 
 
 def taste_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's taste: rank of every vocabulary label, 6 outside the top five (long form)."""
     return segments.taste_features(_counts(spark, base_dir))
 
 
 def standardized_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taste features divided per label by their sample standard deviation."""
     return segments.standardized_features(segments.taste_features(_counts(spark, base_dir)))
 
 
@@ -357,6 +401,7 @@ def user_segments_job(spark: SparkSession, base_dir: str, k: int = 16, refresh:
 
 
 def user_segments_standardized_job(spark: SparkSession, base_dir: str, k: int = 16, refresh: bool = False) -> DataFrame:
+    """k-means segments on the standardised taste features, stored and reused."""
     return _segments(spark, base_dir, k, standardize=True, refresh=refresh)
 
 
