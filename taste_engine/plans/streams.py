@@ -24,36 +24,42 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_movie_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-movie statistics kept current from running totals in the state store."""
     out, checkpoint = _folders(spark, "movie_stats", base_dir)
     rs.start_movie_totals(_events(spark, base_dir), out, checkpoint)
     return rs.current_movie_stats(spark, load_catalog(spark, base_dir), out)
 
 
 def stream_user_genre_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user genre counts kept current over the rating stream."""
     out, checkpoint = _folders(spark, "user_genre_counts", base_dir)
     rs.start_user_genre_counts(_events(spark, base_dir), load_catalog(spark, base_dir), out, checkpoint)
     return rs.current_user_genre_counts(spark, out)
 
 
 def stream_favorite_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's top-five genre labels kept current; labels that drop out disappear."""
     out, checkpoint = _folders(spark, "favorite_genres", base_dir)
     rs.start_favorite_genres(_events(spark, base_dir), load_catalog(spark, base_dir), out, checkpoint)
     return rs.current_favorite_genres(spark, out)
 
 
 def stream_daily_rating_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings per movie and UTC day of event time; rows of any lateness land in their day."""
     out, checkpoint = _folders(spark, "daily_rating_counts", base_dir)
     rs.start_daily_rating_counts(_events(spark, base_dir), out, checkpoint)
     return rs.current_daily_rating_counts(spark, out)
 
 
 def stream_dedupe_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct rating event passed on once, across micro-batches and restarts."""
     out, checkpoint = _folders(spark, "dedupe_ratings", base_dir)
     rs.start_dedupe_ratings(_events(spark, base_dir), out, checkpoint)
     return rs.read_deduped(spark, out)
 
 
 def stream_latest_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest rating per user and movie, upserted per micro-batch; older late rows never win."""
     out, checkpoint = _folders(spark, "latest_ratings", base_dir)
     rs.start_latest_ratings(_events(spark, base_dir), out, checkpoint)
     return rs.current_latest_ratings(spark, out)
