@@ -72,9 +72,13 @@ class StagedBatches:
                 import uuid
 
                 self.path = f"{self.path}-{uuid.uuid4().hex[:8]}"
-            events.withColumn("batch", batch_key(F.col("rated_at"))).write.mode("errorifexists").partitionBy(
-                "batch"
-            ).parquet(self.path)
+            # Range partitioning on (batch, user, movie) gives each task a contiguous slice of one
+            # or two batches: few files per batch, and a batch holding a large share of the
+            # events is still spread over many tasks.
+            staged = events.withColumn("batch", batch_key(F.col("rated_at"))).repartitionByRange(
+                "batch", "user_id", "movie_id"
+            )
+            staged.write.mode("errorifexists").partitionBy("batch").parquet(self.path)
 
     def keys(self) -> list:
         found = [name.split("=", 1)[1] for name in list_dirs(self.spark, self.path) if name.startswith("batch=")]
