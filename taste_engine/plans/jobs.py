@@ -16,6 +16,8 @@ from taste_engine.sources.tables import input_key, new_location, stable_location
 
 DEFAULT_COMPARE_USERS = range(1, 21)
 
+STATS_SCHEMA = "movie_id bigint, title string, genres array<string>, year int, avg_rating double, watches bigint"
+
 
 def _inputs(spark: SparkSession, base_dir: str, *names: str):
     loaders = {
@@ -27,7 +29,10 @@ def _inputs(spark: SparkSession, base_dir: str, *names: str):
     return [loaders[n](spark, base_dir) for n in names]
 
 
-def _stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stats(spark: SparkSession, base_dir: str, stats_table=None) -> DataFrame:
+    """Movie statistics: read from a table stored by ``movie_stats_job`` when given, else computed."""
+    if stats_table:
+        return spark.read.schema(STATS_SCHEMA).parquet(stats_table)
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
     return catalog.movie_stats(movies, rated)
 
@@ -46,33 +51,37 @@ def load_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(movies, new_location(spark, "catalog"))
 
 
-def movie_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-movie statistics for the whole catalogue, stored as a table for the lookups."""
-    return write_table(_stats(spark, base_dir), new_location(spark, "movie_stats"))
+def movie_stats_job(spark: SparkSession, base_dir: str, out=None) -> DataFrame:
+    """Per-movie statistics for the whole catalogue, stored as a table for the lookups.
+
+    ``out`` names the folder to write (a new folder under the storage root by
+    default); the lookup jobs read it back through their ``stats_table`` argument.
+    """
+    return write_table(_stats(spark, base_dir), out or new_location(spark, "movie_stats"))
 
 
-def movies_by_genre_job(spark: SparkSession, base_dir: str, genres=("Sci-Fi", "Film-Noir")) -> DataFrame:
+def movies_by_genre_job(spark: SparkSession, base_dir: str, genres=("Sci-Fi", "Film-Noir"), stats_table=None) -> DataFrame:
     """Movies carrying any of the listed genre labels (exact labels), with their statistics."""
-    return catalog.movies_by_genre(_stats(spark, base_dir), genres)
+    return catalog.movies_by_genre(_stats(spark, base_dir, stats_table), genres)
 
 
-def movies_by_year_job(spark: SparkSession, base_dir: str, years=(1995, 0)) -> DataFrame:
+def movies_by_year_job(spark: SparkSession, base_dir: str, years=(1995, 0), stats_table=None) -> DataFrame:
     """Movies released in any of the listed years (0: no parsable year), with their statistics."""
-    return catalog.movies_by_year(_stats(spark, base_dir), years)
+    return catalog.movies_by_year(_stats(spark, base_dir, stats_table), years)
 
 
-def find_movies_job(spark: SparkSession, base_dir: str, ids=(1, 2), titles=None) -> DataFrame:
+def find_movies_job(spark: SparkSession, base_dir: str, ids=(1, 2), titles=None, stats_table=None) -> DataFrame:
     """Lookup by id or exact title; by default the title of the third-smallest movie id."""
     (movies,) = _inputs(spark, base_dir, "movies")
     if titles is None:
         third = movies.select("movie_id", "title").orderBy("movie_id").limit(3).collect()
         titles = [third[2].title] if len(third) >= 3 else []
-    return catalog.find_movies(_stats(spark, base_dir), ids=ids, titles=titles)
+    return catalog.find_movies(_stats(spark, base_dir, stats_table), ids=ids, titles=titles)
 
 
-def movies_with_all_genres_job(spark: SparkSession, base_dir: str, genres=("Action", "Adventure", "Sci-Fi")) -> DataFrame:
+def movies_with_all_genres_job(spark: SparkSession, base_dir: str, genres=("Action", "Adventure", "Sci-Fi"), stats_table=None) -> DataFrame:
     """Movies carrying every listed label: the candidate set a genre recommendation starts from."""
-    return catalog.movies_with_all_genres(_stats(spark, base_dir), genres)
+    return catalog.movies_with_all_genres(_stats(spark, base_dir, stats_table), genres)
 
 
 def movie_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,14 +90,14 @@ def movie_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.movie_genres(movies)
 
 
-def popularity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def popularity_scores_job(spark: SparkSession, base_dir: str, stats_table=None) -> DataFrame:
     """The recommendation score of every movie: log10(rating rows) x rounded mean rating."""
-    return catalog.popularity_scores(_stats(spark, base_dir))
+    return catalog.popularity_scores(_stats(spark, base_dir, stats_table))
 
 
-def top_movies_per_genre_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+def top_movies_per_genre_job(spark: SparkSession, base_dir: str, n: int = 10, stats_table=None) -> DataFrame:
     """The n best-scoring movies of each genre label."""
-    return catalog.top_movies_per_genre(_stats(spark, base_dir), n)
+    return catalog.top_movies_per_genre(_stats(spark, base_dir, stats_table), n)
 
 
 def year_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,15 +148,15 @@ def rating_facts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(catalog.rating_facts(movies, rated), new_location(spark, "rating_facts"))
 
 
-def sorted_movie_stats_job(spark: SparkSession, base_dir: str, column: str = "watches", descending: bool = True) -> DataFrame:
+def sorted_movie_stats_job(spark: SparkSession, base_dir: str, column: str = "watches", descending: bool = True, stats_table=None) -> DataFrame:
     """The statistics re-sorted by one column with a stable global position."""
-    return results.sort_by(_stats(spark, base_dir), column, descending)
+    return results.sort_by(_stats(spark, base_dir, stats_table), column, descending)
 
 
-def movie_stats_page_job(spark: SparkSession, base_dir: str, start: int = 101, size: int = 50) -> DataFrame:
+def movie_stats_page_job(spark: SparkSession, base_dir: str, start: int = 101, size: int = 50, stats_table=None) -> DataFrame:
     """One page of the statistics by mean rating, numbered by global position."""
     order = [F.col("avg_rating").desc(), F.col("movie_id").asc()]
-    return results.page(_stats(spark, base_dir), order, start, size)
+    return results.page(_stats(spark, base_dir, stats_table), order, start, size)
 
 
 # --- ingest and data quality ---------------------------------------------------

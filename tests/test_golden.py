@@ -158,3 +158,15 @@ def test_recommend(golden):
     assert recs[1].score == 0.0 and recs[2].score is None
     everyone = recommend.recommend_all_users(movies, rated, stats, counts, top_n=2).collect()
     assert sorted((r.user_id, r.position, r.movie_id) for r in everyone if r.user_id == 1) == [(1, 1, 3), (1, 2, 7)]
+
+
+def test_lookups_read_stored_statistics(spark, tmp_path):
+    from taste_engine.plans import jobs
+
+    from conftest import data_dir, rows_of
+
+    base = data_dir("sf0.001")
+    stored = str(tmp_path / "stats")
+    jobs.movie_stats_job(spark, base, out=stored)
+    for job in (jobs.movies_by_genre_job, jobs.movies_by_year_job, jobs.find_movies_job, jobs.top_movies_per_genre_job):
+        assert rows_of(job(spark, base, stats_table=stored)) == rows_of(job(spark, base))

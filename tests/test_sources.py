@@ -19,6 +19,7 @@ def test_csv_export_round_trip(spark, tmp_path, name):
 
 def test_leading_zeros_survive(spark, tmp_path):
     path = tmp_path / "links.csv"
+    # Made-up ids for the test.
     path.write_text("movieId,imdbId,tmdbId\n1,0114709,862\n2,00113497,\n", encoding="utf-8")
     rows = sorted(read_csv(spark, str(path), "links").collect())
     assert [(r.movieId, r.imdbId, r.tmdbId) for r in rows] == [(1, "0114709", 862), (2, "00113497", None)]
