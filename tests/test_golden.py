@@ -170,3 +170,14 @@ def test_lookups_read_stored_statistics(spark, tmp_path):
     jobs.movie_stats_job(spark, base, out=stored)
     for job in (jobs.movies_by_genre_job, jobs.movies_by_year_job, jobs.find_movies_job, jobs.top_movies_per_genre_job):
         assert rows_of(job(spark, base, stats_table=stored)) == rows_of(job(spark, base))
+
+
+def test_command_line_runner(spark, tmp_path):
+    from taste_engine.plans import run
+
+    from conftest import data_dir
+
+    assert {"movie_stats", "recommend_all_users", "stream_latest_ratings"} <= set(run.available())
+    out = str(tmp_path / "out")
+    run.main(["movie_stats", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_dir('sf0.001')}/movies.parquet").count()
