@@ -51,22 +51,41 @@ def ratings_source(spark: SparkSession, base_dir: str):
     return base_dir, "ratings.parquet"
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    """Process everything available, then stop (the checkpoint lets a later run continue)."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(stream_writer, checkpoint: str, interval=None):
+    """Start the query.
+
+    Without ``interval``: process everything available, then stop (the
+    checkpoint lets a later run continue) and return None.  With an interval
+    such as ``"1 minute"``: keep running with that trigger and return the
+    ``StreamingQuery``.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
-# Batches stored after the newest snapshot before a run folds them into a new one.
+# Batches stored after the newest snapshot before the log folds them into a new one.
 COMPACT_AFTER = 32
 
 
+def _logged(log: BatchLog, schema: str, reduce, transform=None):
+    """``foreachBatch`` function: store the batch once, then compact the log when enough batches follow its snapshot."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        log.write(transform(df) if transform else df, batch_id)
+        log.compact(df.sparkSession, schema, reduce, COMPACT_AFTER)
+
+    return write
+
+
 # --- per-movie statistics ----------------------------------------------------------------
 
 TOTALS_SCHEMA = "movie_id bigint, watches bigint, rating_sum double, rating_n bigint"
 
 
-def start_movie_totals(events: DataFrame, out: str, checkpoint: str) -> None:
+def start_movie_totals(events: DataFrame, out: str, checkpoint: str, interval=None):
     """Running per-movie totals in the state store; each micro-batch stores the changed movies."""
     totals = (
         events.where(F.col("movie_id").isNotNull())
@@ -77,10 +96,9 @@ def start_movie_totals(events: DataFrame, out: str, checkpoint: str) -> None:
             F.count("rating").alias("rating_n"),
         )
     )
-    _run(totals.writeStream.outputMode("update").foreachBatch(BatchLog(out).write), checkpoint)
-    BatchLog(out).compact(
-        events.sparkSession, TOTALS_SCHEMA, keep_latest_per_key(["movie_id"], ["watches", "rating_sum", "rating_n"]), COMPACT_AFTER
-    )
+    reduce = keep_latest_per_key(["movie_id"], ["watches", "rating_sum", "rating_n"])
+    write = _logged(BatchLog(out), TOTALS_SCHEMA, reduce)
+    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, interval)
 
 
 def current_movie_stats(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
@@ -94,7 +112,7 @@ def current_movie_stats(spark: SparkSession, catalog: DataFrame, out: str) -> Da
 COUNTS_SCHEMA = "user_id bigint, genre string, watches bigint"
 
 
-def start_user_genre_counts(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str) -> None:
+def start_user_genre_counts(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str, interval=None):
     """Running (user, genre) counts in the state store; the catalogue is a static join side."""
     counts = (
         events.where(F.col("movie_id").isNotNull())
@@ -103,10 +121,8 @@ def start_user_genre_counts(events: DataFrame, catalog: DataFrame, out: str, che
         .groupBy("user_id", "genre")
         .agg(F.count(F.lit(1)).alias("watches"))
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(BatchLog(out).write), checkpoint)
-    BatchLog(out).compact(
-        events.sparkSession, COUNTS_SCHEMA, keep_latest_per_key(["user_id", "genre"], ["watches"]), COMPACT_AFTER
-    )
+    write = _logged(BatchLog(out), COUNTS_SCHEMA, keep_latest_per_key(["user_id", "genre"], ["watches"]))
+    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, interval)
 
 
 def current_user_genre_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -148,7 +164,7 @@ def _top_five(vocabulary: list):
     return top
 
 
-def start_favorite_genres(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str) -> None:
+def start_favorite_genres(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str, interval=None):
     """One state row per user holding a counter per genre label; each update re-emits the user's top five.
 
     The counters are plain streaming aggregates, so the state stays in the
@@ -159,13 +175,8 @@ def start_favorite_genres(events: DataFrame, catalog: DataFrame, out: str, check
     rows = events.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").join(movie_labels(catalog), "movie_id")
     counters = [F.count(F.when(F.col("genre") == g, True)).alias(f"c{i}") for i, g in enumerate(vocabulary)]
     per_user = rows.groupBy("user_id").agg(*counters)
-    log = BatchLog(out)
-    top = _top_five(vocabulary)
-    _run(
-        per_user.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(top(df), batch_id)),
-        checkpoint,
-    )
-    log.compact(events.sparkSession, FAVORITES_SCHEMA, _newest_rows_per_user, COMPACT_AFTER)
+    write = _logged(BatchLog(out), FAVORITES_SCHEMA, _newest_rows_per_user, _top_five(vocabulary))
+    return _run(per_user.writeStream.outputMode("update").foreachBatch(write), checkpoint, interval)
 
 
 def _newest_rows_per_user(log: DataFrame) -> DataFrame:
@@ -196,13 +207,11 @@ def _daily_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_rating_counts(events: DataFrame, out: str, checkpoint: str) -> None:
+def start_daily_rating_counts(events: DataFrame, out: str, checkpoint: str, interval=None):
     """Each micro-batch stores its own (day, movie) partial counts; late rows land in their own day."""
-    log = BatchLog(out)
-    _run(events.writeStream.foreachBatch(lambda df, batch_id: log.write(_daily_partials(df), batch_id)), checkpoint)
-    log.compact(
-        events.sparkSession, DAILY_SCHEMA, add_per_key(["day", "movie_id"], ["n_ratings", "rating_sum", "rating_n"]), COMPACT_AFTER
-    )
+    reduce = add_per_key(["day", "movie_id"], ["n_ratings", "rating_sum", "rating_n"])
+    write = _logged(BatchLog(out), DAILY_SCHEMA, reduce, _daily_partials)
+    return _run(events.writeStream.foreachBatch(write), checkpoint, interval)
 
 
 def current_daily_rating_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -216,14 +225,14 @@ def current_daily_rating_counts(spark: SparkSession, out: str) -> DataFrame:
 # --- replay removal ----------------------------------------------------------------------------------
 
 
-def start_dedupe_ratings(events: DataFrame, out: str, checkpoint: str) -> None:
+def start_dedupe_ratings(events: DataFrame, out: str, checkpoint: str, interval=None):
     """Pass each distinct event once; the set of seen events lives in the state store.
 
     The file sink records committed files in its own log, so a replayed
     micro-batch never appends twice.
     """
     distinct = events.dropDuplicates(RATING_COLUMNS)
-    _run(distinct.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return _run(distinct.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, interval)
 
 
 def read_deduped(spark: SparkSession, out: str) -> DataFrame:
@@ -244,11 +253,10 @@ def _latest_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_latest_ratings(events: DataFrame, out: str, checkpoint: str) -> None:
+def start_latest_ratings(events: DataFrame, out: str, checkpoint: str, interval=None):
     """Each micro-batch stores its latest row per (user, movie); reads keep the latest across batches."""
-    log = BatchLog(out)
-    _run(events.writeStream.foreachBatch(lambda df, batch_id: log.write(_latest_partials(df), batch_id)), checkpoint)
-    log.compact(events.sparkSession, LATEST_SCHEMA, _latest_with_batch, COMPACT_AFTER)
+    write = _logged(BatchLog(out), LATEST_SCHEMA, _latest_with_batch, _latest_partials)
+    return _run(events.writeStream.foreachBatch(write), checkpoint, interval)
 
 
 def _latest_with_batch(log: DataFrame) -> DataFrame:

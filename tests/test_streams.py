@@ -108,3 +108,20 @@ def test_replayed_batch_is_written_once(spark, tmp_path, compaction):
     log.write(batch, 0)
     log.write(batch, 1)
     assert log.read(spark, "k bigint, v string").count() == 2
+
+
+def test_running_query_keeps_the_table_current(spark, split_source, tmp_path, odd):
+    _, rated = odd
+    staged, _ = split_source
+    incoming = str(tmp_path / "incoming")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    _deliver(spark, staged, incoming, 0)
+    query = rs.start_latest_ratings(_stream(spark, incoming), out, checkpoint, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(spark, staged, incoming, 1)
+        _deliver(spark, staged, incoming, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(rs.current_latest_ratings(spark, out)) == rows_of(ratings.latest_ratings(rated))
