@@ -200,3 +200,21 @@ def test_results_do_not_depend_on_partitioning(odd):
                                           profiles.user_genre_counts(movies, scattered))
     assert rows_of(recommend.recommend_all_users(movies, rated, stats, counts)) == rows_of(again)
     assert rows_of(profiles.favorite_genres(counts)) == rows_of(profiles.favorite_genres(profiles.user_genre_counts(movies, scattered)))
+
+
+def test_group_positions_match_a_window_across_partitions(spark):
+    from pyspark.sql import Window
+
+    # Made up for the test: one group holds most rows, ties broken by id.
+    rows = [("hot" if i % 5 else f"g{i % 7}", i % 13, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "grp string, score int, id bigint")
+    key = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        order = [F.col("score").desc(), F.col("id").asc()]
+        got = results.with_group_position(df, ["grp"], order, "pos")
+        assert got.rdd.getNumPartitions() > 1
+        want = df.withColumn("pos", F.row_number().over(Window.partitionBy("grp").orderBy(*order)).cast("bigint"))
+        assert sorted(got.collect()) == sorted(want.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", key)
