@@ -91,6 +91,9 @@ def test_lookups(golden):
     assert ids(catalog.find_movies(stats, ids=[8], titles=["Alpha (1995)"])) == [1, 8]
     assert ids(catalog.find_movies(stats, titles=["Alpha"])) == []
     assert ids(catalog.movies_with_all_genres(stats, ["Action", "Comedy", "Drama"])) == [1, 2, 3, 4, 7]
+    from taste_engine.operators.results import result_count
+
+    assert result_count(catalog.movies_by_genre(stats, ["Sci-Fi", "Film-Noir"])).first().n_rows == 3
 
 
 def test_favorite_genres(golden):
