@@ -33,7 +33,7 @@ def main(argv=None) -> None:
     parser.add_argument("--cluster", action="store_true", help="apply the cluster session settings")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName(f"taste-engine {args.job}")
+    builder = SparkSession.builder.appName(f"taste-engine {args.job}").config("spark.ui.enabled", "false")
     if args.cluster:
         builder = settings.apply(builder)
     spark = builder.getOrCreate()
