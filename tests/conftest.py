@@ -28,11 +28,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="taste-engine-case-")
-
-
 def duck(base_dir: str):
     """A DuckDB connection with the delivered tables of a folder registered as views."""
     con = duckdb.connect()
