@@ -157,7 +157,7 @@ class VersionedTable:
             rows = incoming
             for _, _, base in live:
                 rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{base}/data"))
-            rows = self.combine(rows) if live else rows
+            rows = self.combine(rows)
         else:
             kind, rows = "delta", incoming
         base = f"{self.path}/v={number + 1:06d}.{kind}"
@@ -203,7 +203,8 @@ def merge_rating_batches(
         if stop_after is not None and applied_now >= stop_after:
             break
         done = done + [key]
-        table.commit(_keep_latest(staged.rows(key)), done)
+        # A delta keeps the batch rows as staged; reads and full versions keep the latest per key.
+        table.commit(staged.rows(key), done)
         applied_now += 1
     result = table.data()
     if result is None:

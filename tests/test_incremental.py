@@ -44,3 +44,11 @@ def test_incremental_movie_stats_equals_recomputation(spark, tmp_path):
     assert rows_of(stats) == rows_of(catalog.movie_stats(movies, rated))
     # Applying everything again is a no-op.
     assert rows_of(incremental.incremental_movie_stats(spark, movies, rated, store)) == rows_of(stats)
+
+
+def test_single_batch_with_repeats_is_merged(spark, tmp_path):
+    # Made up for the test: one batch holding an exact repeat and a re-rating of the same key.
+    rows = [(1, 10, 3.0, 100), (1, 10, 3.0, 100), (1, 10, 4.5, 200), (2, 10, None, 150)]
+    rated = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+    merged = incremental.merge_rating_batches(spark, rated, str(tmp_path / "one"))
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, 10, 4.5, 200), (2, 10, None, 150)]
