@@ -1,9 +1,11 @@
 """Jobs that apply the operators to the stored tables of a folder and return their results in short form."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taste_engine.llm import decontaminate, url_filter, warc
+from taste_engine.llm import decontaminate, language_mixture, subword, topk_search, url_filter, warc
 from taste_engine.sources import tables
 
 URL_RULES = (
@@ -45,3 +47,32 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def tokenize_documents(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document into SentencePiece tokens and say whether they decode to the same text.
+
+    ``model_path`` defaults to the public model in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return subword.encode(_table(spark, base_dir, "documents"), model_path)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every 50th vector."""
+    vectors = _table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), topk_search.whole_numbers(F.col("embedding")).alias("vector"))
+    found = topk_search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every document's language by what three quarters of the labelled documents teach.
+
+    The other quarter, chosen by a checksum of doc_id, is marked as held out
+    and shows how accurate the prediction is.
+    """
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_mixture.identify(docs, language_mixture.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
