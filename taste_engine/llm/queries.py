@@ -2,10 +2,10 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taste_engine.llm import decontaminate, language_mixture, subword, topk_search, url_filter, warc
+from taste_engine.llm import decontaminate, jaccard_join, language_mixture, secret_scan, subword, topk_search, url_filter, warc
 from taste_engine.sources import tables
 
 URL_RULES = (
@@ -76,3 +76,19 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language_mixture.identify(docs, language_mixture.learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def scan_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count the credentials in every document and list where they and other random strings stand."""
+    found = secret_scan.scan(_table(spark, base_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(secret_scan.describe(F.col("base")), 256)
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), digest.alias("base_sha256"), secret_scan.describe(F.col("spans")).alias("spans"))
+
+
+def group_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles agree to nine tenths, directly or through others."""
+    return jaccard_join.similar_documents(_table(spark, base_dir, "documents"), size=3, percent=90)
