@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DATA_BLOCK = 4096
-QUERY_BLOCK = 512
+QUERY_BLOCK = 2048
 LEAF = 48
 # Below any score, for places that no candidate has filled yet.
 NOTHING = np.iinfo(np.int64).min
@@ -27,7 +27,7 @@ class CoverTree:
     """A cover tree over the rows of ``points``: centres, covering radii, and points in the leaves."""
 
     def __init__(self, points: np.ndarray):
-        self.points = points
+        self.points, self.squares = points, np.einsum("ij,ij->i", points, points)
         self.rows, self.centres, self.radii, self.children = [], [], [], []
         if len(points):
             self._add(np.arange(len(points)), points[0])
@@ -37,18 +37,26 @@ class CoverTree:
 
     def _add(self, rows: np.ndarray, centre: np.ndarray) -> int:
         node = len(self.rows)
-        distances = np.linalg.norm(self.points[rows] - centre, axis=1)
+        points, squares = self.points[rows], self.squares[rows]
+
+        def distances_to(place: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(squares - 2 * (points @ place) + place @ place, 0))
+
+        distances = np.linalg.norm(points - centre, axis=1)
         radius = float(distances.max())
         self.rows.append(rows)
         self.centres.append(centre)
         self.radii.append(radius)
         self.children.append(())
         if len(rows) > LEAF and radius > 0:
-            # Farthest points become centres until each point is within half the radius of one.
+            # Farthest points become centres until each point is within half the radius of one,
+            # or until there are enough for leaves of a good size; radii are measured either way.
             nearest, owner, centres = distances, np.zeros(len(rows), int), [centre]
-            while nearest.max() > radius / 2:
-                new = self.points[rows[nearest.argmax()]]
-                to_new = np.linalg.norm(self.points[rows] - new, axis=1)
+            while len(centres) < 2 or nearest.max() > radius / 2 and len(centres) < 2 * len(rows) // LEAF:
+                farthest = nearest.argmax()
+                new = points[farthest]
+                to_new = distances_to(new)
+                to_new[farthest] = -1.0
                 owner[to_new < nearest] = len(centres)
                 nearest = np.minimum(nearest, to_new)
                 centres.append(new)
