@@ -56,8 +56,7 @@ def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each word between ``starts`` and ``ends``."""
-    sums = _sums(byte_values(text))
-    return mix((sums[ends] - sums[starts]) * _power("down", len(text) + 1)[starts] + (ends - starts).astype(np.uint64))
+    return spans(byte_values(text), starts, ends)
 
 
 def anchors(hashes: np.ndarray, reach: int) -> np.ndarray:
@@ -73,13 +72,17 @@ def anchors(hashes: np.ndarray, reach: int) -> np.ndarray:
 
 def selected(hashes: np.ndarray, reach: int) -> np.ndarray:
     """For each run of ``reach`` neighbouring hashes, the position of its smallest, the first of equal ones."""
-    least, span = hashes, 1
-    place = np.arange(len(hashes))
+    # The upper half of a hash decides, and the lower bits carry its position.
+    low = np.uint64((1 << 31) - 1)
+    least, span = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
     while span < reach:
         step = min(span, reach - span)
-        left, right = least[:-step], least[step:]
-        take = right < left
-        place = np.where(take, place[step:], place[:-step])
-        least = np.where(take, right, left)
+        least = np.minimum(least[:-step], least[step:])
         span += step
-    return place
+    return (least & low).astype(np.int64)
+
+
+def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the values in each span [start, end)."""
+    sums = _sums(values)
+    return mix((sums[ends] - sums[starts]) * _power("down", len(values) + 1)[starts] + (ends - starts).astype(np.uint64))

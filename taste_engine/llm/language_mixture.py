@@ -131,3 +131,24 @@ def identify(docs: DataFrame, languages: Languages) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         run, f"doc_id {doc_type}, lang string, score double, languages array<struct<lang:string,share:double>>"
     )
+
+
+def label_languages(docs: DataFrame, languages: Languages) -> DataFrame:
+    """Put the identified language into the ``lang`` column of ``docs`` and drop texts that have none.
+
+    Dropped are texts that are null or have no letter.  All other rows and
+    columns stay; where nothing was learned, ``lang`` stays too.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+    place = docs.columns.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(text.as_py() or "").encode("utf-8") for text in batch.column("text")]
+            if shared.value.names:
+                found = [mixture(text, shared.value) for text in texts]
+                langs = pa.array([one[0][0] if one else None for one in found], batch.schema.field("lang").type)
+                batch = batch.set_column(place, batch.schema.field("lang"), langs)
+            yield batch.filter(pa.array(list(map(_has_letter, texts)), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taste_engine.llm import decontaminate, jaccard_join, language_mixture, secret_scan, subword, topk_search, url_filter, warc
+from taste_engine.llm import (
+    decontaminate,
+    jaccard_join,
+    language_mixture,
+    repeated_windows,
+    secret_scan,
+    subword,
+    suffix_dedup,
+    topk_search,
+    url_filter,
+    warc,
+)
 from taste_engine.sources import tables
 
 URL_RULES = (
@@ -92,3 +103,15 @@ def scan_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group documents whose three-word shingles agree to nine tenths, directly or through others."""
     return jaccard_join.similar_documents(_table(spark, base_dir, "documents"), size=3, percent=90)
+
+
+def drop_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document has too, and digest what is left of each document."""
+    kept = repeated_windows.drop_repeated_passages(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def drop_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove strings of 50 bytes that an earlier document has too, and digest what is left of each document."""
+    kept = suffix_dedup.drop_repeated_bytes(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
