@@ -11,6 +11,7 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taste_engine.llm import decontaminate, jaccard_join, language_mixture, secret_scan, subword
 from taste_engine.sources import tables
@@ -29,12 +30,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that benchmark items hold too; documents made mostly of them go."""
-    return decontaminate.remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _counted(decontaminate.remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of credentials and other random strings; all documents stay."""
-    return secret_scan.redact(docs)
+    return _counted(secret_scan.redact(docs))
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """Bring the stored text length up to date."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

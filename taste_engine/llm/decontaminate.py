@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from taste_engine.llm import rows
+
 WINDOW = 10
 # A document goes when more than this share of its words comes from test items.
 MAX_COVERAGE = 0.5
 # Words of test items in one automaton; more items are spread over several, applied in turn.
 AUTOMATON_WORDS = 2_000_000
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 _HITS = "spans array<struct<start:int,end:int>>, items array<string>"
@@ -128,8 +130,7 @@ class SuffixAutomaton:
 def _automaton_inputs(items: DataFrame, limit: int) -> Iterator[list]:
     """Items in groups of at most ``limit`` words (a longer item is a group of its own)."""
     group, size = [], 0
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()
-    for name, text in rows:
+    for name, text in items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
         words = normal_words(bytes(text) if text is not None else None)
         if group and size + len(words) > limit:
             yield group
@@ -210,10 +211,10 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_co
     """
     leaks = find_leaks(docs, items, window).where(F.size("spans") > 0)
     hit = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
-    leaks = leaks.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"), (hit > max_coverage * F.col("n_words")).alias("_drop"))
-    joined = docs.join(leaks, docs["doc_id"] == leaks["_id"], "left").where(~F.coalesce("_drop", F.lit(False)))
-    bounds = F.flatten(F.transform("_spans", lambda s: F.array(s["start"], s["end"])))
-    return joined.withColumn("text", _cut(F.col("text"), bounds)).select(*docs.columns)
+    bounds = F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"])))
+    leaks = leaks.select("doc_id", bounds.alias("bounds"), (hit > max_coverage * F.col("n_words")).alias("mostly"))
+    kept = rows.attach(docs, leaks).where(~F.coalesce("mostly", F.lit(False)))
+    return rows.unpack(kept, docs.columns, _cut(F.col("row.text"), F.col("bounds")))
 
 
 @F.pandas_udf(StringType())

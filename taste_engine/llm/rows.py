@@ -1,0 +1,15 @@
+"""Attach results to whole rows, whatever columns these have."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Left join of ``docs``, each row packed as ``row``, with ``found`` on its unique doc_id."""
+    packed = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"))
+    return packed.join(found, packed["row"]["doc_id"] == found["doc_id"], "left")
+
+
+def unpack(attached: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The packed rows as they were, with a new text."""
+    return attached.select(*((text if name == "text" else F.col("row")[name]).alias(name) for name in columns))

@@ -13,6 +13,7 @@ false finds below a limit.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taste_engine.llm import rows
 from taste_engine.sources import tables
 
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -44,14 +45,14 @@ def _places(text: Column, pattern: str) -> Column:
     gaps = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string,inner:string>>)").alias("found"))
 
-    def add(total: Column, row: Column) -> Column:
-        begin = total["at"] + F.length(row["gap"])
-        end = begin + F.length(row["value"])
-        place = F.struct(begin.alias("start"), end.alias("end"), row["value"].alias("value"), row["inner"].alias("inner"))
+    def add(total: Column, match: Column) -> Column:
+        begin = total["at"] + F.length(match["gap"])
+        end = begin + F.length(match["value"])
+        place = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"), match["inner"].alias("inner"))
         return F.struct(end.alias("at"), F.concat(total["found"], F.array(place)).alias("found"))
 
-    rows = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"), inner.alias("inner"))
-    return F.when(text.rlike(pattern), F.aggregate(rows, start, add)["found"]).otherwise(start["found"])
+    matches = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"), inner.alias("inner"))
+    return F.when(text.rlike(pattern), F.aggregate(matches, start, add)["found"]).otherwise(start["found"])
 
 
 def base_spans(text: Column) -> Column:
@@ -164,8 +165,8 @@ def redact(docs: DataFrame, mark: str = "[secret]", false_share: float = FALSE_S
 
     ``docs`` needs a unique doc_id.
     """
-    found = scan(docs, false_share).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    text = F.col("text")
+    found = scan(docs, false_share).where(F.size("spans") > 0).select("doc_id", "spans")
+    text = F.col("row.text")
     start = F.struct(F.lit(1).alias("at"), F.lit("").alias("kept"))
 
     def cut(total: Column, span: Column) -> Column:
@@ -174,6 +175,5 @@ def redact(docs: DataFrame, mark: str = "[secret]", false_share: float = FALSE_S
         kept = F.concat(total["kept"], F.substring(text, total["at"], span["start"] + 1 - total["at"]), F.lit(mark))
         return F.struct(F.greatest(total["at"], span["end"] + 1).alias("at"), F.when(apart, kept).otherwise(total["kept"]).alias("kept"))
 
-    clean = F.aggregate("_spans", start, cut, lambda total: F.concat(total["kept"], F.substring(text, total["at"], F.length(text))))
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
+    clean = F.aggregate("spans", start, cut, lambda total: F.concat(total["kept"], F.substring(text, total["at"], F.length(text))))
+    return rows.unpack(rows.attach(docs, found), docs.columns, F.when(F.col("spans").isNull(), text).otherwise(clean))
