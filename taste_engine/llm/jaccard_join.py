@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from taste_engine.llm import hashing
 from taste_engine.llm.components import connected_components
-from taste_engine.llm.repeats import find_repeated
+from taste_engine.llm.repeats import find_frequent, find_repeated
 from taste_engine.sources import tables
 
 # Scanning an entry of a shingle's list costs as much as this many keys of shingle pairs.
 SCAN_COST = 3
+# Shingles in so many documents come last when a set's rarest ones are chosen.
+FREQUENT = 32
 # Sets in one block of a comparison.
 BLOCK = 256
 # Rows of (doc_id, group) that are sent to every executor; more are joined by a shuffle.
@@ -34,20 +36,14 @@ BROADCAST_ROWS = 1_000_000
 _LOWER = bytes(range(256)).lower()
 
 
-def shingles(text: bytes | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of all runs of ``size`` words, A-Z lower-cased, and the letters in each run.
+def shingles(text: bytes | None, size: int) -> np.ndarray:
+    """Distinct hashes of all runs of ``size`` words, A-Z lower-cased.
 
     A text with fewer words has one shingle, all its words; one without words has none.
     """
     text = (text or b"").translate(_LOWER)
     starts, ends = hashing.word_places(text)
-    if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    size = min(size, len(starts))
-    hashes = hashing.windows(hashing.word_hashes(text, starts, ends), size)
-    letters = np.concatenate([[0], np.cumsum(ends - starts)])
-    found, first = np.unique(hashes, return_index=True)
-    return found, (letters[size:] - letters[:-size])[first]
+    return np.unique(hashing.windows(hashing.word_hashes(text, starts, ends), min(size, len(starts)))) if len(starts) else np.empty(0, np.uint64)
 
 
 def _least_overlap(size: int, percent: int) -> int:
@@ -130,13 +126,21 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def stored(rows: DataFrame, name: str) -> DataFrame:
         return tables.write_table(rows, tables.new_location(spark, "jaccard", name))
 
+    def all_shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for text in batch.column("text"):
+            yield shingles(text.as_py(), size)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    common = spark.sparkContext.broadcast(find_frequent(texts.select("text"), all_shingles, (2, FREQUENT)))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, ids, rare = [], [], []
             for text in batch.column("text"):
-                found, letters = shingles(text.as_py(), size)
-                # Long words make rare shingles; any order that all sets share gives right results.
-                order = np.lexsort((found, -letters))[: len(found) - _least_overlap(len(found), percent) + 2]
+                found = shingles(text.as_py(), size)
+                # Shingles of one document first, frequent ones last; any order that all sets share gives right results.
+                repeated, frequent = (seen.holds(found) for seen in common.value)
+                order = np.lexsort((found, frequent, repeated))[: len(found) - _least_overlap(len(found), percent) + 2]
                 counts.append(len(found))
                 ids.append(hashing.windows(found, len(found))[:1].view(np.int64)[0] if len(found) else None)
                 rare.append(found[order].view(np.int64))
@@ -147,7 +151,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, rare array<long>"), "sets")
     sizes = {row.n_shingles: row.n for row in described.where("n_shingles > 0").groupBy("n_shingles").agg(F.count("*").alias("n")).collect()}
     boundary = choose_boundary(sizes, percent)
@@ -206,7 +209,7 @@ def _links(texts: DataFrame, groups: DataFrame, classes: DataFrame, size: int, p
 
     def with_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py(), size)[0].view(np.int64) for text in batch.column("text")]
+            sets = [shingles(text.as_py(), size).view(np.int64) for text in batch.column("text")]
             columns = {name: batch.column(name) for name in ("doc_id", "component", "blocks", "copies")}
             yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(sets, pa.list_(pa.int64()))})
 

@@ -1,4 +1,4 @@
-"""A filter of bounded size that tells which hashes occur in more than one document."""
+"""Filters of bounded size that tell which hashes occur in several documents."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ class RepeatFilter:
     shift: int
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        """True for every hash that occurs in several documents, and for few others."""
+        """True for every hash that occurs in enough documents, and for few others."""
         if not len(hashes):
             return np.zeros(0, bool)
         place = (hashes & np.uint64(0xFFFFFFFF)) >> np.uint64(self.shift)
@@ -34,31 +34,37 @@ def _bucket(hashes: np.ndarray, number: int) -> np.ndarray:
 
 
 def find_repeated(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = FILTER_BITS) -> RepeatFilter:
-    """Filter of the hashes that ``hashes_of`` gives for more than one row of ``docs``.
+    """Filter of the hashes that ``hashes_of`` gives for more than one row of ``docs``; see ``find_frequent``."""
+    return find_frequent(docs, hashes_of, (2,), bits)[0]
+
+
+def find_frequent(
+    docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: tuple[int, ...], bits: int = FILTER_BITS
+) -> list[RepeatFilter]:
+    """For each number in ``least``, a filter of the hashes that at least so many rows of ``docs`` have.
 
     ``hashes_of`` turns an Arrow batch into one array of hashes for each row.
-    Every task first reduces its own hashes to single ones, so that a frequent
-    hash reaches its bucket once from each, packed with its neighbours in four
-    bytes.
+    Every task first counts its own hashes, so that a frequent hash reaches its
+    bucket once from each, packed with its neighbours in a few bytes.
     """
     number = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_bits = max(8, 1 << int(np.log2(min(bits // number, 1 << 32))))
-    shift = 32 - int(np.log2(row_bits))
+    width = min(32, max(3, int(np.log2(bits // number))))
+    shift = 32 - width
 
     def pack(gathered: list[np.ndarray]) -> pa.RecordBatch:
         hashes, counts = np.unique(np.concatenate(gathered), return_counts=True)
         buckets = _bucket(hashes, number)
         order = np.argsort(buckets, kind="stable")
-        hashes, counts = hashes[order].astype(np.uint32), counts[order]
+        hashes, counts = hashes[order].astype(np.uint32), counts[order].astype(np.uint32)
         edges = np.searchsorted(buckets[order], np.arange(number + 1))
-        parts = [(hashes[a:b], counts[a:b] > 1) for a, b in zip(edges, edges[1:])]
-        return pa.RecordBatch.from_pydict(
-            {
-                "bucket": np.arange(number, dtype=np.int32),
-                "once": pa.array([part[~often].tobytes() for part, often in parts], pa.binary()),
-                "often": pa.array([part[often].tobytes() for part, often in parts], pa.binary()),
-            }
-        )
+        parts = [(hashes[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
+        columns = {
+            "once": [part[count == 1] for part, count in parts],
+            "often": [part[count > 1] for part, count in parts],
+            "counts": [count[count > 1] for _, count in parts],
+        }
+        packed = {name: pa.array([part.tobytes() for part in column], pa.binary()) for name, column in columns.items()}
+        return pa.RecordBatch.from_pydict({"bucket": np.arange(number, dtype=np.int32)} | packed)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
@@ -73,15 +79,22 @@ def find_repeated(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterato
             yield pack(gathered)
 
     def mark(group: pa.Table) -> pa.Table:
-        once, often = (np.frombuffer(b"".join(group.column(name).to_pylist()), np.uint32) for name in ("once", "often"))
-        values, counts = np.unique(once, return_counts=True)
-        row = np.zeros(row_bits, np.uint8)
-        row[np.concatenate([values[counts > 1], often]) >> np.uint32(shift) if shift < 32 else 0] = 1
-        packed = np.packbits(row, bitorder="little").tobytes()
-        return pa.table({"bucket": group.column("bucket")[:1], "bits": pa.array([packed], pa.binary())})
-
-    parts = docs.mapInArrow(gather, "bucket int, once binary, often binary")
-    rows = np.zeros((number, row_bits // 8), np.uint8)
-    for bucket, packed in parts.groupBy("bucket").applyInArrow(mark, "bucket int, bits binary").collect():
-        rows[bucket] = np.frombuffer(packed, np.uint8)
-    return RepeatFilter(rows, shift)
+        once, often, counts = (np.frombuffer(b"".join(group.column(name).to_pylist()), np.uint32) for name in ("once", "often", "counts"))
+        values = np.concatenate([once, often])
+        order = np.argsort(values)
+        values, counts = values[order], np.concatenate([np.ones(len(once), np.int64), counts])[order]
+        starts = np.flatnonzero(np.diff(values, prepend=values[:1] + np.uint32(1)) != 0)
+        totals = np.add.reduceat(counts, starts) if len(starts) else counts
+        packed = []
+        for limit in least:
+            row = np.zeros(1 << width, np.uint8)
+            row[values[starts][totals >= limit] >> np.uint32(shift)] = 1
+            packed.append(np.packbits(row, bitorder="little").tobytes())
+        return pa.table({"bucket": group.column("bucket")[:1], "bits": pa.array([packed], pa.list_(pa.binary()))})
+
+    parts = docs.mapInArrow(gather, "bucket int, once binary, often binary, counts binary")
+    rows = np.zeros((len(least), number, (1 << width) // 8), np.uint8)
+    for bucket, packed in parts.groupBy("bucket").applyInArrow(mark, "bucket int, bits array<binary>").toLocalIterator():
+        for at, row in enumerate(packed):
+            rows[at, bucket] = np.frombuffer(row, np.uint8)
+    return [RepeatFilter(row, shift) for row in rows]
