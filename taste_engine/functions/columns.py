@@ -28,7 +28,7 @@ def genre_list(genres: Column) -> Column:
 
 def release_year(title: Column) -> Column:
     """Four digits in the parentheses ending a title (only spaces may follow), else 0."""
-    digits = F.regexp_extract(title, r"\(([0-9]{4})\) *$", 1)
+    digits = F.regexp_extract(title, r"\(([0-9]{4})\) *\z", 1)
     return F.when(digits != "", digits.cast("int")).otherwise(F.lit(0)).cast("int")
 
 
@@ -37,14 +37,25 @@ def round_half_up(value: Column, places: int = 1) -> Column:
     return F.round(value, places)
 
 
+def exact(rating: Column) -> Column:
+    """A rating as a decimal; NULL for values that are no number or far beyond any scale."""
+    return rating.try_cast("decimal(18,6)")
+
+
+def exact_sum(rating: Column) -> Column:
+    """Sum of ratings that doesn't depend on the order of rows, as a sum of doubles does."""
+    return F.sum(exact(rating)).cast("decimal(38,6)")
+
+
 def mean_rating(rating_sum: Column, rating_n: Column) -> Column:
-    """Mean of the non-null ratings from their sum and count; NULL when there are none."""
-    return F.when(rating_n > 0, rating_sum / rating_n)
+    """Mean of the non-null ratings from their exact sum and count; NULL when there are none."""
+    return F.when(rating_n > 0, rating_sum.cast("double") / rating_n)
 
 
 def shown_rating(rating_sum: Column, rating_n: Column) -> Column:
-    """The displayed average: the mean rounded half up to one decimal, 0.0 without ratings."""
-    return F.coalesce(round_half_up(mean_rating(rating_sum, rating_n), 1), F.lit(0.0))
+    """The displayed average: the exact mean rounded half up to one decimal, 0.0 without ratings."""
+    mean = F.when(rating_n > 0, rating_sum.cast("decimal(30,6)") / rating_n.cast("decimal(20,0)"))
+    return F.coalesce(round_half_up(mean, 1).cast("double"), F.lit(0.0))
 
 
 def popularity_score(watches: Column, avg_rating: Column) -> Column:

@@ -6,11 +6,13 @@ movies (one movie can hold a tenth of all ratings) are folded by the partial
 aggregation before any shuffle and never skew the join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taste_engine.functions.columns import (
     NO_GENRES,
+    exact,
+    exact_sum,
     mean_rating,
     popularity_score,
     score_order,
@@ -18,6 +20,7 @@ from taste_engine.functions.columns import (
 )
 
 STATS_COLUMNS = ["movie_id", "title", "genres", "year", "avg_rating", "watches"]
+TOTALS_SCHEMA = "movie_id bigint, watches bigint, rating_sum decimal(38,6), rating_n bigint"
 
 
 def movie_genres(catalog: DataFrame) -> DataFrame:
@@ -30,8 +33,8 @@ def movie_labels(catalog: DataFrame) -> DataFrame:
     return catalog.select("movie_id", F.explode(F.array_distinct("genres")).alias("genre"))
 
 
-def rating_totals(ratings: DataFrame) -> DataFrame:
-    """Per rated movie id: rating rows, sum and count of non-null ratings.
+def rating_totals(ratings: DataFrame, *keys: Column) -> DataFrame:
+    """Per rated movie id (and further ``keys``): rating rows, exact sum and count of non-null ratings.
 
     Every row counts as a watch (repeats, null and out-of-scale ratings
     included); the mean uses the non-null values.  Partial aggregation folds
@@ -39,15 +42,24 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
     """
     return (
         ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
+        .groupBy("movie_id", *keys)
         .agg(
             F.count(F.lit(1)).alias("watches"),
-            F.sum("rating").alias("rating_sum"),
-            F.count("rating").alias("rating_n"),
+            exact_sum(F.col("rating")).alias("rating_sum"),
+            F.count(exact(F.col("rating"))).alias("rating_n"),
         )
     )
 
 
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Merge several totals per movie into one."""
+    return totals.groupBy("movie_id").agg(
+        F.sum("watches").alias("watches"),
+        F.sum("rating_sum").cast("decimal(38,6)").alias("rating_sum"),
+        F.sum("rating_n").alias("rating_n"),
+    )
+
+
 def fill_defaults(df: DataFrame, columns) -> DataFrame:
     """Numeric NULLs in the given columns become 0 (an unrated movie has 0 watches)."""
     return df.na.fill(0, subset=list(columns))
@@ -186,7 +198,7 @@ def catalog_issues(catalog: DataFrame) -> DataFrame:
         "movie_id",
         F.array_compact(
             F.array(
-                F.when(~F.col("title").rlike(r"\([0-9]{4}\) *$"), F.lit("no_year")),
+                F.when(~F.col("title").rlike(r"\([0-9]{4}\) *\z"), F.lit("no_year")),
                 F.when(F.col("genres") == F.array(F.lit(NO_GENRES)), F.lit("no_genres")),
                 F.when(F.col("holders") > 1, F.lit("duplicate_title")),
             )

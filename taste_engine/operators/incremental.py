@@ -1,269 +1,100 @@
 """Batch-at-a-time maintenance of stored results.
 
-Rating events arrive in batches (here: one per UTC calendar year of event time,
-plus one for rows without a time).  Each stored table is a sequence of
-versions under one folder, one per applied batch, each with the list of batch
-keys applied so far.  A version counts only once its data carries Spark's
-``_SUCCESS`` marker and its list is written, so a stop in the middle of a write
-leaves the previous version current, and a restart resumes from the first
-batch not yet listed.  Older versions are kept, never removed.
+Rating events arrive as files.  Those not yet taken in are staged in one pass,
+split into one batch per UTC calendar year of event time plus one for rows
+without a time.  A batch is known by the staging it came from and its year, so
+late rows of an old year form a batch of their own.  Every batch is applied to
+the stored table once; after a stop, the next run goes on with the first batch
+that isn't applied yet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taste_engine.functions.columns import utc_year
-from taste_engine.operators.catalog import stats_from_totals
-from taste_engine.operators.ratings import RATING_COLUMNS, latest_key
-from taste_engine.sources.tables import is_complete, list_dirs, path_exists, read_text, write_text
+from taste_engine.operators.catalog import TOTALS_SCHEMA, rating_totals, stats_from_totals
+from taste_engine.operators.ratings import RATING_SCHEMA
+from taste_engine.sources.tables import is_complete, list_dirs
+from taste_engine.streaming.ratings_stream import for_each_batch, latest_log, movie_totals_log
+from taste_engine.streaming.sinks import BatchLog
 
 NO_TIME = "none"
 
-EVENTS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
-LATEST_SCHEMA = EVENTS_SCHEMA
-TOTALS_SCHEMA = "movie_id bigint, watches bigint, rating_sum double, rating_n bigint"
-
-
-def year_batches(ratings: DataFrame) -> list:
-    """Batch keys present in the ratings: years ascending, then ``none`` for rows without a time.
-
-    Collected to plan the batches; one key per calendar year, bounded by the time span.
-    """
-    years = sorted(
-        r.y for r in ratings.select(utc_year(F.col("rated_at")).alias("y")).distinct().collect() if r.y is not None
-    )
-    keys = [str(y) for y in years]
-    if ratings.where(F.col("rated_at").isNull()).limit(1).count():
-        keys.append(NO_TIME)
-    return keys
-
 
-def batch_rows(ratings: DataFrame, key: str) -> DataFrame:
-    """Rows of one batch.  A year becomes a range on the raw epoch seconds, which reaches the Parquet scan."""
-    if key == NO_TIME:
-        return ratings.where(F.col("rated_at").isNull())
-    import calendar
-
-    year = int(key)
-    start = calendar.timegm((year, 1, 1, 0, 0, 0))
-    end = calendar.timegm((year + 1, 1, 1, 0, 0, 0))
-    return ratings.where((F.col("rated_at") >= start) & (F.col("rated_at") < end))
-
-
-def batch_key(rated_at):
-    """Batch key of a row: its UTC calendar year as text, or ``none`` without a time."""
+def batch_year(rated_at: Column) -> Column:
+    """Year of a row's batch: its UTC calendar year as text, or ``none`` without a time."""
     return F.coalesce(utc_year(rated_at).cast("string"), F.lit(NO_TIME))
 
 
-class StagedBatches:
-    """The events split once into one folder per batch key (``batch=1996``, ..., ``batch=none``).
-
-    One pass over the events writes every batch; each merge step then reads its
-    own folder by partition pruning, however the events are laid out.  The
-    batch keys come from the folder names, with no job.  A complete staging
-    (Spark's ``_SUCCESS``) is reused by a restarted run.
-    """
-
-    def __init__(self, spark: SparkSession, events: DataFrame, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        if not is_complete(spark, self.path):
-            if path_exists(spark, self.path):
-                import uuid
-
-                self.path = f"{self.path}-{uuid.uuid4().hex[:8]}"
-            # Range partitioning on (batch, user, movie) gives each task a contiguous slice of one
-            # or two batches: few files per batch, and a batch holding a large share of the
-            # events is still spread over many tasks.
-            staged = events.withColumn("batch", batch_key(F.col("rated_at"))).repartitionByRange(
-                "batch", "user_id", "movie_id"
-            )
-            staged.write.mode("errorifexists").partitionBy("batch").parquet(self.path)
-
-    def keys(self) -> list:
-        found = [name.split("=", 1)[1] for name in list_dirs(self.spark, self.path) if name.startswith("batch=")]
-        years = sorted(k for k in found if k != NO_TIME)
-        return years + ([NO_TIME] if NO_TIME in found else [])
-
-    def rows(self, key: str) -> DataFrame:
-        return self.spark.read.schema(EVENTS_SCHEMA).parquet(f"{self.path}/batch={key}")
-
-
-class VersionedTable:
-    """A stored table that advances one version per applied batch.
+def stage_new_events(events: DataFrame, folder: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the events that came in since the last call, split by the column ``batch`` that ``prepare`` adds.
 
-    A version is either full (``v=N.full``: the whole table) or a delta
-    (``v=N.delta``: only the rows of its batch).  The current table is the
-    newest full version combined with the deltas after it, using the table's
-    ``combine`` (which must not care about order, like "later event wins" or a
-    sum).  Every ``full_every``-th version is written full, so a merge writes
-    the size of its batch most of the time and the whole table only now and
-    then.  Each version also holds ``applied.txt``, the batch keys applied so
-    far, written after its data: a version with both is complete.
+    ``events`` is a file stream; its checkpoint in ``folder`` remembers which
+    files are done.  A staging that was interrupted is written again under the
+    same number and only counts when complete.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine, full_every: int = 8):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.combine = combine
-        self.full_every = max(1, int(full_every))
-        self._versions = None
-        self._applied = None
+    def stage(rows: DataFrame, number: int) -> None:
+        spark, path = rows.sparkSession, f"{folder}/staged/run={number:08d}"
+        if not any(is_complete(spark, f"{path}/{name}") for name in list_dirs(spark, path)):
+            attempt = len(list_dirs(spark, path))
+            prepare(rows).write.mode("errorifexists").partitionBy("batch").parquet(f"{path}/attempt={attempt}")
 
-    def _complete_versions(self) -> list:
-        if self._versions is None:
-            found = []
-            for name in list_dirs(self.spark, self.path):
-                if not name.startswith("v="):
-                    continue
-                base = f"{self.path}/{name}"
-                if is_complete(self.spark, f"{base}/data") and path_exists(self.spark, f"{base}/applied.txt"):
-                    number, kind = name[2:].split("-")[0].split(".")
-                    found.append((int(number), kind, base))
-            self._versions = sorted(found)
-        return self._versions
+    for_each_batch(events, stage, f"{folder}/checkpoint")
 
-    def _live(self) -> list:
-        """The newest full version and the deltas after it."""
-        versions = self._complete_versions()
-        fulls = [i for i, v in enumerate(versions) if v[1] == "full"]
-        return versions[fulls[-1]:] if fulls else []
 
-    def data(self):
-        live = self._live()
-        if not live:
-            return None
-        frames = [self.spark.read.schema(self.schema).parquet(f"{base}/data") for _, _, base in live]
-        if len(frames) == 1:
-            return frames[0]
-        both = frames[0]
-        for frame in frames[1:]:
-            both = both.unionByName(frame)
-        return self.combine(both)
+def staged_batches(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Key and path of every staged batch: by staging, then years ascending, rows without a time last."""
+    found = {}
+    for run in sorted(list_dirs(spark, f"{folder}/staged")):
+        for attempt in list_dirs(spark, f"{folder}/staged/{run}"):
+            path = f"{folder}/staged/{run}/{attempt}"
+            if is_complete(spark, path):
+                for name in sorted(n for n in list_dirs(spark, path) if n.startswith("batch=")):
+                    found[f"{run.removeprefix('run=')}-{name.removeprefix('batch=')}"] = f"{path}/{name}"
+                break
+    return found
 
-    def applied(self) -> list:
-        if self._applied is None:
-            versions = self._complete_versions()
-            self._applied = [] if not versions else read_text(self.spark, f"{versions[-1][2]}/applied.txt").splitlines()
-        return list(self._applied)
 
-    def commit(self, incoming: DataFrame, applied: list) -> None:
-        """Write the next version: a delta of ``incoming``, or every ``full_every`` versions the whole table."""
-        live = self._live()
-        number = self._complete_versions()[-1][0] if self._complete_versions() else 0
-        if not live or len(live) >= self.full_every:
-            kind = "full"
-            rows = incoming
-            for _, _, base in live:
-                rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{base}/data"))
-            rows = self.combine(rows)
-        else:
-            kind, rows = "delta", incoming
-        base = f"{self.path}/v={number + 1:06d}.{kind}"
-        if path_exists(self.spark, base):
-            # Leftovers of an interrupted attempt at this number: write beside them.
-            import uuid
+def _apply(spark: SparkSession, log: BatchLog, folder: str, schema: str, batches, stop_after) -> DataFrame:
+    staged, done = staged_batches(spark, folder), log.keys(spark)
+    waiting = [key for key in (staged if batches is None else batches) if key not in done]
+    for key in waiting[:stop_after]:
+        log.write(spark.read.schema(schema).parquet(staged[key]), key)
+    return log.read(spark)
 
-            base = f"{base}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(f"{base}/data")
-        write_text(self.spark, f"{base}/applied.txt", "\n".join(applied))
-        self._versions = self._complete_versions() + [(number + 1, kind, base)]
-        self._applied = list(applied)
 
-
-def _keep_latest(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("user_id", "movie_id")
-        .agg(F.max(latest_key()).alias("w"))
-        .select("user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at"))
-    )
-
-
-def merge_rating_batches(
-    spark: SparkSession, ratings: DataFrame, target: str, batches=None, stop_after=None, full_every: int = 8
-) -> DataFrame:
-    """Upsert yearly batches of rating events into a current-ratings table keyed by (user, movie).
+def merge_rating_batches(spark: SparkSession, events: DataFrame, target: str, batches=None, stop_after=None) -> DataFrame:
+    """Upsert new rating events, batch by batch, into a current-ratings table keyed by (user, movie).
 
     A stored row is replaced when the incoming row is later (greater time, then
     greater rating, NULL lowest), so merging a batch twice or in another order
-    leaves the same table.  ``stop_after`` applies at most that many new batches
-    (to resume later).  Returns the current table.  Most batches are stored
-    as deltas; every ``full_every``-th version rewrites the whole table.
+    leaves the same table.  ``events`` is a stream of rating files.
+    ``batches`` lists the keys to merge, in that order; ``stop_after`` merges at
+    most that many new batches.  Returns the current table.
     """
-    table = VersionedTable(spark, target, LATEST_SCHEMA, _keep_latest, full_every)
-    events = ratings.where(F.col("movie_id").isNotNull()).select(*RATING_COLUMNS)
-    staged = StagedBatches(spark, events, f"{target.rstrip('/')}/staging")
-    keys = batches if batches is not None else staged.keys()
-    done = table.applied()
-    applied_now = 0
-    for key in keys:
-        if key in done:
-            continue
-        if stop_after is not None and applied_now >= stop_after:
-            break
-        done = done + [key]
-        # A delta keeps the batch rows as staged; reads and full versions keep the latest per key.
-        table.commit(staged.rows(key), done)
-        applied_now += 1
-    result = table.data()
-    if result is None:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return result
-
-
-def _batch_totals(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("watches"),
-            F.sum("rating").alias("rating_sum"),
-            F.count("rating").alias("rating_n"),
-        )
-    )
 
+    def by_year(rows: DataFrame) -> DataFrame:
+        # Ranges of (batch, user, movie) give few files per batch and spread a large year over many tasks.
+        years = rows.where(F.col("movie_id").isNotNull()).withColumn("batch", batch_year(F.col("rated_at")))
+        return years.repartitionByRange("batch", "user_id", "movie_id")
 
-def _sum_totals(rows: DataFrame) -> DataFrame:
-    """Add up unrounded per-movie running totals."""
-    return rows.groupBy("movie_id").agg(
-        F.sum("watches").cast("bigint").alias("watches"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.sum("rating_n").cast("bigint").alias("rating_n"),
-    )
+    stage_new_events(events, target, by_year)
+    return _apply(spark, latest_log(f"{target}/table"), target, RATING_SCHEMA, batches, stop_after)
 
 
-def update_movie_totals(
-    spark: SparkSession, ratings: DataFrame, store: str, batches=None, stop_after=None, full_every: int = 8
-) -> DataFrame:
-    """Apply batches of rating events to stored per-movie running totals, each batch once.
+def update_movie_totals(spark: SparkSession, events: DataFrame, store: str, batches=None, stop_after=None) -> DataFrame:
+    """Apply new rating events, batch by batch, to stored running totals per movie.
 
-    The stored state is unrounded: rating rows, sum and count of non-null
-    ratings per movie, so any batch order gives the same totals.
+    Events are totalled per year and movie straight from the scan, so only
+    totals are shuffled and staged.  See ``merge_rating_batches`` for the arguments.
     """
-    table = VersionedTable(spark, store, TOTALS_SCHEMA, _sum_totals, full_every)
-    events = ratings.select(*RATING_COLUMNS)
-    staged = StagedBatches(spark, events, f"{store.rstrip('/')}/staging")
-    keys = batches if batches is not None else staged.keys()
-    done = table.applied()
-    applied_now = 0
-    for key in keys:
-        if key in done:
-            continue
-        if stop_after is not None and applied_now >= stop_after:
-            break
-        done = done + [key]
-        table.commit(_batch_totals(staged.rows(key)), done)
-        applied_now += 1
-    result = table.data()
-    if result is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return result
+    stage_new_events(events, store, lambda rows: rating_totals(rows, batch_year(F.col("rated_at")).alias("batch")))
+    return _apply(spark, movie_totals_log(f"{store}/table"), store, TOTALS_SCHEMA, batches, stop_after)
 
 
-def incremental_movie_stats(
-    spark: SparkSession, catalog: DataFrame, ratings: DataFrame, store: str, batches=None, stop_after=None, full_every: int = 8
-) -> DataFrame:
+def incremental_movie_stats(spark: SparkSession, catalog: DataFrame, events: DataFrame, store: str, batches=None, stop_after=None) -> DataFrame:
     """Movie statistics from stored running totals, brought up to date batch by batch."""
-    totals = update_movie_totals(spark, ratings, store, batches=batches, stop_after=stop_after, full_every=full_every)
-    return stats_from_totals(catalog, totals)
+    return stats_from_totals(catalog, update_movie_totals(spark, events, store, batches, stop_after))

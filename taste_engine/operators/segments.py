@@ -2,10 +2,9 @@
 
 A user's taste is the competition rank (1..5) of each genre label in the user's
 favourites, 6 for a label outside them.  The vocabulary is every label some
-user ranks at most 5; it is the only thing brought to the driver (it sizes the
-feature vector), and its size is checked.  Vectors are built per user from a
-label -> rank map, so no pivot job discovers column values and no user x label
-cross join is planned.
+user ranks at most 5; it stays in the plan, as one value that all users share.
+Vectors are built per user from a label -> rank map, so no pivot job discovers
+column values and no user x label cross join is planned.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -19,25 +18,15 @@ from taste_engine.sources.tables import ensure_checkpoint_dir, is_complete, list
 # Value of a label that is not among a user's five favourite ranks.
 OUTSIDE_TOP = 6
 
-# Largest feature vector accepted; the vocabulary is a handful of genre labels in practice.
-MAX_VOCABULARY = 10_000
+# Users in one partition of the k-means points.
+USERS_PER_PARTITION = 20_000
 
 
-def taste_vocabulary(favorites: DataFrame) -> list:
-    """Sorted distinct labels of favourite rows (ranks 1..5), collected: bounded and checked."""
-    vocab = favorites.select("genre").distinct()
-    labels = [r.genre for r in vocab.limit(MAX_VOCABULARY + 1).collect()]
-    if len(labels) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} favourite genre labels; too many features for k-means")
-    return sorted(labels)
-
-
-def taste_arrays(counts: DataFrame, vocabulary=None) -> tuple:
-    """Per user with a favourite label: an array of taste values in vocabulary order.
+def taste_arrays(counts: DataFrame) -> DataFrame:
+    """Per user with a favourite label: ``labels``, the whole vocabulary, and ``taste``, a value for each of them.
 
     Each user's label -> rank map is checkpointed once, so the vocabulary and
     the arrays are both read from it instead of recomputing the genre counts.
-    Returns ``(DataFrame(user_id, taste array<int>), vocabulary)``.
     """
     ensure_checkpoint_dir(counts.sparkSession)
     ranks = (
@@ -46,24 +35,19 @@ def taste_arrays(counts: DataFrame, vocabulary=None) -> tuple:
         .agg(F.map_from_entries(F.collect_list(F.struct("genre", "rank"))).alias("ranks"))
         .checkpoint()
     )
-    if vocabulary is None:
-        vocabulary = taste_vocabulary(ranks.select(F.explode(F.map_keys("ranks")).alias("genre")))
-    vocab = F.array(*[F.lit(g) for g in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    taste = F.transform(vocab, lambda g: F.coalesce(F.element_at(F.col("ranks"), g), F.lit(OUTSIDE_TOP)))
-    return ranks.select("user_id", taste.alias("taste")), list(vocabulary)
+    labels = ranks.select(F.explode(F.map_keys("ranks")).alias("genre")).agg(F.sort_array(F.collect_set("genre"))).scalar()
+    taste = F.transform("labels", lambda g: F.coalesce(F.element_at(F.col("ranks"), g), F.lit(OUTSIDE_TOP)))
+    return ranks.withColumn("labels", labels).select("user_id", "labels", taste.alias("taste"))
 
 
-def _long_form(arrays: DataFrame, vocabulary: list) -> DataFrame:
-    vocab = F.array(*[F.lit(g) for g in vocabulary])
-    return arrays.select(
-        "user_id", F.explode(F.arrays_zip(vocab.alias("genre"), F.col("taste").alias("value"))).alias("f")
-    ).select("user_id", F.col("f.genre").alias("genre"), F.col("f.value").cast("int").alias("value"))
+def _long_form(arrays: DataFrame) -> DataFrame:
+    pairs = F.explode(F.arrays_zip(F.col("labels").alias("genre"), F.col("taste").alias("value")))
+    return arrays.select("user_id", pairs.alias("f")).select("user_id", F.col("f.genre").alias("genre"), F.col("f.value").cast("int").alias("value"))
 
 
 def taste_features(counts: DataFrame) -> DataFrame:
     """Long form: one row per user and vocabulary label, value = rank if at most 5 else 6."""
-    arrays, vocabulary = taste_arrays(counts)
-    return _long_form(arrays, vocabulary)
+    return _long_form(taste_arrays(counts))
 
 
 def label_deviations(features: DataFrame) -> DataFrame:
@@ -72,32 +56,20 @@ def label_deviations(features: DataFrame) -> DataFrame:
 
 
 def standardized_features(features: DataFrame) -> DataFrame:
-    """Taste values divided by the label's sample standard deviation; 0.0 where it is 0 or undefined.
-
-    The deviations table has one row per vocabulary label (a checked bound), so
-    it is broadcast.
-    """
-    sd = F.broadcast(label_deviations(features))
-    return features.join(sd, "genre").select(
-        "user_id",
-        "genre",
-        F.when((F.col("sd").isNotNull()) & (F.col("sd") != 0), F.col("value") / F.col("sd"))
-        .otherwise(F.lit(0.0))
-        .alias("value"),
+    """Taste values divided by the label's sample standard deviation; 0.0 where it is 0 or undefined."""
+    return features.join(label_deviations(features), "genre").select(
+        "user_id", "genre", F.when(F.col("sd") != 0, F.col("value") / F.col("sd")).otherwise(F.lit(0.0)).alias("value")
     )
 
 
 def feature_vectors(counts: DataFrame, standardize: bool = False) -> DataFrame:
-    """Per user: ``features`` as an ML vector, optionally divided per label by its deviation.
-
-    The deviations are one number per vocabulary label (a checked bound),
-    collected and applied as a literal array.
-    """
-    arrays, vocabulary = taste_arrays(counts)
+    """Per user: ``features`` as an ML vector, optionally divided per label by its deviation."""
+    arrays = taste_arrays(counts)
     taste = F.transform("taste", lambda v: v.cast("double"))
-    if standardize and vocabulary:
-        by_label = {r.genre: r.sd for r in label_deviations(_long_form(arrays, vocabulary)).collect()}
-        sds = F.array(*[F.lit(float(by_label.get(g) or 0.0)) for g in vocabulary])
+    if standardize:
+        by_label = label_deviations(_long_form(arrays)).agg(F.map_from_entries(F.collect_list(F.struct("genre", F.coalesce("sd", F.lit(0.0))))))
+        arrays = arrays.withColumn("sds", by_label.scalar())
+        sds = F.transform("labels", lambda g: F.element_at(F.col("sds"), g))
         taste = F.zip_with(taste, sds, lambda v, sd: F.when(sd != 0, v / sd).otherwise(F.lit(0.0)))
     return arrays.select("user_id", array_to_vector(taste).alias("features"))
 
@@ -105,12 +77,12 @@ def feature_vectors(counts: DataFrame, standardize: bool = False) -> DataFrame:
 def fit_segments(vectors: DataFrame, k: int = 16, seed: int = 69, partitions: int = 0):
     """Fit Euclidean k-means (k-means|| seeding, 20 iterations, tolerance 1e-4).
 
-    Points are hash-partitioned by user to a fixed count and sorted, so a seed
-    gives the same model whatever the input layout.  The points are cached for
-    the iterations and released afterwards.
+    Points are hash-partitioned by user and sorted, in a number of partitions
+    that follows from the number of users, so a seed gives the same model
+    whatever the input layout.  The points are cached for the iterations and
+    released afterwards.
     """
-    spark = vectors.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or vectors.count() // USERS_PER_PARTITION + 1
     points = vectors.repartition(n, "user_id").sortWithinPartitions("user_id").persist()
     try:
         model = KMeans(

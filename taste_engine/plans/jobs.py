@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from taste_engine.operators import approx, catalog, compare, incremental, profiles, ratings, recommend, results, segments, tags
 from taste_engine.sources import tables
 from taste_engine.sources.tables import input_key, new_location, stable_location, write_table
+from taste_engine.streaming.ratings_stream import rating_stream, ratings_source
 
 DEFAULT_COMPARE_USERS = range(1, 21)
 
@@ -154,35 +155,64 @@ def sorted_movie_stats_job(spark: SparkSession, base_dir: str, column: str = "wa
 
 
 def movie_stats_page_job(spark: SparkSession, base_dir: str, start: int = 101, size: int = 50, stats_table=None) -> DataFrame:
-    """One page of the statistics by mean rating, numbered by global position."""
+    """One page of the statistics by mean rating, numbered by global position.
+
+    Only ids and numbers are sorted; titles and genres join the page's few rows.
+    """
     order = [F.col("avg_rating").desc(), F.col("movie_id").asc()]
-    return results.page(_stats(spark, base_dir, stats_table), order, start, size)
+    page = results.page(_stats(spark, base_dir, stats_table).select("movie_id", "avg_rating", "watches"), order, start, size)
+    (movies,) = _inputs(spark, base_dir, "movies")
+    first = [name for name in page.columns if name not in catalog.STATS_COLUMNS]
+    return page.join(movies, "movie_id").select(*first, *catalog.STATS_COLUMNS)
+
+
+def sort_result_job(
+    spark: SparkSession, base_dir: str, result: str = "favorite_genres", column: str = "watches", descending: bool = True,
+    start: int = 1, size=None, **parameters,
+) -> DataFrame:
+    """Any job's result sorted by any of its columns, from a line on, numbered by position in the whole ordering.
+
+    ``result`` names the job without ``_job`` and ``parameters`` go to it.
+    Nulls come first in ascending order and last in descending order; ties go by
+    the other columns from left to right.  Without ``size`` all lines from
+    ``start`` on are returned.
+    """
+    job = globals().get(f"{result}_job")
+    if job is None or result == "sort_result":
+        raise ValueError(f"no result is named {result!r}")
+    return results.sorted_lines(job(spark, base_dir, **parameters), column, descending, start, size)
 
 
 # --- ingest and data quality ---------------------------------------------------
 
 
-def _ingest_ratings(spark: SparkSession, base_dir: str) -> str:
-    """Validate every rating row in one pass, writing clean and quarantined rows side by side."""
-    (rated,) = _inputs(spark, base_dir, "ratings")
-    out = new_location(spark, "ratings_ingest")
-    classified = ratings.classify_ratings(rated).withColumn(
-        "kind", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    classified.write.mode("errorifexists").partitionBy("kind").parquet(out)
-    return out
+def _ingested(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """One side of an ingest; without rows of that kind there is no folder for it, and the result is empty."""
+    return spark.read.schema(f"{ratings.RATING_SCHEMA}, reason string, kind string").parquet(folder).where(F.col("kind") == kind)
 
 
-def ingest_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean ratings table; invalid rows are written next to it with their reason."""
-    out = _ingest_ratings(spark, base_dir)
-    return spark.read.parquet(f"{out}/kind=clean").select(*ratings.RATING_COLUMNS)
+def ingest_ratings_job(spark: SparkSession, base_dir: str, out=None) -> DataFrame:
+    """Clean ratings table; invalid rows are written next to it with their reason, in the same pass.
+
+    ``out`` names the folder to write; ``rating_quarantine_job`` reads the invalid rows from it.
+    """
+    (rated,) = _inputs(spark, base_dir, "ratings")
+    out = out or new_location(spark, "ratings_ingest")
+    kind = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    ratings.classify_ratings(rated).withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(out)
+    return _ingested(spark, out, "clean").select(*ratings.RATING_COLUMNS)
 
 
-def rating_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rating rows that failed validation, each with its first failing reason."""
-    out = _ingest_ratings(spark, base_dir)
-    return spark.read.parquet(f"{out}/kind=quarantine").select(*ratings.RATING_COLUMNS, "reason")
+def rating_quarantine_job(spark: SparkSession, base_dir: str, ingested=None) -> DataFrame:
+    """Rating rows that failed validation, each with its first failing reason.
+
+    Read from the folder of an earlier ingest when ``ingested`` names it; else
+    the ratings are validated and only the invalid rows are written.
+    """
+    if ingested:
+        return _ingested(spark, ingested, "quarantine").select(*ratings.RATING_COLUMNS, "reason")
+    (rated,) = _inputs(spark, base_dir, "ratings")
+    return write_table(ratings.classify_ratings(rated).where(F.col("reason").isNotNull()), new_location(spark, "quarantine"))
 
 
 def ingest_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,10 +221,9 @@ def ingest_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(links, new_location(spark, "links"))
 
 
-def ingest_tags_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tag events with their normalised form, stored."""
-    (tagged,) = _inputs(spark, base_dir, "tags")
-    return write_table(tags.with_normalized_tags(tagged), new_location(spark, "tags"))
+def ingest_tags_job(spark: SparkSession, base_dir: str, out=None) -> DataFrame:
+    """Tag events with their normalised form, stored in ``out`` (a new folder by default) for the tag lookups."""
+    return write_table(_normalized_tags(spark, base_dir), out or new_location(spark, "tags"))
 
 
 def orphan_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,6 +251,12 @@ def movie_rating_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.movie_rating_histogram(rated)
 
 
+def user_rating_bias_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: mean rating, the mean of the rated movies' own means, and the difference, which shows harsh raters."""
+    (rated,) = _inputs(spark, base_dir, "ratings")
+    return ratings.user_rating_bias(rated)
+
+
 def user_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: rating rows, distinct movies, mean rating, first and last rating time."""
     (rated,) = _inputs(spark, base_dir, "ratings")
@@ -237,10 +272,26 @@ def tag_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return tags.tag_counts(tags.with_normalized_tags(tagged))
 
 
-def movies_by_tag_job(spark: SparkSession, base_dir: str, tag: str = " Twist  ENDING") -> DataFrame:
+def _normalized_tags(spark: SparkSession, base_dir: str, tags_table=None) -> DataFrame:
+    """Tag events with their normalised form: read from a table stored by ``ingest_tags_job`` when given, else computed."""
+    if tags_table:
+        return spark.read.parquet(tags_table)
+    (tagged,) = _inputs(spark, base_dir, "tags")
+    return tags.with_normalized_tags(tagged)
+
+
+def movies_by_tag_job(spark: SparkSession, base_dir: str, tag: str = " Twist  ENDING", tags_table=None) -> DataFrame:
     """Catalogue movies carrying a tag however it was spelled, with the users who gave it."""
-    movies, tagged = _inputs(spark, base_dir, "movies", "tags")
-    return tags.movies_by_tag(movies, tags.with_normalized_tags(tagged), tag)
+    (movies,) = _inputs(spark, base_dir, "movies")
+    return tags.movies_by_tag(movies, _normalized_tags(spark, base_dir, tags_table), tag)
+
+
+def movies_by_tag_and_genre_job(
+    spark: SparkSession, base_dir: str, tag: str = " Twist ENDING", genre: str = "Comedy", tags_table=None, stats_table=None
+) -> DataFrame:
+    """Movies carrying a tag however it was spelled and a genre, with their statistics and the users who gave the tag."""
+    found = movies_by_tag_job(spark, base_dir, tag, tags_table).select("movie_id", "n_users")
+    return catalog.movies_with_all_genres(_stats(spark, base_dir, stats_table), [genre]).join(found, "movie_id")
 
 
 def top_tags_per_movie_job(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
@@ -360,10 +411,10 @@ def unseen_movies_job(spark: SparkSession, base_dir: str, users=(1, 2, 3)) -> Da
     return recommend.unseen_movies(movies, rated, users)
 
 
-def recommend_job(spark: SparkSession, base_dir: str, users=(1, 2, 3, 4, 5), top_n=None) -> DataFrame:
+def recommend_job(spark: SparkSession, base_dir: str, users=(1, 2, 3, 4, 5), top_n=None, stats_table=None) -> DataFrame:
     """Unseen movies carrying all three of each listed user's top labels, best score first."""
     movies, rated = _inputs(spark, base_dir, "movies", "ratings")
-    stats = catalog.movie_stats(movies, rated)
+    stats = _stats(spark, base_dir, stats_table)
     counts = profiles.user_genre_counts(movies, rated, users=users)
     return recommend.recommend(movies, rated, stats, counts, users, top_n=top_n)
 
@@ -377,6 +428,18 @@ def recommend_all_users_job(spark: SparkSession, base_dir: str, top_n: int = 10)
     return write_table(recs, new_location(spark, "recommendations"))
 
 
+def backtest_recommendations_job(spark: SparkSession, base_dir: str, cutoff: int = 1514764800, top_n: int = 10) -> DataFrame:
+    """Recommend from the ratings before a date and count which movies users really rated afterwards.
+
+    ``cutoff`` is in epoch seconds (default: 2018-01-01 UTC).
+    """
+    movies, rated = _inputs(spark, base_dir, "movies", "ratings")
+    earlier = rated.where(F.col("rated_at") < cutoff)
+    stats, counts = catalog.movie_stats(movies, earlier), profiles.user_genre_counts(movies, earlier)
+    recommended = recommend.recommend_all_users(movies, earlier, stats, counts, top_n)
+    return recommend.backtest(movies, earlier, rated.where(F.col("rated_at") >= cutoff), recommended)
+
+
 # --- segments --------------------------------------------------------------------------------
 
 
@@ -415,23 +478,29 @@ def user_segments_standardized_job(spark: SparkSession, base_dir: str, k: int =
 
 
 def segment_profiles_job(spark: SparkSession, base_dir: str, k: int = 16) -> DataFrame:
-    """Size and mean taste value per genre of each audience segment."""
+    """Size and mean taste value per genre of each audience segment.
+
+    Stored segments are used while they hold every user; when users have come
+    in since, all are segmented anew.
+    """
     features = segments.taste_features(_counts(spark, base_dir))
-    return segments.segment_profiles(user_segments_job(spark, base_dir, k), features)
+    members = user_segments_job(spark, base_dir, k)
+    if not features.join(members, "user_id", "left_anti").isEmpty():
+        members = user_segments_job(spark, base_dir, k, refresh=True)
+    return segments.segment_profiles(members, features)
 
 
 # --- incremental maintenance ---------------------------------------------------------
 
 
 def merge_rating_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current ratings kept by merging yearly batches; resumes from the first unmerged batch."""
-    (rated,) = _inputs(spark, base_dir, "ratings")
+    """Current ratings kept by merging the yearly batches of new rating files; resumes from the first unmerged batch."""
     target = stable_location(spark, "current_ratings", input_key(base_dir))
-    return incremental.merge_rating_batches(spark, rated, target)
+    return incremental.merge_rating_batches(spark, rating_stream(spark, *ratings_source(spark, base_dir)), target)
 
 
 def incremental_movie_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Movie statistics maintained from running totals updated once per yearly batch."""
-    movies, rated = _inputs(spark, base_dir, "movies", "ratings")
+    """Movie statistics maintained from running totals updated once per yearly batch of new rating files."""
+    (movies,) = _inputs(spark, base_dir, "movies")
     store = stable_location(spark, "movie_totals", input_key(base_dir))
-    return incremental.incremental_movie_stats(spark, movies, rated, store)
+    return incremental.incremental_movie_stats(spark, movies, rating_stream(spark, *ratings_source(spark, base_dir)), store)

@@ -20,10 +20,8 @@ SCALE_SETTINGS = {
     # Start with many shuffle partitions and let adaptive execution merge them.
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Streaming state (per movie, per user and genre, seen events) on local disk per executor.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Drop checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -24,7 +24,7 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_movie_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-movie statistics kept current from running totals in the state store."""
+    """Per-movie statistics kept current over the rating stream."""
     out, checkpoint = _folders(spark, "movie_stats", base_dir)
     rs.start_movie_totals(_events(spark, base_dir), out, checkpoint)
     return rs.current_movie_stats(spark, load_catalog(spark, base_dir), out)
@@ -40,7 +40,7 @@ def stream_user_genre_counts_job(spark: SparkSession, base_dir: str) -> DataFram
 def stream_favorite_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's top-five genre labels kept current; labels that drop out disappear."""
     out, checkpoint = _folders(spark, "favorite_genres", base_dir)
-    rs.start_favorite_genres(_events(spark, base_dir), load_catalog(spark, base_dir), out, checkpoint)
+    rs.start_user_genre_counts(_events(spark, base_dir), load_catalog(spark, base_dir), out, checkpoint)
     return rs.current_favorite_genres(spark, out)
 
 

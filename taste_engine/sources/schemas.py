@@ -47,28 +47,3 @@ RAW_SCHEMAS = {
     "links": LINKS_RAW,
     "tags": TAGS_RAW,
 }
-
-CATALOG = T.StructType(
-    [
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("genres", T.ArrayType(T.StringType())),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
-
-RATINGS = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("rated_at", T.LongType()),
-    ]
-)
-
-SEGMENTS = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("segment", T.IntegerType()),
-    ]
-)

@@ -7,7 +7,6 @@ instead of replacing an old one, so nothing a job did not write itself is ever
 removed.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose text fields may hold line breaks.
+TEXT_TABLES = ("movies", "tags")
+
+
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one delivered Parquet table (movies, ratings, links or tags) with its explicit schema."""
+    """Read one delivered table (movies, ratings, links or tags) with its explicit schema.
+
+    A folder may hold the tables as Parquet (``movies.parquet``) or as CSV exports (``movies.csv``).
+    """
+    export = f"{base_dir.rstrip('/')}/{name}.csv"
+    if path_exists(spark, export) and not path_exists(spark, table_path(base_dir, name)):
+        return read_csv(spark, export, name, multi_line=name in TEXT_TABLES)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
@@ -112,9 +121,8 @@ def load_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for stored results, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this must name shared storage and is required.  Only a local
-    session without the setting gets a fresh temporary folder, which is then
-    also registered as the session's checkpoint folder.
+    A session without this setting keeps them in a folder of its own in the
+    warehouse, which executors share as well; stored state then ends with the session.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -123,10 +131,7 @@ def storage_root(spark: SparkSession) -> str:
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored results")
-        root = tempfile.mkdtemp(prefix="taste-engine-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{spark.sparkContext.applicationId}"
     return root.rstrip("/")
 
 
@@ -144,7 +149,7 @@ def new_location(spark: SparkSession, *parts: str) -> str:
 # Version of the layout of resumable state (stream checkpoints, stored segments,
 # batch-merged tables).  A release that changes what such state holds bumps it,
 # so a new release never resumes from state written by an incompatible one.
-STATE_LAYOUT = "state-1"
+STATE_LAYOUT = "state-2"
 
 
 def stable_location(spark: SparkSession, *parts: str) -> str:
@@ -193,24 +198,3 @@ def list_dirs(spark: SparkSession, path: str) -> list:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A stored folder is complete when Spark's job commit left its ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file through Hadoop's file system API (fails if it exists)."""
-    fs, hpath = hadoop_path(spark, path)
-    stream = fs.create(hpath, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 text file through Hadoop's file system API."""
-    fs, hpath = hadoop_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-        return bytes(data).decode("utf-8")
-    finally:
-        stream.close()

@@ -1,40 +1,42 @@
 """Structured Streaming jobs over rating events.
 
-Every job reads the ratings as a file stream with an explicit schema, keeps
-its progress in a checkpoint folder, and writes each micro-batch to a table
-exactly once (``BatchLog`` or the file sink).  A stopped job restarted with the
-same folders continues where it stopped, without losing or double counting rows.
-
-Two kinds of state are used:
-
-- Running totals that stay small per key (per movie, per user and genre) are
-  streaming aggregations in Spark's state store, emitted in update mode; the
-  table keeps, per key, the newest emitted totals.
-- Results that must accept rows of any lateness (per-day counts, latest rating
-  per user and movie) keep no state at all: each micro-batch writes its own
-  partial result and the table merges partials with an order-independent
-  combine (sum, or "later event wins").  No watermark is used, so no late row
-  is ever dropped, and no state grows with the age of the data.
+Every job reads the ratings as a file stream with an explicit schema and keeps
+its progress in a checkpoint folder.  A stopped job that is started again with
+the same folders goes on where it stopped.
+
+No job keeps state in Spark's state store.  Each micro-batch is an ordinary
+batch plan (so adaptive execution splits hot movies) that stores its own
+partial result once, and the table merges these partial results with a function
+that doesn't care about their order.  There is no watermark: rows of any
+lateness count, and nothing has to stay in memory for them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taste_engine.functions.columns import utc_date
-from taste_engine.operators.catalog import movie_labels, stats_from_totals
-from taste_engine.operators.ratings import RATING_COLUMNS, latest_key
+from taste_engine.functions.columns import mean_rating
+from taste_engine.operators import profiles
+from taste_engine.operators.catalog import TOTALS_SCHEMA, add_totals, rating_totals, stats_from_totals
+from taste_engine.operators.ratings import RATING_COLUMNS, RATING_SCHEMA, daily_rating_counts, latest_ratings
 from taste_engine.sources.schemas import RATINGS_RAW
 from taste_engine.sources.tables import hadoop_path, ratings_from_raw
-from taste_engine.streaming.sinks import BatchLog, add_per_key, keep_latest_per_key, latest_per_key
+from taste_engine.streaming.sinks import BatchLog, add_per_key
+
+COUNTS_SCHEMA = "user_id bigint, genre string, watches bigint"
+DAILY_SCHEMA = "day date, movie_id bigint, n_ratings bigint, rating_sum decimal(38,6), rating_n bigint"
 
 
 def rating_stream(spark: SparkSession, source: str, file_name=None, max_files_per_trigger=None) -> DataFrame:
     """Typed rating events read as a stream of Parquet files.
 
     ``source`` is a folder watched for new files; ``file_name`` restricts the
-    stream to files of that name (one table among others in the folder).
+    stream to files of that name (one table among others in the folder).  Files
+    count however old they are: by default Spark skips those a week older than
+    the newest.
     """
-    reader = spark.readStream.schema(RATINGS_RAW)
+    reader = spark.readStream.schema(RATINGS_RAW).option("maxFileAge", "36500d")
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
@@ -51,218 +53,125 @@ def ratings_source(spark: SparkSession, base_dir: str):
     return base_dir, "ratings.parquet"
 
 
-def _run(stream_writer, checkpoint: str, interval=None):
-    """Start the query.
+def for_each_batch(events: DataFrame, take_in: Callable[[DataFrame, int], None], checkpoint: str, interval=None):
+    """Hand every micro-batch to ``take_in``.
 
     Without ``interval``: process everything available, then stop (the
     checkpoint lets a later run continue) and return None.  With an interval
     such as ``"1 minute"``: keep running with that trigger and return the
     ``StreamingQuery``.
     """
-    writer = stream_writer.option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
     if interval:
         return writer.trigger(processingTime=interval).start()
     writer.trigger(availableNow=True).start().awaitTermination()
     return None
 
 
-# Batches stored after the newest snapshot before the log folds them into a new one.
-COMPACT_AFTER = 32
-
-
-def _logged(log: BatchLog, schema: str, reduce, transform=None):
-    """``foreachBatch`` function: store the batch once, then compact the log when enough batches follow its snapshot."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        log.write(transform(df) if transform else df, batch_id)
-        log.compact(df.sparkSession, schema, reduce, COMPACT_AFTER)
-
-    return write
+def _start(events: DataFrame, log: BatchLog, partial: Callable[[DataFrame], DataFrame], checkpoint: str, interval):
+    return for_each_batch(events, lambda batch, batch_id: log.write(partial(batch), batch_id), checkpoint, interval)
 
 
 # --- per-movie statistics ----------------------------------------------------------------
 
-TOTALS_SCHEMA = "movie_id bigint, watches bigint, rating_sum double, rating_n bigint"
+
+def movie_totals_log(out: str) -> BatchLog:
+    return BatchLog(out, TOTALS_SCHEMA, add_totals)
 
 
 def start_movie_totals(events: DataFrame, out: str, checkpoint: str, interval=None):
-    """Running per-movie totals in the state store; each micro-batch stores the changed movies."""
-    totals = (
-        events.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("watches"),
-            F.sum("rating").alias("rating_sum"),
-            F.count("rating").alias("rating_n"),
-        )
-    )
-    reduce = keep_latest_per_key(["movie_id"], ["watches", "rating_sum", "rating_n"])
-    write = _logged(BatchLog(out), TOTALS_SCHEMA, reduce)
-    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, interval)
+    """Each micro-batch stores its own totals per movie."""
+    return _start(events, movie_totals_log(out), rating_totals, checkpoint, interval)
 
 
 def current_movie_stats(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
-    log = BatchLog(out).read(spark, TOTALS_SCHEMA)
-    totals = latest_per_key(log, ["movie_id"], ["watches", "rating_sum", "rating_n"])
-    return stats_from_totals(catalog, totals)
-
-
-# --- per-user genre counts --------------------------------------------------------------------
-
-COUNTS_SCHEMA = "user_id bigint, genre string, watches bigint"
-
-
-def start_user_genre_counts(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str, interval=None):
-    """Running (user, genre) counts in the state store; the catalogue is a static join side."""
-    counts = (
-        events.where(F.col("movie_id").isNotNull())
-        .select("user_id", "movie_id")
-        .join(movie_labels(catalog), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.count(F.lit(1)).alias("watches"))
-    )
-    write = _logged(BatchLog(out), COUNTS_SCHEMA, keep_latest_per_key(["user_id", "genre"], ["watches"]))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, interval)
-
-
-def current_user_genre_counts(spark: SparkSession, out: str) -> DataFrame:
-    log = BatchLog(out).read(spark, COUNTS_SCHEMA)
-    return latest_per_key(log, ["user_id", "genre"], ["watches"])
-
-
-# --- per-user favourite genres --------------------------------------------------------------------
-
-FAVORITES_SCHEMA = "user_id bigint, genre string, watches bigint, rank int"
-
-# Largest genre vocabulary kept as per-user counters in the state store.
-MAX_LABELS = 1000
+    return stats_from_totals(catalog, movie_totals_log(out).read(spark))
 
 
-def catalog_vocabulary(catalog: DataFrame) -> list:
-    """Sorted distinct genre labels of the static catalogue (collected: bounded and checked)."""
-    labels = [r.genre for r in movie_labels(catalog).select("genre").distinct().limit(MAX_LABELS + 1).collect()]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} genre labels; too many per-user counters")
-    return sorted(labels)
+# --- per-user genre counts and favourites ------------------------------------------------------
 
 
-def _top_five(vocabulary: list):
-    """Turn per-user counter rows into the users' whole top-five rows (competition rank, ties kept)."""
-    from pyspark.sql import Window
+def _genre_counts_log(out: str) -> BatchLog:
+    return BatchLog(out, COUNTS_SCHEMA, add_per_key(["user_id", "genre"], ["watches"]))
 
-    def top(per_user: DataFrame) -> DataFrame:
-        labels = F.array(*[F.lit(g) for g in vocabulary])
-        values = F.array(*[F.col(f"c{i}") for i in range(len(vocabulary))])
-        long = per_user.select(
-            "user_id", F.explode(F.arrays_zip(labels.alias("genre"), values.alias("watches"))).alias("p")
-        ).select("user_id", F.col("p.genre").alias("genre"), F.col("p.watches").alias("watches"))
-        ranked = long.where(F.col("watches") > 0).withColumn(
-            "rank", F.rank().over(Window.partitionBy("user_id").orderBy(F.col("watches").desc())).cast("int")
-        )
-        return ranked.where(F.col("rank") <= 5)
 
-    return top
-
-
-def start_favorite_genres(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str, interval=None):
-    """One state row per user holding a counter per genre label; each update re-emits the user's top five.
+def start_user_genre_counts(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str, interval=None):
+    """Each micro-batch stores its own counts per user and genre label.
 
-    The counters are plain streaming aggregates, so the state stays in the
-    JVM; a user's whole top five is recomputed from the emitted counters, and
-    rows that fell out of it disappear with the newer batch.
+    A row counts under the labels that its movie has when the row comes in;
+    counts stay under their labels when the catalogue changes later.
     """
-    vocabulary = catalog_vocabulary(catalog)
-    rows = events.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").join(movie_labels(catalog), "movie_id")
-    counters = [F.count(F.when(F.col("genre") == g, True)).alias(f"c{i}") for i, g in enumerate(vocabulary)]
-    per_user = rows.groupBy("user_id").agg(*counters)
-    write = _logged(BatchLog(out), FAVORITES_SCHEMA, _newest_rows_per_user, _top_five(vocabulary))
-    return _run(per_user.writeStream.outputMode("update").foreachBatch(write), checkpoint, interval)
+    return _start(events, _genre_counts_log(out), lambda batch: profiles.user_genre_counts(catalog, batch), checkpoint, interval)
 
 
-def _newest_rows_per_user(log: DataFrame) -> DataFrame:
-    newest = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["user_id", "batch_id"])
+def current_user_genre_counts(spark: SparkSession, out: str) -> DataFrame:
+    return _genre_counts_log(out).read(spark)
 
 
 def current_favorite_genres(spark: SparkSession, out: str) -> DataFrame:
-    """Per user, the rows of the newest batch that updated the user (older rows are superseded)."""
-    log = BatchLog(out).read(spark, FAVORITES_SCHEMA)
-    return _newest_rows_per_user(log).select("user_id", "genre", "watches", "rank")
+    """Each user's top five genre labels with ties, from the counts that ``start_user_genre_counts`` keeps."""
+    return profiles.favorite_genres(current_user_genre_counts(spark, out))
 
 
 # --- per-day counts, any lateness -------------------------------------------------------------------
 
-DAILY_SCHEMA = "day date, movie_id bigint, n_ratings bigint, rating_sum double, rating_n bigint"
 
-
-def _daily_partials(batch: DataFrame) -> DataFrame:
-    return (
-        batch.where(F.col("rated_at").isNotNull() & F.col("movie_id").isNotNull())
-        .groupBy(utc_date(F.col("rated_at")).alias("day"), "movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_ratings"),
-            F.sum("rating").alias("rating_sum"),
-            F.count("rating").alias("rating_n"),
-        )
-    )
+def _daily_log(out: str) -> BatchLog:
+    return BatchLog(out, DAILY_SCHEMA, add_per_key(["day", "movie_id"], ["n_ratings", "rating_sum", "rating_n"]))
 
 
 def start_daily_rating_counts(events: DataFrame, out: str, checkpoint: str, interval=None):
-    """Each micro-batch stores its own (day, movie) partial counts; late rows land in their own day."""
-    reduce = add_per_key(["day", "movie_id"], ["n_ratings", "rating_sum", "rating_n"])
-    write = _logged(BatchLog(out), DAILY_SCHEMA, reduce, _daily_partials)
-    return _run(events.writeStream.foreachBatch(write), checkpoint, interval)
+    """Each micro-batch stores its own counts per day and movie; late rows land in their own day."""
+    return _start(events, _daily_log(out), daily_rating_counts, checkpoint, interval)
 
 
 def current_daily_rating_counts(spark: SparkSession, out: str) -> DataFrame:
-    log = BatchLog(out).read(spark, DAILY_SCHEMA)
-    return log.groupBy("day", "movie_id").agg(
-        F.sum("n_ratings").cast("bigint").alias("n_ratings"),
-        F.when(F.sum("rating_n") > 0, F.sum("rating_sum") / F.sum("rating_n")).alias("avg_rating"),
-    )
+    mean = mean_rating(F.col("rating_sum"), F.col("rating_n"))
+    return _daily_log(out).read(spark).select("day", "movie_id", "n_ratings", mean.alias("avg_rating"))
 
 
 # --- replay removal ----------------------------------------------------------------------------------
 
 
+def _distinct_log(out: str) -> BatchLog:
+    """Batches that have no row in common, so there is nothing to merge."""
+    return BatchLog(out, RATING_SCHEMA, lambda rows: rows)
+
+
 def start_dedupe_ratings(events: DataFrame, out: str, checkpoint: str, interval=None):
-    """Pass each distinct event once; the set of seen events lives in the state store.
+    """Each micro-batch stores those of its distinct events that the table doesn't hold yet.
 
-    The file sink records committed files in its own log, so a replayed
-    micro-batch never appends twice.
+    The table itself is the memory of seen events.  Only its rows from the
+    micro-batch's own span of time are read, by Parquet's row-group statistics.
     """
-    distinct = events.dropDuplicates(RATING_COLUMNS)
-    return _run(distinct.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, interval)
+    log = _distinct_log(out)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        low, high = batch.agg(F.min("rated_at"), F.max("rated_at")).first()
+        seen = log.rows(batch.sparkSession).where(F.col("rated_at").isNull() | F.col("rated_at").between(low, high)).alias("seen")
+        new = batch.distinct().alias("new")
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in RATING_COLUMNS]
+        log.write(new.join(seen, same, "left_anti"), batch_id)
+
+    return for_each_batch(events, take_in, checkpoint, interval)
 
 
 def read_deduped(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("user_id bigint, movie_id bigint, rating double, rated_at bigint").parquet(out)
+    return _distinct_log(out).read(spark)
 
 
 # --- latest rating per user and movie -----------------------------------------------------------------
 
-LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
-
 
-def _latest_partials(batch: DataFrame) -> DataFrame:
-    return (
-        batch.where(F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(latest_key()).alias("w"))
-        .select("user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at"))
-    )
+def latest_log(out: str) -> BatchLog:
+    return BatchLog(out, RATING_SCHEMA, latest_ratings)
 
 
 def start_latest_ratings(events: DataFrame, out: str, checkpoint: str, interval=None):
     """Each micro-batch stores its latest row per (user, movie); reads keep the latest across batches."""
-    write = _logged(BatchLog(out), LATEST_SCHEMA, _latest_with_batch, _latest_partials)
-    return _run(events.writeStream.foreachBatch(write), checkpoint, interval)
-
-
-def _latest_with_batch(log: DataFrame) -> DataFrame:
-    return _latest_partials(log).withColumn("batch_id", F.lit(0).cast("bigint"))
+    return _start(events, latest_log(out), latest_ratings, checkpoint, interval)
 
 
 def current_latest_ratings(spark: SparkSession, out: str) -> DataFrame:
     """Upserted view: a late row with an older time never replaces a newer one."""
-    return _latest_partials(BatchLog(out).read(spark, LATEST_SCHEMA).drop("batch_id"))
+    return latest_log(out).read(spark)

@@ -1,127 +1,116 @@
-"""An exactly-once table sink for ``foreachBatch`` and readers of its current state.
-
-Spark replays a micro-batch after a failure with the same batch id and the
-same rows.  Each batch is written once to its own folder,
-``batch_id=N/attempt=<id>``; an attempt counts when Spark's job commit left
-its ``_SUCCESS`` marker, and a replay of a batch that already has a complete
-attempt writes nothing.  Readers take one complete attempt per batch, so a
-batch is never counted twice and an interrupted write is never read.
-
-Reads merge every stored batch, so a long-running stream is compacted now and
-then: the merged rows of batches up to N are written once as
-``snapshot=N/attempt=<id>`` (same columns, ``batch_id`` included), and readers
-take the newest complete snapshot plus the batches after it.  Older folders
-are kept.
+"""A stored table that takes in batches once each and merges them on read.
+
+Every batch is written to a folder of its own, under the next number and the
+batch's key, so a batch that comes again is recognised and skipped.  A folder
+counts when Spark's job commit has left its ``_SUCCESS`` marker; an interrupted
+write is never read.
+
+The current table is the union of all batches, reduced by a function that
+doesn't care about their order, like "later event wins" or a sum.  Neighbouring
+batches are folded in tiers: ``FAN`` folders of one tier become one of the
+next.  So reads open a few folders only, and a row is rewritten once for each
+tier, which is as often as the number of batches can be divided by ``FAN``.
+Folded folders are kept, never removed; ``live`` tells which are still read.
 """
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taste_engine.sources.tables import is_complete, list_dirs
 
+# Folders of one tier that are folded into one of the next.
+FAN = 8
 
-def _number(name: str) -> int:
-    return int(name.split("=", 1)[1])
 
+class Part(NamedTuple):
+    """A stored folder: the numbers of the first and last batch in it, its tier, its key and its path."""
 
-class BatchLog:
-    """Per-micro-batch outputs of a stream, appended once per batch id."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def _complete_attempt(self, spark: SparkSession, folder_name: str):
-        folder = f"{self.path}/{folder_name}"
-        attempts = sorted(
-            f"{folder}/{name}"
-            for name in list_dirs(spark, folder)
-            if name.startswith("attempt=") and is_complete(spark, f"{folder}/{name}")
-        )
-        return attempts[0] if attempts else None
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` function: store the micro-batch's rows unless this batch is stored already."""
-        spark = df.sparkSession
-        batch = f"batch_id={int(batch_id)}"
-        if self._complete_attempt(spark, batch):
-            return
-        df.write.mode("errorifexists").parquet(f"{self.path}/{batch}/attempt={uuid.uuid4().hex}")
-
-    def _parts(self, spark: SparkSession):
-        """(snapshot folder or None, snapshot upper batch id, [(batch id, folder)] after it)."""
-        names = list_dirs(spark, self.path)
-        snapshot, upto = None, -1
-        for name in sorted((n for n in names if n.startswith("snapshot=")), key=_number, reverse=True):
-            found = self._complete_attempt(spark, name)
-            if found:
-                snapshot, upto = found, _number(name)
-                break
-        batches = []
-        for name in names:
-            if name.startswith("batch_id=") and _number(name) > upto:
-                found = self._complete_attempt(spark, name)
-                if found:
-                    batches.append((_number(name), found))
-        return snapshot, upto, sorted(batches)
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Stored rows in log form: the newest snapshot plus later batches, with ``batch_id``."""
-        columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-        snapshot, _, batches = self._parts(spark)
-        frames = []
-        if snapshot:
-            frames.append(spark.read.schema(f"{schema}, batch_id bigint").parquet(snapshot))
-        if batches:
-            stored = spark.read.option("basePath", self.path).parquet(*[p for _, p in batches])
-            frames.append(stored.select(*columns, F.col("batch_id").cast("bigint").alias("batch_id")))
-        if not frames:
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
-
-    def compact(self, spark: SparkSession, schema: str, reduce, min_batches: int = 32) -> bool:
-        """Fold the snapshot and the batches after it into a new snapshot.
-
-        ``reduce`` maps log rows to merged log rows with the same columns
-        (``batch_id`` included).  Nothing happens while fewer than
-        ``min_batches`` batches follow the newest snapshot.
-        """
-        _, _, batches = self._parts(spark)
-        if len(batches) < max(1, min_batches):
-            return False
-        upto = batches[-1][0]
-        merged = reduce(self.read(spark, schema))
-        merged.write.mode("errorifexists").parquet(f"{self.path}/snapshot={upto}/attempt={uuid.uuid4().hex}")
-        return True
-
-
-def latest_per_key(log: DataFrame, keys: list, values: list) -> DataFrame:
-    """For each key, the values written by the newest batch that touched it."""
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def keep_latest_per_key(keys: list, values: list):
-    """Compaction for tables where the newest batch's values of a key win."""
-
-    def reduce(log: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v")
-        return log.groupBy(*keys).agg(newest).select(
-            *keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.batch_id").alias("batch_id")
-        )
-
-    return reduce
+    first: int
+    last: int
+    tier: int
+    key: str
+    path: str
 
 
-def add_per_key(keys: list, values: list):
-    """Compaction for tables of partial sums."""
+class BatchLog:
+    """Batches of rows with one schema under one folder; ``reduce`` merges them into the current table."""
 
-    def reduce(log: DataFrame) -> DataFrame:
-        sums = [F.sum(c).alias(c) for c in values]
-        return log.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+    def __init__(self, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame], fan: int = FAN):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.reduce = reduce
+        self.fan = max(2, int(fan))
+
+    def parts(self, spark: SparkSession) -> list[Part]:
+        """All complete folders, named ``part=FIRST-LAST.TIER.KEY``."""
+        found = []
+        for name in list_dirs(spark, self.path):
+            if not name.startswith("part="):
+                continue
+            span, tier, key = name[len("part=") :].split(".", 2)
+            for attempt in list_dirs(spark, f"{self.path}/{name}"):
+                path = f"{self.path}/{name}/{attempt}"
+                if is_complete(spark, path):
+                    first, last = map(int, span.split("-"))
+                    found.append(Part(first, last, int(tier), key, path))
+                    break
+        return sorted(found)
+
+    def keys(self, spark: SparkSession) -> list[str]:
+        """Keys of the batches taken in so far, in order."""
+        return [part.key for part in self.parts(spark) if part.tier == 0]
+
+    def live(self, spark: SparkSession) -> list[Part]:
+        """The folders that make up the current table: of those that overlap, the one that holds most batches."""
+        chosen: list[Part] = []
+        for part in sorted(self.parts(spark), key=lambda p: (p.first, -p.last)):
+            if not chosen or part.first > chosen[-1].last:
+                chosen.append(part)
+        return chosen
+
+    def write(self, rows: DataFrame, key) -> None:
+        """Take in a batch unless its key is known, then fold full tiers."""
+        spark = rows.sparkSession
+        parts = self.parts(spark)
+        if str(key) not in [part.key for part in parts if part.tier == 0]:
+            number = max((part.last for part in parts), default=0) + 1
+            self._store(rows, number, number, 0, str(key))
+        self._fold(spark)
+
+    def _store(self, rows: DataFrame, first: int, last: int, tier: int, key: str) -> None:
+        rows.write.mode("errorifexists").parquet(f"{self.path}/part={first:08d}-{last:08d}.{tier}.{key}/attempt={uuid.uuid4().hex}")
+
+    def _fold(self, spark: SparkSession) -> None:
+        while True:
+            live = self.live(spark)
+            newest = live[-self.fan :]
+            if len(newest) < self.fan or len({part.tier for part in newest}) > 1:
+                return
+            merged = self.reduce(self._read(spark, newest))
+            self._store(merged, newest[0].first, newest[-1].last, newest[0].tier + 1, "folded")
+
+    def _read(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The stored rows as they are, not reduced."""
+        return self._read(spark, self.live(spark))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table."""
+        return self.reduce(self.rows(spark))
+
+
+def add_per_key(keys: list, values: list) -> Callable[[DataFrame], DataFrame]:
+    """Merge tables of partial sums."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in values])
 
     return reduce

@@ -1,54 +1,79 @@
-"""Batch-by-batch maintenance equals recomputation, resumes after a stop and ignores replays."""
+"""Batch-by-batch maintenance equals recomputation, takes in new files, resumes after a stop and ignores replays."""
+
+import pytest
+from pyspark.sql import functions as F
 
 from taste_engine.operators import catalog, incremental, ratings
-from taste_engine.sources.tables import load_catalog, load_ratings
+from taste_engine.sources.tables import load_catalog, ratings_from_raw
+from taste_engine.streaming.ratings_stream import latest_log, rating_stream
 
 from conftest import data_dir, rows_of
 
+RAW = "userId bigint, movieId bigint, rating double, timestamp bigint"
+
+
+@pytest.fixture
+def incoming(spark, tmp_path):
+    """A folder of rating files, first without those of 2005, and a function that delivers these."""
+    folder = str(tmp_path / "ratings")
+    raw = spark.read.parquet(f"{data_dir('odd')}/ratings.parquet")
+    late = F.coalesce(F.year(F.timestamp_seconds("timestamp")) == 2005, F.lit(False)) | (F.col("userId") % 7 == 0)
+    raw.where(~late).coalesce(1).write.parquet(folder)
+    return folder, lambda: raw.where(late).coalesce(2).write.mode("append").parquet(folder)
+
+
+def current(spark, folder):
+    return ratings_from_raw(spark.read.schema(RAW).parquet(folder))
+
+
+def test_merged_batches_equal_the_latest_ratings(spark, incoming, tmp_path):
+    folder, deliver = incoming
+    target = str(tmp_path / "target")
+
+    def merge(**options):
+        return incremental.merge_rating_batches(spark, rating_stream(spark, folder), target, **options)
+
+    merge(stop_after=3)
+    assert len(latest_log(f"{target}/table").keys(spark)) == 3
+    merged = rows_of(merge())
+    assert merged == rows_of(ratings.latest_ratings(current(spark, folder)))
+    # A new year and late rows of old years come in.
+    deliver()
+    assert rows_of(merge()) == rows_of(ratings.latest_ratings(current(spark, folder))) != merged
+    known = latest_log(f"{target}/table").keys(spark)
+    assert rows_of(merge(batches=known[:2])) == rows_of(merge()) and latest_log(f"{target}/table").keys(spark) == known
+
+
+def test_merge_order_does_not_matter(spark, incoming, tmp_path):
+    folder, _ = incoming
+    target = str(tmp_path / "target")
+    incremental.merge_rating_batches(spark, rating_stream(spark, folder), target, stop_after=0)
+    keys = list(incremental.staged_batches(spark, target))
+    assert keys[-1].endswith(incremental.NO_TIME) and keys == sorted(keys)
+    backward = incremental.merge_rating_batches(spark, rating_stream(spark, folder), target, batches=keys[::-1])
+    assert rows_of(backward) == rows_of(ratings.latest_ratings(current(spark, folder)))
+
+
+def test_incremental_movie_stats_equal_recomputation(spark, incoming, tmp_path):
+    folder, deliver = incoming
+    movies, store = load_catalog(spark, data_dir("odd")), str(tmp_path / "store")
+
+    def update(**options):
+        return rows_of(incremental.incremental_movie_stats(spark, movies, rating_stream(spark, folder), store, **options))
+
+    update(stop_after=5)
+    assert update() == rows_of(catalog.movie_stats(movies, current(spark, folder)))
+    deliver()
+    assert update() == update() == rows_of(catalog.movie_stats(movies, current(spark, folder)))
+
 
-def test_merge_rating_batches_resumes_and_equals_latest(spark, tmp_path):
-    rated = load_ratings(spark, data_dir("sf0.001"))
-    target = str(tmp_path / "current")
-    keys = incremental.year_batches(rated)
-    assert keys == sorted(k for k in keys if k != incremental.NO_TIME) + [k for k in keys if k == incremental.NO_TIME]
-    staged = incremental.StagedBatches(spark, rated, str(tmp_path / "staged"))
-    assert staged.keys() == keys
-    assert sum(staged.rows(k).count() for k in keys) == rated.count()
-    assert staged.rows(keys[0]).count() == incremental.batch_rows(rated, keys[0]).count()
-    # Stop after three batches, then resume with the rest.
-    incremental.merge_rating_batches(spark, rated, target, stop_after=3)
-    assert len(incremental.VersionedTable(spark, target, incremental.LATEST_SCHEMA, None).applied()) == 3
-    merged = incremental.merge_rating_batches(spark, rated, target)
-    assert rows_of(merged) == rows_of(ratings.latest_ratings(rated))
-    # Merging an already merged batch again changes nothing.
-    again = incremental.merge_rating_batches(spark, rated, target, batches=[keys[0]])
-    assert rows_of(again) == rows_of(merged)
-
-
-def test_merge_order_does_not_matter(spark, tmp_path):
-    rated = load_ratings(spark, data_dir("odd"))
-    keys = incremental.year_batches(rated)
-    forward = incremental.merge_rating_batches(spark, rated, str(tmp_path / "a"), batches=keys)
-    backward = incremental.merge_rating_batches(
-        spark, rated, str(tmp_path / "b"), batches=list(reversed(keys)), full_every=2
-    )
-    assert rows_of(forward) == rows_of(backward) == rows_of(ratings.latest_ratings(rated))
-
-
-def test_incremental_movie_stats_equals_recomputation(spark, tmp_path):
-    base = data_dir("odd")
-    movies, rated = load_catalog(spark, base), load_ratings(spark, base)
-    store = str(tmp_path / "totals")
-    incremental.incremental_movie_stats(spark, movies, rated, store, stop_after=5, full_every=3)
-    stats = incremental.incremental_movie_stats(spark, movies, rated, store, full_every=3)
-    assert rows_of(stats) == rows_of(catalog.movie_stats(movies, rated))
-    # Applying everything again is a no-op.
-    assert rows_of(incremental.incremental_movie_stats(spark, movies, rated, store)) == rows_of(stats)
-
-
-def test_single_batch_with_repeats_is_merged(spark, tmp_path):
-    # Made up for the test: one batch holding an exact repeat and a re-rating of the same key.
-    rows = [(1, 10, 3.0, 100), (1, 10, 3.0, 100), (1, 10, 4.5, 200), (2, 10, None, 150)]
-    rated = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint")
-    merged = incremental.merge_rating_batches(spark, rated, str(tmp_path / "one"))
-    assert sorted(tuple(r) for r in merged.collect()) == [(1, 10, 4.5, 200), (2, 10, None, 150)]
+@pytest.mark.parametrize("values", [[2.5, 4.2, 2.5, 4.2], [4.2, 4.2, 2.5, 2.5], [2.5, 2.5, 4.2, 4.2]])
+def test_means_are_exact_in_every_order(spark, tmp_path, values):
+    """3.35 rounds up to 3.4, whatever the order of the rows."""
+    rows = [(1, 10, value, 10**8 * n) for n, value in enumerate(values)]
+    spark.createDataFrame(rows, RAW).coalesce(1).write.parquet(str(tmp_path / "ratings"))
+    movies = spark.createDataFrame([(10, "A", ["x"], 0)], "movie_id bigint, title string, genres array<string>, year int")
+    rated = current(spark, str(tmp_path / "ratings"))
+    events = rating_stream(spark, str(tmp_path / "ratings"))
+    assert catalog.movie_stats(movies, rated).first().avg_rating == 3.4
+    assert incremental.incremental_movie_stats(spark, movies, events, str(tmp_path / "store")).first().avg_rating == 3.4

@@ -133,7 +133,7 @@ def test_standardized_vectors_match_long_form(odd):
     movies, rated = odd
     counts = profiles.user_genre_counts(movies, rated)
     long = {(r.user_id, r.genre): r.value for r in segments.standardized_features(segments.taste_features(counts)).collect()}
-    _, vocabulary = segments.taste_arrays(counts)
+    vocabulary = segments.taste_arrays(counts).first().labels
     for r in segments.feature_vectors(counts, standardize=True).limit(50).collect():
         for g, v in zip(vocabulary, r.features.toArray()):
             assert math.isclose(v, long[(r.user_id, g)], rel_tol=1e-9, abs_tol=1e-12)

@@ -1,6 +1,8 @@
 """Streaming jobs end equal to the batch results, however the stream is split and restarted."""
 
 import os
+import time
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from taste_engine.operators import catalog, profiles, ratings
 from taste_engine.sources.tables import load_catalog, load_ratings
 from taste_engine.streaming import ratings_stream as rs
+from taste_engine.streaming import sinks
 
 from conftest import data_dir, rows_of
 
@@ -22,10 +25,10 @@ def split_source(spark, tmp_path_factory):
     return staged, str(root / "incoming")
 
 
-@pytest.fixture(autouse=True, params=[32, 1], ids=["log", "compacted"])
-def compaction(request, monkeypatch):
-    """Run every stream both with a plain batch log and with a snapshot after every run."""
-    monkeypatch.setattr(rs, "COMPACT_AFTER", request.param)
+@pytest.fixture(autouse=True, params=[8, 2], ids=["log", "folded"])
+def fan(request, monkeypatch):
+    """Run every stream both with a plain batch log and with one that folds its batches at once."""
+    monkeypatch.setattr(sinks.BatchLog.__init__, "__defaults__", (request.param,))
     return request.param
 
 
@@ -58,10 +61,10 @@ def odd(spark):
     return load_catalog(spark, base), load_ratings(spark, base)
 
 
-def test_movie_stats(spark, split_source, tmp_path, odd, compaction):
+def test_movie_stats(spark, split_source, tmp_path, odd, fan):
     movies, rated = odd
     out = _run_in_two_goes(spark, split_source, tmp_path, rs.start_movie_totals)
-    assert any(name.startswith("snapshot=") for name in os.listdir(out)) == (compaction == 1)
+    assert any(name.endswith("folded") for name in os.listdir(out)) == (fan == 2)
     assert rows_of(rs.current_movie_stats(spark, movies, out)) == rows_of(catalog.movie_stats(movies, rated))
 
 
@@ -73,18 +76,47 @@ def test_user_genre_counts(spark, split_source, tmp_path, odd):
 
 def test_favorite_genres(spark, split_source, tmp_path, odd):
     movies, rated = odd
-    out = _run_in_two_goes(spark, split_source, tmp_path, lambda e, o, c: rs.start_favorite_genres(e, movies, o, c))
+    out = _run_in_two_goes(spark, split_source, tmp_path, lambda e, o, c: rs.start_user_genre_counts(e, movies, o, c))
     want = profiles.favorite_genres(profiles.user_genre_counts(movies, rated))
     assert rows_of(rs.current_favorite_genres(spark, out)) == rows_of(want)
 
 
+def test_counts_stay_under_their_labels_when_the_catalogue_changes(spark, tmp_path):
+    """A label is replaced, and more labels than before come in, between two runs."""
+    incoming, out, checkpoint = (str(tmp_path / name) for name in ("incoming", "out", "checkpoint"))
+    before = spark.createDataFrame([(1, ["Drama"]), (2, ["Comedy"])], "movie_id bigint, genres array<string>")
+    after = spark.createDataFrame([(1, ["Western"]), (2, [f"label {n}" for n in range(1001)])], before.schema)
+    raw = "userId bigint, movieId bigint, rating double, timestamp bigint"
+    for movies in (before, after):
+        spark.createDataFrame([(7, 1, 3.0, 1), (7, 2, 3.0, 1)], raw).write.mode("append").parquet(incoming)
+        rs.start_user_genre_counts(_stream(spark, incoming), movies, out, checkpoint)
+    counts = {r.genre: r.watches for r in rs.current_user_genre_counts(spark, out).collect()}
+    assert counts == {"Drama": 1, "Comedy": 1, "Western": 1} | {f"label {n}": 1 for n in range(1001)}
+
+
+def test_old_files_count(spark, tmp_path):
+    """A file dated a month before the newest one is read as well."""
+    incoming = tmp_path / "incoming"
+    raw = "userId bigint, movieId bigint, rating double, timestamp bigint"
+    for user in (1, 2):
+        spark.createDataFrame([(user, 1, 3.0, 1)], raw).coalesce(1).write.mode("append").parquet(str(incoming))
+        for file in incoming.glob("*.parquet") if user == 1 else []:
+            os.utime(file, (time.time() - 30 * 86400,) * 2)
+    rs.start_latest_ratings(rs.rating_stream(spark, str(incoming)), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert rs.current_latest_ratings(spark, str(tmp_path / "out")).count() == 2
+
+
 def test_daily_rating_counts(spark, split_source, tmp_path, odd):
     _, rated = odd
     out = _run_in_two_goes(spark, split_source, tmp_path, rs.start_daily_rating_counts)
-    want = ratings.daily_rating_counts(rated).select(
-        "day", "movie_id", "n_ratings", F.when(F.col("rating_n") > 0, F.col("rating_sum") / F.col("rating_n")).alias("avg_rating")
-    )
-    assert rows_of(rs.current_daily_rating_counts(spark, out)) == rows_of(want)
+    days = {}
+    for r in rated.where("rated_at is not null and movie_id is not null").collect():
+        days.setdefault((datetime.fromtimestamp(r.rated_at, timezone.utc).date(), r.movie_id), []).append(r.rating)
+    found = {(r.day, r.movie_id): (r.n_ratings, r.avg_rating) for r in rs.current_daily_rating_counts(spark, out).collect()}
+    assert found.keys() == days.keys()
+    for key, values in days.items():
+        known = [v for v in values if v is not None]
+        assert found[key] == (len(values), pytest.approx(sum(known) / len(known)) if known else None)
 
 
 def test_dedupe_ratings(spark, split_source, tmp_path, odd):
@@ -99,15 +131,21 @@ def test_latest_ratings(spark, split_source, tmp_path, odd):
     assert rows_of(rs.current_latest_ratings(spark, out)) == rows_of(ratings.latest_ratings(rated))
 
 
-def test_replayed_batch_is_written_once(spark, tmp_path, compaction):
-    from taste_engine.streaming.sinks import BatchLog
-
-    log = BatchLog(str(tmp_path / "log"))
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    log = sinks.BatchLog(str(tmp_path / "log"), "k bigint, v string", lambda rows: rows)
     batch = spark.createDataFrame([(1, "a")], "k bigint, v string")
-    log.write(batch, 0)
-    log.write(batch, 0)
-    log.write(batch, 1)
-    assert log.read(spark, "k bigint, v string").count() == 2
+    for key in (0, 0, 1, 1):
+        log.write(batch, key)
+    assert log.read(spark).count() == 2 and log.keys(spark) == ["0", "1"]
+
+
+def test_rows_are_rewritten_once_for_each_tier(spark, tmp_path, fan):
+    log = sinks.BatchLog(str(tmp_path / "log"), "k bigint, n bigint", sinks.add_per_key(["k"], ["n"]), fan=2)
+    for key in range(9):
+        log.write(spark.createDataFrame([(1, 1)], "k bigint, n bigint"), key)
+    assert log.read(spark).first().n == 9
+    assert [(p.first, p.last, p.tier) for p in log.live(spark)] == [(1, 8, 3), (9, 9, 0)]
+    assert sum(p.first == 1 for p in log.parts(spark)) == 4
 
 
 def test_running_query_keeps_the_table_current(spark, split_source, tmp_path, odd):
