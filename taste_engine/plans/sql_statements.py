@@ -345,7 +345,42 @@ FROM ratings WHERE timestamp IS NOT NULL AND movieId IS NOT NULL GROUP BY 1, 2""
 DISTINCT_RATINGS_SQL = """
 SELECT DISTINCT userId AS user_id, movieId AS movie_id, rating, timestamp AS rated_at FROM ratings"""
 
+MOVIES_BY_TAG_AND_GENRE_SQL = _with(_CATALOG, _TOTALS, _STATS, _TAGS) + """
+SELECT s.*, count(DISTINCT t.user_id)::BIGINT AS n_users FROM tg t JOIN stats s USING (movie_id)
+WHERE t.tag_norm = 'twist ending' AND list_contains(s.genres, 'Comedy') GROUP BY ALL"""
+
+USER_RATING_BIAS_SQL = """
+WITH counted AS (SELECT * FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL),
+means AS (SELECT movieId, avg(rating) AS movie_avg FROM counted GROUP BY 1)
+SELECT userId AS user_id, count(*)::BIGINT AS n_ratings, avg(rating) AS avg_rating, avg(movie_avg) AS movies_avg,
+       avg(rating) - avg(movie_avg) AS bias
+FROM counted JOIN means USING (movieId) GROUP BY 1"""
+
+SORT_RESULT_SQL = _with(_CATALOG, _LABELS, _COUNTS, _RANKED) + """
+SELECT row_number() OVER (ORDER BY watches DESC NULLS LAST, user_id, genre, rank)::BIGINT AS row_no,
+       user_id, genre, watches, rank::INTEGER AS rank FROM rnk WHERE rank <= 5"""
+
+# Everything the recommendations rest on comes from the ratings before 2018.
+_BEFORE = "ratings AS (SELECT * FROM main.ratings WHERE timestamp < 1514764800)"
+
+BACKTEST_RECOMMENDATIONS_SQL = _with(_BEFORE, _CATALOG, _TOTALS, _STATS, _LABELS, _COUNTS, _RECS) + """,
+new_movies AS (
+  SELECT DISTINCT l.userId AS user_id, l.movieId AS movie_id
+  FROM main.ratings l JOIN movies m USING (movieId)
+  WHERE l.timestamp >= 1514764800 AND l.userId IN (SELECT userId FROM ratings)
+    AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.userId = l.userId AND r.movieId = l.movieId)
+),
+best AS (SELECT user_id, movie_id FROM ranked WHERE position <= 10)
+SELECT n.user_id, coalesce(any_value(b.n), 0)::BIGINT AS n_recommended, count(*)::BIGINT AS n_new,
+       count(h.movie_id)::BIGINT AS n_hits
+FROM new_movies n LEFT JOIN (SELECT user_id, count(*) AS n FROM best GROUP BY 1) b USING (user_id)
+LEFT JOIN best h ON h.user_id = n.user_id AND h.movie_id = n.movie_id GROUP BY 1"""
+
 STATEMENTS = {
+    "movies_by_tag_and_genre": MOVIES_BY_TAG_AND_GENRE_SQL,
+    "user_rating_bias": USER_RATING_BIAS_SQL,
+    "sort_result": SORT_RESULT_SQL,
+    "backtest_recommendations": BACKTEST_RECOMMENDATIONS_SQL,
     "load_catalog": LOAD_CATALOG_SQL,
     "movie_stats": MOVIE_STATS_SQL,
     "movies_by_genre": MOVIES_BY_GENRE_SQL,
