@@ -10,7 +10,7 @@ result is a stored table write it under the session's shared storage folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taste_engine.operators import approx, catalog, compare, incremental, profiles, ratings, recommend, results, segments, tags
+from taste_engine.operators import approx, catalog, compare, incremental, profiles, ratings, recommend, results, search, segments, tags
 from taste_engine.sources import tables
 from taste_engine.sources.tables import input_key, new_location, stable_location, write_table
 from taste_engine.streaming.ratings_stream import rating_stream, ratings_source
@@ -294,6 +294,23 @@ def movies_by_tag_and_genre_job(
     return catalog.movies_with_all_genres(_stats(spark, base_dir, stats_table), [genre]).join(found, "movie_id")
 
 
+def search_index_job(spark: SparkSession, base_dir: str, out=None) -> DataFrame:
+    """Index of all words of the movies' titles, genres and tags, stored in ``out`` (a new folder by default)."""
+    movies, tagged = _inputs(spark, base_dir, "movies", "tags")
+    return write_table(search.word_index(movies, tagged), out or new_location(spark, "search_index"))
+
+
+def search_movies_job(
+    spark: SparkSession, base_dir: str, queries=("Iron, THE", "cafe", "sci-fi time travel", "noir 1999"), index=None, stats_table=None
+) -> DataFrame:
+    """Movies that have every word of a query in title, genres or tags, best score first.
+
+    ``index`` names the folder of an index that ``search_index_job`` stored; without it one is built first.
+    """
+    words = spark.read.schema("word string, movie_id bigint").parquet(index) if index else search_index_job(spark, base_dir)
+    return search.search_movies(words, _stats(spark, base_dir, stats_table), queries)
+
+
 def top_tags_per_movie_job(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Each movie's tags given by most users, spelling variants merged."""
     (tagged,) = _inputs(spark, base_dir, "tags")
