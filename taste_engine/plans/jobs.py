@@ -445,6 +445,12 @@ def recommend_all_users_job(spark: SparkSession, base_dir: str, top_n: int = 10)
     return write_table(recs, new_location(spark, "recommendations"))
 
 
+def similar_movies_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For every movie, the n movies most alike in who rated them, stored as a table."""
+    movies, rated = _inputs(spark, base_dir, "movies", "ratings")
+    return write_table(recommend.similar_movies(movies, rated, n), new_location(spark, "similar_movies"))
+
+
 def backtest_recommendations_job(spark: SparkSession, base_dir: str, cutoff: int = 1514764800, top_n: int = 10) -> DataFrame:
     """Recommend from the ratings before a date and count which movies users really rated afterwards.
 

@@ -376,7 +376,19 @@ SELECT n.user_id, coalesce(any_value(b.n), 0)::BIGINT AS n_recommended, count(*)
 FROM new_movies n LEFT JOIN (SELECT user_id, count(*) AS n FROM best GROUP BY 1) b USING (user_id)
 LEFT JOIN best h ON h.user_id = n.user_id AND h.movie_id = n.movie_id GROUP BY 1"""
 
+SIMILAR_MOVIES_SQL = """
+WITH seen AS (SELECT DISTINCT userId AS u, movieId AS m FROM ratings WHERE movieId IN (SELECT movieId FROM movies)),
+raters AS (SELECT m, count(*) AS n FROM seen GROUP BY 1),
+pairs AS (SELECT a.m AS a, b.m AS b, count(*) AS n FROM seen a JOIN seen b ON a.u = b.u AND a.m <> b.m GROUP BY 1, 2),
+scored AS (
+  SELECT a, b, p.n, p.n / (x.n + y.n - p.n) AS similarity FROM pairs p JOIN raters x ON x.m = a JOIN raters y ON y.m = b
+)
+SELECT a AS movie_id, position::INTEGER AS position, b AS similar_id, n::BIGINT AS n_common, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS position FROM scored)
+WHERE position <= 10"""
+
 STATEMENTS = {
+    "similar_movies": SIMILAR_MOVIES_SQL,
     "movies_by_tag_and_genre": MOVIES_BY_TAG_AND_GENRE_SQL,
     "user_rating_bias": USER_RATING_BIAS_SQL,
     "sort_result": SORT_RESULT_SQL,

@@ -8,6 +8,7 @@ from taste_engine.plans.sql_statements import STATEMENTS
 from conftest import data_dir, duck, rows_of, sql_rows
 
 JOBS = {
+    "similar_movies": jobs.similar_movies_job,
     "movies_by_tag_and_genre": jobs.movies_by_tag_and_genre_job,
     "user_rating_bias": jobs.user_rating_bias_job,
     "sort_result": jobs.sort_result_job,
