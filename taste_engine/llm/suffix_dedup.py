@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taste_engine.llm import hashing
+from taste_engine.llm import hashing, replies
 from taste_engine.llm.repeats import RepeatFilter, find_repeated
 from taste_engine.sources import tables
 
@@ -194,13 +194,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             shift = starts[part][owner] - here[owner]
             found.append(np.stack([ids[part][owner], opens + shift, closes + shift]))
         spans = np.concatenate(found, axis=1) if found else np.empty((3, 0), np.int64)
-        spans = spans[:, np.argsort(spans[0], kind="stable")]
-        owners, edges = np.unique(spans[0], return_index=True)
-        parts = np.split(spans[1:].T.astype(np.int32), edges[1:]) if len(owners) else []
-        return pa.table({"doc_id": pa.array(owners, pa.int64()), "own": pa.array([part.tobytes() for part in parts], pa.binary())})
+        return replies.pack(spans[0], np.ascontiguousarray(spans[1:].T.astype(np.int32)).view(np.int64)[:, 0], number)
 
     stretches = texts.mapInArrow(gather, "bucket int, keys binary, ids binary, starts binary, counts binary, text binary")
-    first = stretches.groupBy("bucket").applyInArrow(sort, "doc_id long, own binary").groupBy("doc_id").agg(F.collect_list("own").alias("own"))
+    first = replies.by_document(stretches.groupBy("bucket").applyInArrow(sort, replies.SCHEMA))
     first = tables.write_table(first, tables.new_location(spark, "suffixes"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +209,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 change = np.zeros(len(text) + 1, np.int64)
                 change[starts] += 1
                 np.subtract.at(change, ends, 1)
-                firsts = np.frombuffer(b"".join(own.as_py() or []), np.int32).reshape(-1, 2)
+                firsts = np.frombuffer(own.as_py() or b"", np.int32).reshape(-1, 2)
                 np.subtract.at(change, firsts[:, 0], 1)
                 np.add.at(change, firsts[:, 1], 1)
                 repeated = np.diff(np.cumsum(change) > 0, prepend=False, append=False).nonzero()[0].reshape(-1, 2)
