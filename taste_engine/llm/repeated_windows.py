@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taste_engine.llm import hashing
+from taste_engine.llm import hashing, replies
 from taste_engine.llm.repeats import GATHERED, RepeatFilter, find_repeated
 from taste_engine.sources import tables
 
@@ -101,7 +101,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 alive = found.survivors(filters)
                 if len(alive):
                     hashes = hashing.windows(found.hashes, window)[alive]
-                    firsts = np.frombuffer(b"".join(own.as_py() or []), np.uint64)
+                    firsts = np.frombuffer(own.as_py() or b"", np.uint64)
                     alive = alive[~np.isin(hashes, firsts)]
                 gone = _covered(alive, window, len(found.hashes))
                 words.append(len(gone))
@@ -158,15 +158,11 @@ def _first_documents(texts: DataFrame, window: int, passed: list) -> DataFrame:
         hashes = np.frombuffer(b"".join(group.column("hashes").to_pylist()), np.uint64)
         ids = np.frombuffer(b"".join(group.column("ids").to_pylist()), np.int64)
         hashes, ids = _smallest(hashes, ids)
-        order = np.argsort(ids, kind="stable")
-        owners, edges = np.unique(ids[order], return_index=True)
-        parts = np.split(hashes[order], edges[1:]) if len(owners) else []
-        return pa.table({"doc_id": pa.array(owners, pa.int64()), "own": pa.array([part.tobytes() for part in parts], pa.binary())})
+        return replies.pack(ids, hashes, number)
 
     parts = texts.mapInArrow(gather, "bucket int, hashes binary, ids binary")
-    found = parts.groupBy("bucket").applyInArrow(first, "doc_id long, own binary")
-    found = found.groupBy("doc_id").agg(F.collect_list("own").alias("own"))
-    return tables.write_table(found, tables.new_location(spark, "passages"))
+    found = parts.groupBy("bucket").applyInArrow(first, replies.SCHEMA)
+    return tables.write_table(replies.by_document(found), tables.new_location(spark, "passages"))
 
 
 def _smallest(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
