@@ -25,7 +25,7 @@ PIECE = 20
 # Bytes of text that a task searches for repetitions of its own before it passes stretches on.
 GATHERED_BYTES = 32 << 20
 # Bytes in one suffix array.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 
 
 def suffix_order(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
