@@ -10,6 +10,7 @@ imply (pair-merging models), and byte fallback for everything else.
 import functools
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +26,7 @@ MARKER = "▁"
 UNIGRAM, PAIR_MERGING = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 BATCH_TEXTS = 256
+KNOWN_WORDS = 1 << 19
 
 
 @dataclass
@@ -90,7 +92,7 @@ def _merges(pieces: list) -> list[tuple[str, str]]:
     scores = {text: score for text, score, kind in pieces if kind in (NORMAL, USER_DEFINED)}
     ranks = {text: number for number, (text, _, _) in enumerate(pieces)}
     pairs = [(text[:cut], text[cut:]) for text in scores for cut in range(1, len(text)) if text[:cut] in scores and text[cut:] in scores]
-    return sorted(pairs, key=lambda pair: (-scores["".join(pair)], ranks[pair[0]], ranks[pair[1]]))
+    return sorted(pairs, key=lambda pair: (-scores["".join(pair)], ranks["".join(pair)], ranks[pair[0]], ranks[pair[1]]))
 
 
 def build_tokenizer(model: Model) -> Tokenizer:
@@ -112,7 +114,7 @@ def build_tokenizer(model: Model) -> Tokenizer:
         steps.append(normalizers.Prepend(space))
     steps.append(normalizers.Replace(" ", space))
     tokenizer.normalizer = normalizers.Sequence(steps)
-    if not any(space in text.lstrip(space) for text, _, kind in model.pieces if kind == NORMAL):
+    if not any(space in text.lstrip(space) for text, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED)):
         # No piece runs on across a space, so each word can be encoded, and remembered, alone.
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{space}*[^{space}]+|{space}+"), "isolated")
     strip = [decoders.Strip(" ", 1, 0)] if model.add_prefix else []
@@ -139,30 +141,72 @@ def _tokenizer(model_bytes: bytes, threads: int) -> Tokenizer:
     return build_tokenizer(parse_model(model_bytes))
 
 
+class CheckedEncoder:
+    """Encodes texts, all of them compared with the SentencePiece library.
+
+    Where a text's tokens are those of its words one after the other, each word
+    is encoded and compared once and then remembered.  Other texts, such as
+    those with runs of spaces, are encoded and compared whole.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, model_bytes: bytes):
+        self.tokenizer, self.model_bytes = tokenizer, model_bytes
+        model = parse_model(model_bytes)
+        plain = model.add_prefix and not model.squeeze_spaces and not model.character_map
+        self.by_word = plain and model.kind == PAIR_MERGING and model.byte_fallback and tokenizer.pre_tokenizer is not None
+        self.known = {}
+
+    def _compared(self, texts: set[str]) -> Iterator[tuple[str, list[int]]]:
+        texts = list(texts)
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if ids != _library(self.model_bytes).encode(texts, num_threads=1):
+            raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree")
+        return zip(texts, ids, strict=True)
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text; a result unlike the library's is an error."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new, whole = set(), set()
+        for text in texts:
+            words = set(text.split(" "))
+            if self.by_word and "" not in words and MARKER not in text:
+                new |= words.difference(self.known)
+            else:
+                whole.add(text)
+        self.known.update((word, array("i", ids).tobytes()) for word, ids in self._compared(new))
+        results = dict(self._compared(whole))
+        return [results[text] if text in whole else array("i", b"".join(map(self.known.__getitem__, text.split(" ")))).tolist() for text in texts]
+
+
+@functools.cache
+def _encoder(model_bytes: bytes, threads: int) -> CheckedEncoder:
+    """One encoder, with the words it knows, for all tasks of a Python worker."""
+    return CheckedEncoder(_tokenizer(model_bytes, threads), model_bytes)
+
+
 def encode(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into doc_id and token_ids, and decode them again.
 
     ``decoded`` says whether decoding gives back the very text.  Null texts
     have null token_ids and null ``decoded``; empty texts have no tokens; other
     columns are ignored and repeated rows are encoded alike.  The model file is
-    read on the driver.  The first text of every batch is also encoded by the
-    SentencePiece library, and a different result is an error.
+    read on the driver.  All texts are compared with the SentencePiece library, and
+    a different result is an error.
     """
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value, threads)
+        encoder = _encoder(shared.value, threads)
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_TEXTS):
                 batch = whole.slice(start, BATCH_TEXTS)
                 texts = batch.column("text").to_pylist()
                 filled = [text for text in texts if text is not None]
-                ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(filled, add_special_tokens=False)]
-                if start == 0 and not all(check_parity(tokenizer, shared.value, filled[:1])):
-                    raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree")
-                same = [text == back for text, back in zip(filled, decode_batch(tokenizer, ids), strict=True)]
+                ids = encoder.encode(filled)
+                same = [text == back for text, back in zip(filled, decode_batch(encoder.tokenizer, ids), strict=True)]
                 rows = iter(zip(ids, same, strict=True))
                 results = [(None, None) if text is None else next(rows) for text in texts]
                 yield pa.RecordBatch.from_pydict(

@@ -3,9 +3,12 @@
 import os
 import struct
 
+import pytest
+
 from taste_engine.llm import subword
 
 TEXTS = ["", " ", " a  b ", "tabs\t\tand\n\nlines ", "▁x ▁", "日本 語 🎉é", "a" * 3000, "<s> hi </s> <0x41>", "\x00\x01", "The end."]
+SPACE_RUNS = [f"{before}{' ' * n}{after}" for n in range(1, 200) for before, after in [("", ""), ("", "x"), ("if a:\n", "return"), ("name", "")]]
 
 
 def model_path():
@@ -16,7 +19,21 @@ def test_parity_with_the_library():
     with open(model_path(), "rb") as file:
         data = file.read()
     tokenizer = subword.build_tokenizer(subword.parse_model(data))
-    assert all(subword.check_parity(tokenizer, data, TEXTS))
+    assert all(subword.check_parity(tokenizer, data, TEXTS + SPACE_RUNS))
+
+
+def test_every_text_is_compared_with_the_library():
+    with open(model_path(), "rb") as file:
+        data = file.read()
+    model = subword.parse_model(data)
+    texts = [*TEXTS, *SPACE_RUNS, "one two one", "x▁ y", "tab\tand\nline é é", "one  two"]
+    expected = subword._library(data).encode(texts)
+    assert subword.CheckedEncoder(subword.build_tokenizer(model), data).encode(texts) == expected
+    # A tokenizer without the piece for "▁two" must not get past the comparison, wherever the word stands.
+    model.pieces = [(text if text != "▁two" else "▁two▁", score, kind) for text, score, kind in model.pieces]
+    for late in ["one two", "one  two"]:
+        with pytest.raises(ValueError, match="disagree"):
+            subword.CheckedEncoder(subword.build_tokenizer(model), data).encode(["The end.", "one", late])
 
 
 def varint(number):
