@@ -4,12 +4,16 @@ Everything runs as DataFrame expressions inside the JVM.  Long unbroken
 strings are candidates.  For each one an encoding is inferred, and a battery of
 tests compares it with random characters of that alphabet: character counts
 (chi-squared), runs above and below the middle of the alphabet, and serial
-correlation.  Strings that look random get a p-value: how likely an ordinary
-string of this length has characters as evenly used.  Among strings of similar
-length, the Benjamini-Hochberg procedure then keeps the expected share of
-false finds below a limit.
+correlation.  Strings that look random get a p-value from the stronger of two
+proofs: how likely an ordinary string of this length has characters as evenly
+used, and how much likelier the string is as random characters than by the
+character pairs of the whole corpus.  Among strings of similar length, the
+Benjamini-Hochberg procedure then keeps the expected share of false finds below
+a limit.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +35,8 @@ PROSE = (0.066, 0.0054)
 NUMBERS = (0.1, 0.01)
 
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-="
+# Characters of candidates without regard to case, so that names in capitals count as ordinary.
+_FOLDED = "0123456789abcdefghijklmnopqrstuvwxyz+/_-="
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -76,8 +82,26 @@ def _normal_below(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
 
 
-def strength(value: Column) -> Column:
-    """How clearly a string is random: -10 log10 of its p-value, rounded down; 0 if a test of the battery fails."""
+def pair_costs(docs: DataFrame) -> list[float]:
+    """Bits that each character costs after each other one, by the pairs inside the unbroken strings of all texts.
+
+    The list holds a row of ``_FOLDED`` for every character of it.  Each pair
+    counts once more than seen, so a small corpus proves little.
+    """
+    pairs = F.regexp_extract_all(F.lower("text"), F.lit("(?=([a-z0-9+/_=-]{2}))"), F.lit(1))
+    seen = {row.pair: row["n"] for row in docs.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count("*").alias("n")).collect()}
+    costs = []
+    for first in _FOLDED:
+        counts = [seen.get(first + second, 0) + 1 for second in _FOLDED]
+        costs += [math.log2(sum(counts) / n) for n in counts]
+    return costs
+
+
+def strength(value: Column, costs: list[float]) -> Column:
+    """How clearly a string is random: -10 log10 of its p-value, rounded down; 0 if a test of the battery fails.
+
+    ``costs`` comes from ``pair_costs``.
+    """
     is_hex = value.rlike(r"^(?=.*[0-9])(?=.*[A-Fa-f])([0-9a-f]+|[0-9A-F]+)$")
     is_base32 = value.rlike(r"^(?=.*[2-7])[A-Z2-7]+=*$")
     size = F.when(is_hex, 16).when(is_base32, 32).otherwise(64)
@@ -106,8 +130,16 @@ def strength(value: Column) -> Column:
     pairs = n * (n - 1) / 2
     variance = pairs * (two - two * two) + pairs * (n - 2) * 2 * F.greatest(three - two * two, F.lit(0.0002))
     p = _normal_below(((squares - n) / 2 - pairs * two) / F.sqrt(variance))
+    # An ordinary string is 2^b times likelier as random characters with a chance of 2^-b at most.
+    # Two bits pay for the choice among four alphabets: hex in either case, base32 and base64.
+    table = F.split(F.lit(",".join(map(str, costs))), ",").cast("array<double>")
+    places = F.transform(F.split(F.lower(value), ""), lambda c: F.instr(F.lit(_FOLDED), c) - 1)
+    steps = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places)), lambda a, b: F.get(table, a * len(_FOLDED) + b))
+    bits = F.aggregate(steps, F.lit(0.0), lambda t, x: t + x) - (n - 1) * F.log2(size.cast("double")) - 2
+    # The better of two proofs counts half.
+    proof = F.greatest(-10 * F.log10(F.greatest(p, F.lit(1e-30))), bits * (10 * math.log10(2))) - 10 * math.log10(2)
     random = (chi < MAX_DEVIATION) & (F.abs(runs) < MAX_DEVIATION) & (F.abs(serial) < MAX_DEVIATION)
-    return F.when(random, F.least(F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-30)))), F.lit(300))).otherwise(0).cast("int")
+    return F.when(random, F.greatest(F.least(F.floor(proof), F.lit(300)), F.lit(0))).otherwise(0).cast("int")
 
 
 def _limits(candidates: DataFrame, false_share: float) -> dict[int, int]:
@@ -132,10 +164,11 @@ def scan(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     ignored and repeated rows are scanned alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    costs = pair_costs(docs)
     candidates = F.transform(
         _places(text, CANDIDATE),
         lambda p: F.struct(
-            p["start"].alias("start"), p["end"].alias("end"), strength(p["value"]).alias("strength"),
+            p["start"].alias("start"), p["end"].alias("end"), strength(p["value"], costs).alias("strength"),
             F.floor(F.log2(F.length(p["value"]))).cast("int").alias("band"),
         ),
     )
