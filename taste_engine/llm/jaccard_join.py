@@ -71,8 +71,8 @@ def _keys(rare: np.ndarray, size: int, boundary: int, percent: int) -> np.ndarra
     if size <= boundary:
         first, second = np.triu_indices(min(prefix + 2, len(rare)), 1)
         keys.append(hashing.mix(rare[first] + hashing.mix(rare[second])))
-    # Sets just below the boundary also have to meet those above it.
-    if size * 100 >= (boundary + 1) * percent:
+    # Sets just below the boundary also have to meet those above it, and different sets may link by a single shingle.
+    if size * 100 >= (boundary + 1) * percent or (percent <= 50 and _least_overlap(size, percent) == 1):
         keys.append(rare[: prefix + 1])
     return np.concatenate(keys) if keys else rare[:0]
 

@@ -33,7 +33,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, percent):
     """Invented texts: chains of edited copies, so that links lead on from one to the next."""
     monkeypatch.setattr(jaccard_join, "BLOCK", 8)
     rng = random.Random(size)
-    rows = [(900, None), (901, ""), (902, " \n"), (903, "Two words"), (904, "two  WORDS"), (905, "one")]
+    rows = [(900, None), (901, ""), (902, " \n"), (903, "Two words"), (904, "two  WORDS"), (905, "one"), (906, "one more")]
     for base in range(12):
         words = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([4, 9, 10, 11, 30, 120, 400]))]
         for copy in range(rng.choice([1, 2, 25])):
