@@ -9,6 +9,7 @@ from taste_engine.llm import (
     decontaminate,
     jaccard_join,
     language_mixture,
+    minhash_groups,
     repeated_windows,
     secret_scan,
     subword,
@@ -115,3 +116,8 @@ def drop_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove strings of 50 bytes that an earlier document has too, and digest what is left of each document."""
     kept = suffix_dedup.drop_repeated_bytes(_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles agree to 85 hundredths and keep the first of each group."""
+    return minhash_groups.near_duplicates(_table(spark, base_dir, "documents"), size=3, percent=85)
