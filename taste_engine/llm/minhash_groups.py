@@ -129,9 +129,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     common = F.size(F.array_intersect("shingles", "others"))
     matched = F.coalesce(100 * common >= percent * (F.col("n") + F.col("n_centre") - common), F.lit(False))
     stars = stored(ends.select("centre", "set_id", matched.alias("matched")), "stars")
-    links = stored(stars.where("matched").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).union(_between_arms(stars, whole, percent)), "links")
+    links = stars.where("matched").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
+    more = stored(_between_arms(stars, connected_components(links), whole, percent), "links")
 
-    groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group"})
+    groups = connected_components(links.union(more)).withColumnsRenamed({"node": "set_id", "component": "group"})
     firsts = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     firsts = stored(firsts.join(groups, "set_id", "left").where("copies > 1 or group is not null").withColumn("group", F.coalesce("group", "set_id")), "firsts")
     smallest = firsts.groupBy("group").agg(F.min("first").alias("component_id"))
@@ -157,32 +158,35 @@ def _whole_sets(texts: DataFrame, described: DataFrame, arms: DataFrame, size: i
     return sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
-def _between_arms(stars: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the arms of stars where some arm doesn't match the centre.
+def _between_arms(stars: DataFrame, groups: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the arms of stars that don't hang together yet.
 
-    Blocks of arms are compared in pairs; each comparison returns only as many
-    links as it takes to connect what belongs together.
+    ``groups`` (node, component) tells what the stars have linked.  Blocks of
+    arms are compared in pairs.  Each comparison names groups instead of arms
+    and returns only as many links as it takes to connect them.
     """
-    open_stars = stars.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("matched").alias("settled"), F.count("*").alias("arms"))
-    members = stars.join(open_stars.where("not settled and arms > 1").select("centre", "blocks"), "centre")
+    arms = stars.join(groups, stars["set_id"] == groups["node"], "left").select("centre", "set_id", F.coalesce("component", "set_id").alias("group"))
+    parted = arms.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("group").alias("first"), F.max("group").alias("last"))
+    members = arms.join(parted.where("first < last").select("centre", "blocks"), "centre")
     block = F.pmod(F.hash("set_id"), F.col("blocks")).cast("int")
     members = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("centre", "set_id", "matched", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        ids = group.column("set_id").to_pylist()
-        linked = _links([row.values.to_numpy() for chunk in group.column("shingles").chunks for row in chunk], percent)
-        ends: list[tuple[bytes, bytes]] = []
-        waiting = np.ones(len(ids), bool)
-        for root in range(len(ids)):
+    members = members.select("centre", "set_id", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        linked = _links([row.values.to_numpy() for chunk in rows.column("shingles").chunks for row in chunk], percent)
+        names, group = np.unique(np.array(rows.column("group").to_pylist(), object), return_inverse=True)
+        near = np.zeros((len(names), len(names)), bool)
+        near[group[np.nonzero(linked)[0]], group[np.nonzero(linked)[1]]] = True
+        ends, waiting = [], np.ones(len(names), bool)
+        for root in range(len(names)):
             edge = [root] if waiting[root] else []
             waiting[root] = False
             while edge:
                 at = edge.pop()
-                near = np.flatnonzero(linked[at] & waiting).tolist()
-                waiting[near] = False
-                ends += [(ids[at], ids[other]) for other in near]
-                edge += near
+                reached = np.flatnonzero(near[at] & waiting).tolist()
+                waiting[reached] = False
+                ends += [(names[at], names[other]) for other in reached]
+                edge += reached
         return pa.table({"a": pa.array([a for a, _ in ends], pa.binary()), "b": pa.array([b for _, b in ends], pa.binary())})
 
     return members.join(whole, "set_id").groupBy("centre", "low", "high").applyInArrow(compare, "a binary, b binary")
