@@ -148,3 +148,61 @@ def segment_profiles(segments: DataFrame, features: DataFrame) -> DataFrame:
         .agg(F.avg(F.col("value").cast("double")).alias("mean_value"))
     )
     return sizes.join(means, "segment").select("segment", "n_users", "genre", "mean_value")
+
+
+def compare_segment_counts(counts: DataFrame, ks, tries: int = 2) -> DataFrame:
+    """Segment all users by taste for each k of ``ks`` and judge how well the segments part them.
+
+    Returns k, cost (sum of squared distances to the segments' means),
+    silhouette (mean over users, by squared distance) and is_best (the greatest
+    silhouette, the smallest k of equal ones).  Each k-means runs ``tries``
+    times from different starts, and the least cost counts.
+
+    Users of the same taste are one point with a weight, and sums over each
+    segment give the distances to all its members, so no two users are compared.
+    """
+    taste = F.transform("taste", lambda v: v.cast("double"))
+    tastes = taste_arrays(counts).groupBy(taste.alias("taste")).agg(F.count(F.lit(1)).cast("double").alias("users"))
+    tastes = tastes.checkpoint()
+    tastes = tastes.repartition(tastes.count() // USERS_PER_PARTITION + 1, "taste").sortWithinPartitions("taste")
+    points = tastes.select("taste", "users", array_to_vector("taste").alias("features")).persist()
+    judged = []
+    try:
+        for k in sorted(set(ks)) if not points.isEmpty() else ():
+            if k < 2:
+                assigned = points.withColumn("prediction", F.lit(0))
+            else:
+                models = [KMeans(k=k, seed=seed, maxIter=20, weightCol="users").fit(points) for seed in range(tries)]
+                assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+            judged.append((k, *_cost_and_silhouette(assigned)))
+    finally:
+        points.unpersist()
+    best = max(judged, key=lambda row: (row[2], -row[0]), default=None)
+    return counts.sparkSession.createDataFrame([(*row, row == best) for row in judged], "k int, cost double, silhouette double, is_best boolean")
+
+
+def _cost_and_silhouette(assigned: DataFrame) -> tuple[float, float]:
+    """Of weighted points (taste, users, prediction)."""
+
+    def product(one, other):
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+    values = assigned.select("prediction", "users", F.posexplode("taste").alias("at", "value"))
+    sums = values.groupBy("prediction", "at").agg(F.sum(F.col("users") * F.col("value")).alias("sum"), F.sum(F.col("users") * F.col("value") * F.col("value")).alias("squares"))
+    sums = sums.groupBy("prediction").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "sum"))), lambda s: s["sum"]).alias("sums"), F.sum("squares").alias("squares"))
+    segments = sums.join(assigned.groupBy("prediction").agg(F.sum("users").alias("n")), "prediction")
+    cost = segments.agg(F.sum(F.col("squares") - product("sums", "sums") / F.col("n"))).first()[0]
+
+    # A row for each segment: as few as the k asked for.
+    every = segments.agg(F.collect_list(F.struct("prediction", "n", "sums", "squares"))).scalar()
+    # Sum of squared distances from a point to all members of a segment.
+    away = F.transform(
+        "segments", lambda s: F.struct(s["prediction"].alias("segment"), s["n"].alias("n"), (s["n"] * F.col("own") - 2 * product("taste", s["sums"]) + s["squares"]).alias("total"))
+    )
+    points = assigned.withColumn("segments", every).withColumn("own", product("taste", "taste")).withColumn("away", away)
+    inside = F.filter("away", lambda s: s["segment"] == F.col("prediction"))[0]
+    outside = F.array_min(F.transform(F.filter("away", lambda s: s["segment"] != F.col("prediction")), lambda s: s["total"] / s["n"]))
+    points = points.select("users", F.when(inside["n"] > 1, inside["total"] / (inside["n"] - 1)).alias("a"), outside.alias("b"))
+    apart = F.when(F.greatest("a", "b") > 0, (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    silhouette = F.coalesce(F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), apart), F.lit(0.0))
+    return cost, points.agg(F.sum(silhouette * F.col("users")) / F.sum("users")).first()[0]

@@ -166,23 +166,6 @@ def movie_stats_page_job(spark: SparkSession, base_dir: str, start: int = 101, s
     return page.join(movies, "movie_id").select(*first, *catalog.STATS_COLUMNS)
 
 
-def sort_result_job(
-    spark: SparkSession, base_dir: str, result: str = "favorite_genres", column: str = "watches", descending: bool = True,
-    start: int = 1, size=None, **parameters,
-) -> DataFrame:
-    """Any job's result sorted by any of its columns, from a line on, numbered by position in the whole ordering.
-
-    ``result`` names the job without ``_job`` and ``parameters`` go to it.
-    Nulls come first in ascending order and last in descending order; ties go by
-    the other columns from left to right.  Without ``size`` all lines from
-    ``start`` on are returned.
-    """
-    job = globals().get(f"{result}_job")
-    if job is None or result == "sort_result":
-        raise ValueError(f"no result is named {result!r}")
-    return results.sorted_lines(job(spark, base_dir, **parameters), column, descending, start, size)
-
-
 # --- ingest and data quality ---------------------------------------------------
 
 

@@ -2,25 +2,15 @@
 
     spark-submit --py-files taste_engine.zip taste_engine/plans/run.py movie_stats /data/tables /data/out/movie_stats
 
-Jobs are the ``*_job`` functions of ``plans.jobs`` and ``plans.streams``,
-named without the suffix.  ``--cluster`` applies ``plans.settings`` to the session.
+Jobs are those of ``plans.named``.  ``--cluster`` applies ``plans.settings`` to the session.
 """
 
 import argparse
 
 from pyspark.sql import SparkSession
 
-from taste_engine.plans import jobs, settings, streams
-
-
-def available() -> dict:
-    """Job name -> function taking (spark, folder of tables)."""
-    found = {}
-    for module in (jobs, streams):
-        for name in dir(module):
-            if name.endswith("_job") and callable(getattr(module, name)):
-                found[name[: -len("_job")]] = getattr(module, name)
-    return found
+from taste_engine.plans import settings
+from taste_engine.plans.named import available
 
 
 def main(argv=None) -> None:

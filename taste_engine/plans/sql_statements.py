@@ -387,7 +387,57 @@ SELECT a AS movie_id, position::INTEGER AS position, b AS similar_id, n::BIGINT
 FROM (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS position FROM scored)
 WHERE position <= 10"""
 
+WEEKLY_CHARTS_SQL = """
+WITH raters AS (
+  SELECT date_trunc('week', make_timestamp(r.timestamp * 1000000))::DATE AS week, r.movieId AS movie_id, m.title,
+         count(DISTINCT r.userId)::BIGINT AS n_users
+  FROM ratings r JOIN movies m USING (movieId) WHERE r.timestamp IS NOT NULL GROUP BY 1, 2, 3
+), chart AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY week ORDER BY n_users DESC, movie_id)::INTEGER AS position FROM raters) WHERE position <= 10
+)
+SELECT c.week, c.position, c.movie_id, c.title, c.n_users,
+       (SELECT p.position FROM chart p WHERE p.movie_id = c.movie_id AND p.week = c.week - 7) AS last_position,
+       min(c.position) OVER so_far AS best_position, count(*) OVER so_far AS weeks_on_chart
+FROM chart c WINDOW so_far AS (PARTITION BY c.movie_id ORDER BY c.week)"""
+
+RATING_REPORT_SQL = """
+WITH counted AS (
+  SELECT r.*, year(make_timestamp(r.timestamp * 1000000))::INTEGER AS year, month(make_timestamp(r.timestamp * 1000000))::INTEGER AS month,
+         list_distinct(string_split(m.genres, '|')) AS labels
+  FROM ratings r JOIN movies m USING (movieId) WHERE r.timestamp IS NOT NULL
+), labelled AS (
+  SELECT NULL::VARCHAR AS genre, * EXCLUDE labels FROM counted
+  UNION ALL SELECT unnest(labels) AS genre, * EXCLUDE labels FROM counted
+)
+SELECT genre, year, month, count(*) AS n_ratings, count(DISTINCT userId) AS n_users, count(DISTINCT movieId) AS n_movies,
+       sum(rating::DECIMAL(18, 6))::DOUBLE / count(rating) AS avg_rating
+FROM labelled GROUP BY GROUPING SETS ((genre, year, month), (genre, year), (genre))"""
+
+TAG_SENTIMENT_SQL = _with(_TAGS) + """,
+events AS (
+  SELECT t.tag_norm AS tag,
+         (SELECT r.rating FROM ratings r WHERE r.userId = t.user_id AND r.movieId = t.movie_id AND r.timestamp <= t.tagged_at
+          ORDER BY r.timestamp DESC, r.rating DESC NULLS LAST LIMIT 1) AS rating
+  FROM tg t WHERE t.tag_norm IS NOT NULL
+)
+SELECT tag, count(*) AS n_tags, count(rating) AS n_rated,
+       CASE WHEN count(rating) > 0 THEN sum(rating::DECIMAL(18, 6))::DOUBLE / count(rating) END AS avg_rating
+FROM events GROUP BY 1"""
+
+# Rules of one movie on each side; sets of more movies are not stated here.
+LIKED_PAIRS_SQL = """
+WITH liked AS (
+  SELECT DISTINCT r.userId, r.movieId FROM ratings r JOIN movies USING (movieId) WHERE r.rating BETWEEN 4 AND 5
+), users AS (SELECT count(DISTINCT userId) AS n FROM liked), single AS (SELECT movieId, count(*) AS n FROM liked GROUP BY 1),
+pairs AS (SELECT a.movieId AS a, b.movieId AS b, count(*) AS n FROM liked a JOIN liked b ON a.userId = b.userId AND a.movieId != b.movieId GROUP BY 1, 2)
+SELECT [a] AS if_liked, b AS then_liked, p.n AS n_users, p.n / x.n AS confidence, (p.n / x.n) * users.n / y.n AS lift
+FROM pairs p JOIN single x ON x.movieId = a JOIN single y ON y.movieId = b, users
+WHERE p.n * 500 >= users.n AND p.n * 10 >= x.n"""
+
 STATEMENTS = {
+    "weekly_charts": WEEKLY_CHARTS_SQL,
+    "rating_report": RATING_REPORT_SQL,
+    "tag_sentiment": TAG_SENTIMENT_SQL,
     "similar_movies": SIMILAR_MOVIES_SQL,
     "movies_by_tag_and_genre": MOVIES_BY_TAG_AND_GENRE_SQL,
     "user_rating_bias": USER_RATING_BIAS_SQL,

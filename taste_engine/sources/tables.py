@@ -58,6 +58,12 @@ def read_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False
     )
 
 
+def write_csv(table: DataFrame, path: str) -> None:
+    """Export a table as a folder of header CSV files that ``read_csv`` reads back unchanged."""
+    exact = {"escape": '"', "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.write.mode("errorifexists").options(header=True, **exact).csv(path)
+
+
 def catalog_from_raw(movies: DataFrame) -> DataFrame:
     """Typed catalogue: movie_id, title (unchanged), genres (list), year (0 when unknown)."""
     return movies.select(

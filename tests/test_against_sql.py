@@ -2,16 +2,19 @@
 
 import pytest
 
-from taste_engine.plans import jobs, streams
+from taste_engine.plans import analyses, jobs, named, streams
 from taste_engine.plans.sql_statements import STATEMENTS
 
 from conftest import data_dir, duck, rows_of, sql_rows
 
 JOBS = {
+    "weekly_charts": analyses.weekly_charts_job,
+    "rating_report": analyses.rating_report_job,
+    "tag_sentiment": analyses.tag_sentiment_job,
     "similar_movies": jobs.similar_movies_job,
     "movies_by_tag_and_genre": jobs.movies_by_tag_and_genre_job,
     "user_rating_bias": jobs.user_rating_bias_job,
-    "sort_result": jobs.sort_result_job,
+    "sort_result": named.sort_result_job,
     "backtest_recommendations": jobs.backtest_recommendations_job,
     "load_catalog": jobs.load_catalog_job,
     "movie_stats": jobs.movie_stats_job,
