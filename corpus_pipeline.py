@@ -1,6 +1,7 @@
 """From raw documents to training tokens: identify, deduplicate, decontaminate, redact, encode.
 
-Every stage takes the documents that the one before it kept.  Run it with
+Every stage takes the documents that the one before it kept.  Ids may be null
+or repeated: each row is labelled, cut, redacted and encoded on its own.  Run it with
 
     spark-submit corpus_pipeline.py FOLDER OUTPUT
 
@@ -23,7 +24,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group whose five-word shingles agree to four fifths."""
+    """Keep the document with the smallest doc_id of every group whose five-word shingles agree to four fifths.
+
+    Rows that share a doc_id stay or go together, and rows without one stay.
+    """
     groups = jaccard_join.similar_documents(docs, size=5, percent=80)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,8 +48,13 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts with the public SentencePiece model in the folder that TOKENIZER_DIR names."""
-    return subword.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Encode the texts with the public SentencePiece model in the folder that TOKENIZER_DIR names.
+
+    token_ids and decoded take the place of text; all other columns stay.
+    """
+    others = F.struct(*(docs[name] for name in docs.columns if name != "text"))
+    encoded = subword.encode(docs.select(others.alias("doc_id"), "text"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select("doc_id.*", "token_ids", "decoded")
 
 
 STAGES = [

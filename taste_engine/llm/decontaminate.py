@@ -13,9 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from taste_engine.llm import rows
+from pyspark.sql.types import StringType, StructField, StructType
 
 WINDOW = 10
 # A document goes when more than this share of its words comes from test items.
@@ -150,12 +148,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, automato
     texts have no words; items without words match nothing; an item with a null
     item_id marks words but isn't listed; repeated rows are treated alike.
     """
+    return _marked(docs, items, window, automaton_words, keep_text=False)
+
+
+def _marked(docs: DataFrame, items: DataFrame, window: int, automaton_words: int, keep_text: bool) -> DataFrame:
+    """What ``find_leaks`` returns, with the text as bytes on request.  ``doc_id`` may be of any type."""
     spark = docs.sparkSession
     found = docs.select(
         "doc_id", F.col("text").cast("binary").alias("text"), F.lit(0).alias("n_words"),
         F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"),
     )
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
     groups = list(_automaton_inputs(items, automaton_words))
     for number, group in enumerate(groups):
         last = number == len(groups) - 1
@@ -182,12 +184,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, automato
                     "spans": pa.array(all_spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                     "items": pa.array(all_items, pa.list_(pa.string())),
                 }
-                if last:
+                if last and not keep_text:
                     del columns["text"]
                 yield pa.RecordBatch.from_pydict(columns)
 
-        text = "" if last else "text binary, "
-        found = found.mapInArrow(mark, f"doc_id {doc_type}, {text}n_words int, {_HITS}")
+        columns = found.columns if keep_text or not last else [name for name in found.columns if name != "text"]
+        found = found.mapInArrow(mark, StructType([StructField(name, found.schema[name].dataType) for name in columns]))
     return found
 
 
@@ -207,14 +209,15 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_co
     Keeps all columns and every clean document as it is, null texts included.
     A document with more than ``max_coverage`` of its words marked goes as a
     whole; from others the marked passages go, from first to last word.
-    ``docs`` needs a unique doc_id.
+    Each row carries its own finds, so ids may be null or repeated.
     """
-    leaks = find_leaks(docs, items, window).where(F.size("spans") > 0)
+    rows = docs.select(F.struct(*(docs[name] for name in docs.columns if name != "text")).alias("doc_id"), "text")
+    found = _marked(rows, items, window, AUTOMATON_WORDS, keep_text=True)
     hit = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
-    bounds = F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"])))
-    leaks = leaks.select("doc_id", bounds.alias("bounds"), (hit > max_coverage * F.col("n_words")).alias("mostly"))
-    kept = rows.attach(docs, leaks).where(~F.coalesce("mostly", F.lit(False)))
-    return rows.unpack(kept, docs.columns, _cut(F.col("row.text"), F.col("bounds")))
+    bounds = F.when(F.size("spans") > 0, F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"]))))
+    kept = found.where((F.size("spans") == 0) | (hit <= max_coverage * F.col("n_words")))
+    text = _cut(F.col("text").cast("string"), bounds)
+    return kept.select(*((text if name == "text" else F.col("doc_id")[name]).alias(name) for name in docs.columns))
 
 
 @F.pandas_udf(StringType())

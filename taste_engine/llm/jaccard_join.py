@@ -118,8 +118,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     ``percent`` hundredths of their union in common.  Returns doc_id,
     n_shingles, component_id (the smallest doc_id reachable by links) and
     n_links (documents linked directly).  Texts that are null or have no words
-    have no shingles and link with nothing.  ``docs`` needs a unique doc_id
-    that is never null; other columns are ignored.
+    have no shingles and link with nothing.  A row without doc_id links only
+    with equal sets; rows that share a doc_id count as one document in the
+    components.  Other columns are ignored.
     """
     spark = docs.sparkSession
 
@@ -171,7 +172,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64)} | columns)
 
     # Documents with the same set count as the first of them from here on.
-    keyed = described.where("n_shingles > 0").mapInArrow(look_up, "key long, doc_id long, n_shingles long, set_id long")
+    keyed = described.where("n_shingles > 0 and doc_id is not null").mapInArrow(look_up, "key long, doc_id long, n_shingles long, set_id long")
     keyed = keyed.groupBy("key", "set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
     # Similar sets lie in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("n") / math.log(100 / (percent - 1))).cast("int")

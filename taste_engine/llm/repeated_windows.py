@@ -76,8 +76,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Words are runs of anything but white space, compared unchanged; stretches
     are judged on the input.  Returns doc_id, n_words, n_removed and text (the
     kept words joined by a space).  Null and wordless texts give no words and
-    an empty text.  ``docs`` needs a unique doc_id that is never null; other
-    columns are ignored.
+    an empty text.  Without a doc_id a row has no place in the order: it keeps
+    all its words and others aren't compared with it.  Rows that share a doc_id
+    count as one document.  Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -96,9 +97,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         filters = [p.value for p in passed]
         for batch in batches:
             words, removed, kept = [], [], []
-            for text, own in zip(batch.column("text"), batch.column("own"), strict=True):
+            for doc_id, text, own in zip(batch.column("doc_id"), batch.column("text"), batch.column("own"), strict=True):
                 found = _Text(text.as_py(), window)
-                alive = found.survivors(filters)
+                alive = found.survivors(filters) if doc_id.is_valid else np.empty(0, np.int64)
                 if len(alive):
                     hashes = hashing.windows(found.hashes, window)[alive]
                     firsts = np.frombuffer(own.as_py() or b"", np.uint64)
@@ -144,6 +145,7 @@ def _first_documents(texts: DataFrame, window: int, passed: list) -> DataFrame:
         filters = [p.value for p in passed]
         hashes, ids, size = [], [], 0
         for batch in batches:
+            batch = batch.filter(batch.column("doc_id").is_valid())
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 hashes.append(_Text(text.as_py(), window).level_hashes(2, filters))
                 ids.append(np.full(len(hashes[-1]), doc_id))

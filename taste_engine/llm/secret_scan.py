@@ -13,11 +13,11 @@ a limit.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taste_engine.llm import rows
 from taste_engine.sources import tables
 
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -37,9 +37,43 @@ NUMBERS = (0.1, 0.01)
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-="
 # Characters of candidates without regard to case, so that names in capitals count as ordinary.
 _FOLDED = "0123456789abcdefghijklmnopqrstuvwxyz+/_-="
+# Items of an array that are worked through before results are put together.
+BLOCK = 64
+# Characters in one piece of a text that is cut up for redaction.
+PIECE = 1024
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state before each item of an array, as ``step`` carries it on from ``start``.
+
+    Arrays grow within short blocks only, so the time is in proportion to the
+    number of items, whatever that is.
+    """
+
+    def states(block: Column, first: Column) -> Column:
+        none = F.array().cast("array<int>")
+        return F.aggregate(
+            block, F.struct(first.alias("state"), none.alias("all")),
+            lambda t, item: F.struct(step(t["state"], item).alias("state"), F.concat(t["all"], F.array(t["state"])).alias("all")),
+        )["all"]
+
+    def by_block(items: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")), lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+        firsts = F.aggregate(
+            blocks, F.struct(start.alias("state"), F.array().cast("array<int>").alias("all")),
+            lambda t, block: F.struct(F.aggregate(block, t["state"], step).alias("state"), F.concat(t["all"], F.array(t["state"])).alias("all")),
+        )["all"]
+        return F.flatten(F.zip_with(blocks, firsts, states))
+
+    return _with(items, by_block)
+
+
 def _places(text: Column, pattern: str) -> Column:
     """All matches of a pattern from left to right as structs (start, end, value, inner).
 
@@ -49,16 +83,17 @@ def _places(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if pattern == ASSIGN else found
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string,inner:string>>)").alias("found"))
+    matches = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("value"), inner.alias("inner")), lambda m: m["value"].isNotNull())
+
+    def place(match: Column, at: Column) -> Column:
+        begin = at + F.length(match["gap"])
+        return F.struct(begin.alias("start"), (begin + F.length(match["value"])).alias("end"), match["value"].alias("value"), match["inner"].alias("inner"))
 
-    def add(total: Column, match: Column) -> Column:
-        begin = total["at"] + F.length(match["gap"])
-        end = begin + F.length(match["value"])
-        place = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"), match["inner"].alias("inner"))
-        return F.struct(end.alias("at"), F.concat(total["found"], F.array(place)).alias("found"))
+    def placed(matches: Column) -> Column:
+        return F.zip_with(matches, _running(matches, F.lit(0), lambda at, m: at + F.length(m["gap"]) + F.length(m["value"])), place)
 
-    matches = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"), inner.alias("inner"))
-    return F.when(text.rlike(pattern), F.aggregate(matches, start, add)["found"]).otherwise(start["found"])
+    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,inner:string>>)")
+    return F.when(text.rlike(pattern), _with(matches, placed)).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:
@@ -155,14 +190,27 @@ def _limits(candidates: DataFrame, false_share: float) -> dict[int, int]:
     return {row.band: row.least for row in kept.groupBy("band").agg(F.min("strength").alias("least")).collect()}
 
 
-def scan(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
-    """Find the secrets in ``docs`` (doc_id, text).
+def _uncovered(candidates: Column, base: Column) -> Column:
+    """Those candidates that no base span overlaps.
 
-    Returns doc_id, base (credentials of known form) and spans (these and the
-    random strings that no known form covers), arrays of kind, start and end in
-    code points, in order.  Null and empty texts have none.  Other columns are
-    ignored and repeated rows are scanned alike.
+    Both go by place into one array, where the base spans before and after a candidate tell.
     """
+
+    def marked(spans: Column, is_base: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(is_base).alias("base")))
+
+    def apart(places: Column) -> Column:
+        before = _running(places, F.lit(0), lambda end, p: F.when(p["base"], F.greatest(end, p["end"])).otherwise(end))
+        after = F.reverse(_running(F.reverse(places), F.lit(2**31 - 1), lambda start, p: F.when(p["base"], p["start"]).otherwise(start)))
+        near = F.arrays_zip(places.alias("place"), before.alias("before"), after.alias("after"))
+        free = F.filter(near, lambda n: ~n["place"]["base"] & (n["before"] <= n["place"]["start"]) & (n["after"] >= n["place"]["end"]))
+        return F.transform(free, lambda n: n["place"])
+
+    return F.when(F.size(base) == 0, marked(candidates, False)).otherwise(_with(F.array_sort(F.concat(marked(base, True), marked(candidates, False))), apart))
+
+
+def _secrets(docs: DataFrame, kept: Column, false_share: float) -> DataFrame:
+    """``kept`` of each row of ``docs``, with base (credentials of known form) and spans (these and random strings)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     costs = pair_costs(docs)
     candidates = F.transform(
@@ -172,20 +220,33 @@ def scan(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
             F.floor(F.log2(F.length(p["value"]))).cast("int").alias("band"),
         ),
     )
-    found = docs.select("doc_id", base_spans(text).alias("base"), candidates.alias("candidates"))
+    found = docs.select(kept.alias("kept"), base_spans(text).alias("base"), candidates.alias("candidates"))
     found = tables.write_table(found, tables.new_location(docs.sparkSession, "secrets"))
     limits = _limits(found.select(F.inline("candidates")), false_share)
 
-    def random(c: Column) -> Column:
+    def strong(c: Column) -> Column:
         limit = F.lit(1000)
         for band, value in limits.items():
             limit = F.when(c["band"] == band, value).otherwise(limit)
-        return (c["strength"] >= limit) & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        return c["strength"] >= limit
 
     order = F.array(*map(F.lit, KINDS))
     base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), (F.array_position(order, b["kind"]) - 1).cast("int").alias("order"), b["end"].alias("end")))
-    more = F.transform(F.filter("candidates", random), lambda c: F.struct(c["start"].alias("start"), F.lit(3).alias("order"), c["end"].alias("end")))
-    return found.select("doc_id", "base", _in_order(F.concat(base, more)).alias("spans"))
+    found = found.withColumn("strong", F.filter("candidates", strong))
+    random = F.transform(_uncovered(F.col("strong"), F.col("base")), lambda c: F.struct(c["start"].alias("start"), F.lit(3).alias("order"), c["end"].alias("end")))
+    spans = F.when(F.size("strong") == 0, F.col("base")).otherwise(_in_order(F.concat(base, random)))
+    return found.select("kept", "base", spans.alias("spans"))
+
+
+def scan(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
+    """Find the secrets in ``docs`` (doc_id, text).
+
+    Returns doc_id, base (credentials of known form) and spans (these and the
+    random strings that no known form covers), arrays of kind, start and end in
+    code points, in order.  Null and empty texts have none.  Other columns are
+    ignored, ids may be null and repeated rows are scanned alike.
+    """
+    return _secrets(docs, F.col("doc_id"), false_share).withColumnRenamed("kept", "doc_id")
 
 
 def describe(spans: Column) -> Column:
@@ -196,17 +257,23 @@ def describe(spans: Column) -> Column:
 def redact(docs: DataFrame, mark: str = "[secret]", false_share: float = FALSE_SHARE) -> DataFrame:
     """Put ``mark`` in place of every secret in ``docs``; all rows and columns stay, clean texts as they are.
 
-    ``docs`` needs a unique doc_id.
+    Each row carries its own finds, so ids may be null or repeated.
     """
-    found = scan(docs, false_share).where(F.size("spans") > 0).select("doc_id", "spans")
-    text = F.col("row.text")
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("kept"))
-
-    def cut(total: Column, span: Column) -> Column:
-        """Overlapping spans share one mark."""
-        apart = span["start"] + 1 >= total["at"]
-        kept = F.concat(total["kept"], F.substring(text, total["at"], span["start"] + 1 - total["at"]), F.lit(mark))
-        return F.struct(F.greatest(total["at"], span["end"] + 1).alias("at"), F.when(apart, kept).otherwise(total["kept"]).alias("kept"))
-
-    clean = F.aggregate("spans", start, cut, lambda total: F.concat(total["kept"], F.substring(text, total["at"], F.length(text))))
-    return rows.unpack(rows.attach(docs, found), docs.columns, F.when(F.col("spans").isNull(), text).otherwise(clean))
+    found = _secrets(docs, F.struct(*(docs[name] for name in docs.columns)), false_share)
+
+    def clean(pieces: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            """Text between two places, found through the pieces that hold them."""
+            first, last = (F.floor(at / PIECE).cast("int") for at in (start, end))
+            near = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.substring(near, start - first * PIECE + 1, end - start)
+
+        # Overlapping spans share one mark.
+        ends = _running(F.col("spans"), F.lit(0), lambda end, span: F.greatest(end, span["end"]))
+        kept = F.zip_with("spans", ends, lambda span, end: F.when(span["start"] >= end, F.concat(part(end, span["start"]), F.lit(mark))).otherwise(""))
+        last = F.array_max(F.transform("spans", lambda span: span["end"]))
+        return F.concat(F.array_join(kept, ""), part(last, F.greatest(F.length(text), last)))
+
+    text = F.col("kept.text")
+    text = F.when(F.size("spans") > 0, _with(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), clean)).otherwise(text)
+    return found.select(*((text if name == "text" else F.col("kept")[name]).alias(name) for name in docs.columns))

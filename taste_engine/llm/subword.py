@@ -19,7 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
@@ -196,7 +196,7 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = StructType([docs.schema["doc_id"]]).add("token_ids", ArrayType(IntegerType())).add("decoded", BooleanType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, threads)
@@ -217,7 +217,7 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
                     }
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_type}, token_ids array<int>, decoded boolean")
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def decode_batch(tokenizer: Tokenizer, ids: list[list[int]]) -> list[str]:

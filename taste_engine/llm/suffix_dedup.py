@@ -119,8 +119,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Texts count as UTF-8; strings never cross documents and are judged on the
     input.  Returns doc_id, n_bytes, n_removed, n_spans (removed stretches) and
     kept (the remaining bytes, which may cut characters).  A null text is
-    empty.  ``docs`` needs a unique doc_id that is never null; other columns
-    are ignored.  ``length`` is more than the length of the short pieces.
+    empty.  A row without doc_id has no place in the order: it keeps all its
+    bytes and others aren't compared with it.  Rows that share a doc_id and a
+    text keep or lose the same bytes.  Other columns are ignored.  ``length`` is more than the length of the short pieces.
     """
     spark = docs.sparkSession
     number = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -152,6 +153,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
         for batch in batches:
+            batch = batch.filter(batch.column("doc_id").is_valid())
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 text = text.as_py()
                 keys, starts, ends = _stretches(text, length, seen.value)
@@ -203,9 +205,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, own in zip(batch.column("text"), batch.column("own"), strict=True):
+            for doc_id, text, own in zip(batch.column("doc_id"), batch.column("text"), batch.column("own"), strict=True):
                 text = text.as_py()
-                _, starts, ends = _stretches(text, length, seen.value)
+                _, starts, ends = _stretches(text if doc_id.is_valid else b"", length, seen.value)
                 change = np.zeros(len(text) + 1, np.int64)
                 change[starts] += 1
                 np.subtract.at(change, ends, 1)
