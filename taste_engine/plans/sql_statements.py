@@ -434,7 +434,17 @@ SELECT [a] AS if_liked, b AS then_liked, p.n AS n_users, p.n / x.n AS confidence
 FROM pairs p JOIN single x ON x.movieId = a JOIN single y ON y.movieId = b, users
 WHERE p.n * 500 >= users.n AND p.n * 10 >= x.n"""
 
+RATING_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) > 1800, true)::INTEGER AS opens
+  FROM ratings WHERE timestamp IS NOT NULL
+), numbered AS (SELECT *, sum(opens) OVER (PARTITION BY userId ORDER BY timestamp) AS session FROM marked)
+SELECT userId AS user_id, make_timestamp(min(timestamp) * 1000000) AS started_at, make_timestamp(max(timestamp) * 1000000) AS ended_at,
+       count(*) AS n_ratings, count(DISTINCT movieId) AS n_movies
+FROM numbered GROUP BY userId, session"""
+
 STATEMENTS = {
+    "stream_rating_sessions": RATING_SESSIONS_SQL,
     "weekly_charts": WEEKLY_CHARTS_SQL,
     "rating_report": RATING_REPORT_SQL,
     "tag_sentiment": TAG_SENTIMENT_SQL,

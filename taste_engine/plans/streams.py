@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taste_engine.sources.tables import input_key, load_catalog, stable_location
 from taste_engine.streaming import ratings_stream as rs
+from taste_engine.streaming import sessions
 
 
 def _folders(spark: SparkSession, name: str, base_dir: str):
@@ -63,3 +64,10 @@ def stream_latest_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out, checkpoint = _folders(spark, "latest_ratings", base_dir)
     rs.start_latest_ratings(_events(spark, base_dir), out, checkpoint)
     return rs.current_latest_ratings(spark, out)
+
+
+def stream_rating_sessions_job(spark: SparkSession, base_dir: str, gap: int = sessions.GAP) -> DataFrame:
+    """Each user's sittings, kept current; late ratings extend or join earlier ones.  ``gap`` is in seconds."""
+    out, checkpoint = _folders(spark, f"rating_sessions_{gap}", base_dir)
+    sessions.start_rating_sessions(_events(spark, base_dir), out, checkpoint, gap)
+    return sessions.current_rating_sessions(spark, out, gap)

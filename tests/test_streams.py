@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from taste_engine.operators import catalog, profiles, ratings
+from taste_engine.plans.sql_statements import RATING_SESSIONS_SQL
 from taste_engine.sources.tables import load_catalog, load_ratings
 from taste_engine.streaming import ratings_stream as rs
-from taste_engine.streaming import sinks
+from taste_engine.streaming import sessions, sinks
 
-from conftest import data_dir, rows_of
+from conftest import data_dir, duck, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +164,15 @@ def test_running_query_keeps_the_table_current(spark, split_source, tmp_path, od
     finally:
         query.stop()
     assert rows_of(rs.current_latest_ratings(spark, out)) == rows_of(ratings.latest_ratings(rated))
+
+
+def test_late_ratings_join_and_extend_sessions(spark, split_source, tmp_path):
+    out = _run_in_two_goes(spark, split_source, tmp_path, sessions.start_rating_sessions)
+    assert rows_of(sessions.current_rating_sessions(spark, out)) == sql_rows(duck(data_dir("odd")), RATING_SESSIONS_SQL)
+
+
+def test_a_late_rating_joins_two_sessions(spark):
+    # Made-up times: the rating at 1500 comes last and lies within reach of both others.
+    rows = spark.createDataFrame([(1, 0, 10, 5, 2), (1, 3000, 3000, 6, 1), (1, 1500, 1500, 5, 1), (2, 4801, 4801, None, 1)], sessions.SESSIONS_SCHEMA)
+    joined = sessions.join_sessions(rows, gap=1800)
+    assert rows_of(joined) == [(1, 0, 3000, 5, 3), (1, 0, 3000, 6, 1), (2, 4801, 4801, None, 1)]
