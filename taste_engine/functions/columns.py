@@ -6,6 +6,8 @@ whole-stage code generation.  Unicode composition (NFC) has no SQL built-in;
 on Arrow batches.
 """
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,8 +45,16 @@ def exact(rating: Column) -> Column:
 
 
 def exact_sum(rating: Column) -> Column:
-    """Sum of ratings that doesn't depend on the order of rows, as a sum of doubles does."""
-    return F.sum(exact(rating)).cast("decimal(38,6)")
+    """Sum of ratings that doesn't depend on the order of rows, as a sum of doubles does.
+
+    Half steps are added up as whole numbers, which is much cheaper than
+    decimals; only other values need these.
+    """
+    steps = rating * 2
+    on_scale = (F.abs(rating) <= 1000) & (steps == F.floor(steps))
+    halves = F.sum(F.when(on_scale, steps.cast("long"))).cast("decimal(20,0)") * F.lit(Decimal("0.5"))
+    others = F.sum(F.when(~on_scale, exact(rating)))
+    return F.coalesce(halves + others, halves, others).cast("decimal(38,6)")
 
 
 def mean_rating(rating_sum: Column, rating_n: Column) -> Column:
