@@ -11,8 +11,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from taste_engine.operators import recommend
 from taste_engine.plans import jobs
 from taste_engine.plans.sql_statements import STATEMENTS
+from taste_engine.sources.tables import load_catalog, load_ratings
 
 from conftest import data_dir, duck, rows_of, sql_rows
 
@@ -85,3 +87,17 @@ def test_hot_tables_are_hot(spark, hot_tables):
     total = ratings.count()
     assert ratings.where("movieId = 1").count() >= total / 3
     assert ratings.where("userId = 1").count() >= total / 3
+
+
+def test_an_active_user_is_shared_out_among_tasks(spark):
+    # Made up for the test: one user who has rated 300 movies, and one with two.
+    lists = spark.createDataFrame([(1, list(range(300))), (2, [5, 9])], "user_id long, movies array<long>")
+    pairs = recommend._movie_pairs(lists, 20)
+    assert pairs.distinct().count() == pairs.count() - 1 == 300 * 299 / 2
+    assert pairs.where("a >= b").count() == 0
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_similar_movies_are_the_same_for_any_block(spark):
+    movies, rated = load_catalog(spark, data_dir("odd")), load_ratings(spark, data_dir("odd"))
+    assert rows_of(recommend.similar_movies(movies, rated, block=2)) == rows_of(recommend.similar_movies(movies, rated))
