@@ -155,7 +155,7 @@ def new_location(spark: SparkSession, *parts: str) -> str:
 # Version of the layout of resumable state (stream checkpoints, stored segments,
 # batch-merged tables).  A release that changes what such state holds bumps it,
 # so a new release never resumes from state written by an incompatible one.
-STATE_LAYOUT = "state-2"
+STATE_LAYOUT = "state-3"
 
 
 def stable_location(spark: SparkSession, *parts: str) -> str:
@@ -201,6 +201,36 @@ def list_dirs(spark: SparkSession, path: str) -> list:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list:
+    """Names of the files of a folder, without hidden ones (empty when it does not exist)."""
+    fs, hpath = hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that shows up under its name only when it is whole."""
+    folder, name = path.rsplit("/", 1)
+    fs, unfinished = hadoop_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished)
+    out.write(text.encode("utf-8"))
+    out.close()
+    if path_exists(spark, path) or not fs.rename(unfinished, hadoop_path(spark, path)[1]):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Text of a small file."""
+    fs, hpath = hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A stored folder is complete when Spark's job commit left its ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -12,6 +12,7 @@ lateness count, and nothing has to stay in memory for them.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from taste_engine.operators import profiles
 from taste_engine.operators.catalog import TOTALS_SCHEMA, add_totals, rating_totals, stats_from_totals
 from taste_engine.operators.ratings import RATING_COLUMNS, RATING_SCHEMA, daily_rating_counts, latest_ratings
 from taste_engine.sources.schemas import RATINGS_RAW
-from taste_engine.sources.tables import hadoop_path, ratings_from_raw
+from taste_engine.sources.tables import hadoop_path, path_exists, ratings_from_raw
 from taste_engine.streaming.sinks import BatchLog, add_per_key
 
 COUNTS_SCHEMA = "user_id bigint, genre string, watches bigint"
@@ -53,14 +54,38 @@ def ratings_source(spark: SparkSession, base_dir: str):
     return base_dir, "ratings.parquet"
 
 
+def reject_replaced_files(spark: SparkSession, checkpoint: str) -> None:
+    """Raise an error when a file that a stream has read was written again since.
+
+    A file stream takes in every path once, so the new rows would be left out
+    without a word.  The stream's checkpoint tells which files it has read and
+    how old they were.
+    """
+    if not path_exists(spark, f"{checkpoint}/sources"):
+        return
+    # Paths on the local disk are written with one slash or three.
+    name = F.regexp_replace("path", "^file:/+", "file:/")
+    known = spark.read.schema("path string, timestamp long").json(f"{checkpoint}/sources", recursiveFileLookup=True).where("path is not null").select(name.alias("path"), "timestamp")
+    folders = [unquote(r.folder) for r in known.select(F.regexp_extract("path", "^(.*)/", 1).alias("folder")).distinct().collect()]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if folders:
+        # Only names and times are read, not the files.
+        files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+        present = files.select(F.col("_metadata.file_path").alias("path"), F.unix_millis("modificationTime").alias("written"))
+        replaced = present.withColumn("path", name).join(known, "path").where("written > timestamp").first()
+        if replaced:
+            raise ValueError(f"{replaced.path} was written again after the stream had read it; deliver new rows in new files or start with a new checkpoint")
+
+
 def for_each_batch(events: DataFrame, take_in: Callable[[DataFrame, int], None], checkpoint: str, interval=None):
     """Hand every micro-batch to ``take_in``.
 
     Without ``interval``: process everything available, then stop (the
     checkpoint lets a later run continue) and return None.  With an interval
     such as ``"1 minute"``: keep running with that trigger and return the
-    ``StreamingQuery``.
+    ``StreamingQuery``.  Files that were replaced since they were read are an error.
     """
+    reject_replaced_files(events.sparkSession, checkpoint)
     writer = events.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
     if interval:
         return writer.trigger(processingTime=interval).start()

@@ -146,7 +146,48 @@ def test_rows_are_rewritten_once_for_each_tier(spark, tmp_path, fan):
         log.write(spark.createDataFrame([(1, 1)], "k bigint, n bigint"), key)
     assert log.read(spark).first().n == 9
     assert [(p.first, p.last, p.tier) for p in log.live(spark)] == [(1, 8, 3), (9, 9, 0)]
-    assert sum(p.first == 1 for p in log.parts(spark)) == 4
+    assert sum(name.startswith("part=00000001-") for name in os.listdir(log.path)) == 4
+
+
+def test_storage_calls_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    log = sinks.BatchLog(str(tmp_path / "log"), "k bigint, n bigint", sinks.add_per_key(["k"], ["n"]))
+    calls = []
+    for name in ("list_files", "read_text", "write_text"):
+        monkeypatch.setattr(sinks, name, lambda *args, name=name, call=getattr(sinks, name): calls.append(name) or call(*args))
+    one = spark.createDataFrame([(1, 1)], "k bigint, n bigint").coalesce(1)
+    for key in range(20):
+        calls.clear()
+        log.write(one, key)
+        assert calls == ["list_files", *["read_text"] * (key > 0), "write_text"]
+    assert log.read(spark).first().n == 20
+
+
+def test_an_unfinished_batch_is_never_read(spark, tmp_path, monkeypatch):
+    log = sinks.BatchLog(str(tmp_path / "log"), "k bigint, n bigint", sinks.add_per_key(["k"], ["n"]))
+    one = spark.createDataFrame([(1, 1)], "k bigint, n bigint")
+    log.write(one, "a")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "write_text", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            log.write(one, "b")
+    assert log.read(spark).first().n == 1 and log.keys(spark) == ["a"]
+    log.write(one, "b")
+    assert log.read(spark).first().n == 2 and log.keys(spark) == ["a", "b"]
+
+
+def test_a_replaced_file_is_an_error(spark, tmp_path):
+    incoming, out, checkpoint = (str(tmp_path / name) for name in ("in coming", "out", "checkpoint"))
+    raw = "userId bigint, movieId bigint, rating double, timestamp bigint"
+    spark.createDataFrame([(1, 1, 3.0, 1)], raw).coalesce(1).write.parquet(incoming)
+    for _ in range(2):
+        rs.start_latest_ratings(_stream(spark, incoming), out, checkpoint)
+    spark.createDataFrame([(2, 1, 3.0, 1)], raw).coalesce(1).write.mode("append").parquet(incoming)
+    rs.start_latest_ratings(_stream(spark, incoming), out, checkpoint)
+    [file, _] = [entry.path for entry in os.scandir(incoming) if entry.name.endswith(".parquet")]
+    later = os.stat(file).st_mtime + 60
+    os.utime(file, (later, later))
+    with pytest.raises(ValueError, match="written again"):
+        rs.start_latest_ratings(_stream(spark, incoming), out, checkpoint)
 
 
 def test_running_query_keeps_the_table_current(spark, split_source, tmp_path, odd):
