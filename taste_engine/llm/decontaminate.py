@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from taste_engine.sources import tables
+
 WINDOW = 10
 # A document goes when more than this share of its words comes from test items.
 MAX_COVERAGE = 0.5
@@ -135,7 +137,8 @@ def _automaton_inputs(items: DataFrame, limit: int) -> Iterator[list]:
             group, size = [], 0
         group.append((name, words))
         size += len(words)
-    yield group
+    if group:
+        yield group
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
@@ -158,9 +161,12 @@ def _marked(docs: DataFrame, items: DataFrame, window: int, automaton_words: int
         "doc_id", F.col("text").cast("binary").alias("text"), F.lit(0).alias("n_words"),
         F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"),
     )
-    groups = list(_automaton_inputs(items, automaton_words))
-    for number, group in enumerate(groups):
-        last = number == len(groups) - 1
+    # The items come one group at a time, so the driver never holds more than two groups.
+    groups = _automaton_inputs(items, automaton_words)
+    following, number = next(groups, []), 0
+    while following is not None:
+        group, following = following, next(groups, None)
+        last = following is None
         shared = spark.sparkContext.broadcast(group)
 
         def mark(batches: Iterator[pa.RecordBatch], shared=shared, number=number, last=last) -> Iterator[pa.RecordBatch]:
@@ -190,6 +196,11 @@ def _marked(docs: DataFrame, items: DataFrame, window: int, automaton_words: int
 
         columns = found.columns if keep_text or not last else [name for name in found.columns if name != "text"]
         found = found.mapInArrow(mark, StructType([StructField(name, found.schema[name].dataType) for name in columns]))
+        if not last:
+            # Stored, so that this group can go before the next one comes.
+            found = tables.write_table(found, tables.new_location(spark, "leaks"))
+            shared.destroy()
+            number += 1
     return found
 
 
