@@ -7,8 +7,9 @@ compressed blocks; each index file ends with a sparse directory of its blocks.
 in a file's directory, then in one block.  ``read_records`` reads just the
 bytes of the records that were found.
 
-Archives go to a folder that all executors share, by any file system that
-Arrow opens from a URI (``file``, ``hdfs``, ``s3``, ``gs``).  Every attempt of
+Archives go to a folder that all executors share.  Its path means what it means
+to Spark: without a scheme it lies in the default file system, and ``s3a`` works
+as well as ``file``, ``hdfs`` and ``gs``.  Every attempt of
 a task writes files of its own and only those of finished tasks are listed, so
 lost executors leave no broken or repeated records behind.
 """
@@ -19,13 +20,14 @@ import gzip
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taste_engine.llm import urls
@@ -48,8 +50,24 @@ class Index:
     files: tuple
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder's URI with its scheme, as Spark resolves it."""
+    system, path = tables.hadoop_path(spark, folder)
+    return system.makeQualified(path).toUri().toString()
+
+
+def arrow_uri(uri: str) -> str:
+    """The same place by the name that Arrow knows it by: it has one scheme for S3, Spark has three."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def _file_system(uri: str):
-    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
+
+
+def _tasks(spark: SparkSession) -> int:
+    """Tasks for rows that are few bytes each but much work; a stated number keeps Spark from merging them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _open(uri: str):
@@ -108,6 +126,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
     ignored; an empty table gives no captures.
     """
     spark = pages.sparkSession
+    folder = full_uri(spark, folder)
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     wide = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"), F.octet_length(html).alias("payload_bytes"))
     originals = (
@@ -162,6 +181,7 @@ def build_index(captures: DataFrame, folder: str, block_captures: int = BLOCK_CA
     The driver keeps one entry for each file, and there are at most as many
     files as shuffle partitions.
     """
+    folder = full_uri(captures.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uri = out = None
@@ -263,7 +283,7 @@ def locate(index: Index, wanted: DataFrame) -> DataFrame:
             )
 
     keys = wanted.select(urls.sort_key(F.col("url")).alias("url_key"), F.coalesce("page_id", F.lit(NO_ID)).alias("page_id"))
-    ordered = keys.distinct().repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
+    ordered = keys.distinct().repartitionByRange(_tasks(wanted.sparkSession), "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
     return ordered.mapInArrow(find, _LOCATION)
 
 
@@ -315,7 +335,7 @@ def read_records(locations: DataFrame, with_payload: bool = True) -> DataFrame:
                     )
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    ordered = locations.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    ordered = locations.repartitionByRange(_tasks(locations.sparkSession), "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(
         read,
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary",

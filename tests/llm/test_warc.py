@@ -59,3 +59,19 @@ def test_unknown_pages_are_not_found(spark):
     with tempfile.TemporaryDirectory() as folder:
         index = warc.build_index(warc.write_archives(pages, folder), folder)
         assert warc.locate(index, pages.withColumn("page_id", F.col("page_id") + 100)).count() == 0
+
+
+def test_paths_mean_what_they_mean_to_spark(spark):
+    assert warc.full_uri(spark, "/data/a b") == "file:///data/a%20b"
+    assert warc._file_system("file:///data/a%20b")[1] == "/data/a b"
+    assert warc.arrow_uri("s3a://pages/archive") == "s3://pages/archive"
+
+
+def test_lookups_and_reads_use_many_tasks(spark):
+    rows = [(n, f"http://host{n % 7}.example.com/{n}", f"page {n}") for n in range(2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    with tempfile.TemporaryDirectory() as folder:
+        index = warc.build_index(warc.write_archives(pages, folder), folder)
+        found = warc.locate(index, pages)
+        assert found.select(F.spark_partition_id()).distinct().count() > 4
+        assert warc.read_records(found).select("page_id", F.spark_partition_id().alias("task")).agg(F.count_distinct("page_id"), F.count_distinct("task") > 4).first() == (2000, True)
