@@ -36,17 +36,21 @@ class _Text:
         self.hashes = hashing.word_hashes(self.text, self.starts, self.ends)
 
     def level_hashes(self, level: int, passed: list[RepeatFilter]) -> np.ndarray:
-        """Hashes of the windows of a level, of those that lie in surviving stretches."""
+        """Hashes of the windows of one of the first two levels, of those that lie in surviving stretches."""
         size = _levels(self.window)[level]
         hashes = hashing.windows(self.hashes, size)
         if level == 0:
             return hashes[hashing.anchors(hashes, self.window - size + 1)]
-        alive = self.survivors(passed)
-        if level == 2:
-            return hashes[alive]
         # Both halves of a stretch count.
+        alive = self.survivors(passed)
         return hashes[np.union1d(alive, alive + self.window - size)]
 
+    def stretches(self, passed: list[RepeatFilter]) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes, 128 bits together, of every surviving stretch of the wanted length."""
+        alive = self.survivors(passed)
+        others = hashing.mix(self.hashes + np.uint64(1))
+        return hashing.windows(self.hashes, self.window)[alive], hashing.windows(others, self.window)[alive]
+
     def survivors(self, passed: list[RepeatFilter]) -> np.ndarray:
         """Starts of the stretches of the wanted length that all levels so far let pass."""
         if len(self.hashes) < self.window:
@@ -121,14 +125,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def _first_documents(texts: DataFrame, window: int, passed: list) -> DataFrame:
     """For each document, the packed hashes of surviving stretches that no smaller doc_id has.
 
-    Tasks first reduce their own stretches to one document each, so that a
+    Documents are matched by 128 bits for each stretch.  Half of them is enough
+    to tell the stretches of one document apart, so only these go back.  Tasks first reduce their own stretches to one document each, so that a
     frequent stretch reaches its bucket once from each task.
     """
     spark = texts.sparkSession
     number = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def pack(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        hashes, ids = _smallest(hashes, ids)
+    def pack(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        hashes, checks, ids = _smallest(hashes, checks, ids)
         buckets = (hashes % np.uint64(number)).astype(np.int64)
         order = np.argsort(buckets, kind="stable")
         edges = np.searchsorted(buckets[order], np.arange(number + 1))
@@ -137,40 +142,41 @@ def _first_documents(texts: DataFrame, window: int, passed: list) -> DataFrame:
             {
                 "bucket": np.arange(number, dtype=np.int32),
                 "hashes": pa.array([hashes[part].tobytes() for part in parts], pa.binary()),
+                "checks": pa.array([checks[part].tobytes() for part in parts], pa.binary()),
                 "ids": pa.array([ids[part].tobytes() for part in parts], pa.binary()),
             }
         )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = [p.value for p in passed]
-        hashes, ids, size = [], [], 0
+        gathered, size = [], 0
         for batch in batches:
             batch = batch.filter(batch.column("doc_id").is_valid())
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                hashes.append(_Text(text.as_py(), window).level_hashes(2, filters))
-                ids.append(np.full(len(hashes[-1]), doc_id))
-                size += len(ids[-1])
+                hashes, checks = _Text(text.as_py(), window).stretches(filters)
+                gathered.append((hashes, checks, np.full(len(hashes), doc_id)))
+                size += len(hashes)
                 if size >= GATHERED:
-                    yield pack(np.concatenate(hashes), np.concatenate(ids))
-                    hashes, ids, size = [], [], 0
+                    yield pack(*map(np.concatenate, zip(*gathered, strict=True)))
+                    gathered, size = [], 0
         if size:
-            yield pack(np.concatenate(hashes), np.concatenate(ids))
+            yield pack(*map(np.concatenate, zip(*gathered, strict=True)))
 
     def first(group: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(group.column("hashes").to_pylist()), np.uint64)
+        hashes, checks = (np.frombuffer(b"".join(group.column(name).to_pylist()), np.uint64) for name in ("hashes", "checks"))
         ids = np.frombuffer(b"".join(group.column("ids").to_pylist()), np.int64)
-        hashes, ids = _smallest(hashes, ids)
+        hashes, _, ids = _smallest(hashes, checks, ids)
         return replies.pack(ids, hashes, number)
 
-    parts = texts.mapInArrow(gather, "bucket int, hashes binary, ids binary")
+    parts = texts.mapInArrow(gather, "bucket int, hashes binary, checks binary, ids binary")
     found = parts.groupBy("bucket").applyInArrow(first, replies.SCHEMA)
     return tables.write_table(replies.by_document(found), tables.new_location(spark, "passages"))
 
 
-def _smallest(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash once, with its smallest id."""
-    order = np.lexsort((ids, hashes))
-    hashes, ids = hashes[order], ids[order]
+def _smallest(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of hashes once, with its smallest id."""
+    order = np.lexsort((ids, checks, hashes))
+    hashes, checks, ids = hashes[order], checks[order], ids[order]
     new = np.ones(len(hashes), bool)
-    new[1:] = hashes[1:] != hashes[:-1]
-    return hashes[new], ids[new]
+    new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+    return hashes[new], checks[new], ids[new]

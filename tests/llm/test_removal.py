@@ -41,6 +41,12 @@ def test_passages(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
 
 
+def test_stretches_that_share_one_hash_stay_apart():
+    hashes, checks, ids = np.array([[7, 1, 4], [7, 2, 3], [7, 1, 2], [5, 1, 9]], np.uint64).T
+    found = repeated_windows._smallest(hashes, checks, ids)
+    assert np.array(found).T.tolist() == [[5, 1, 9], [7, 1, 2], [7, 2, 3]]
+
+
 def test_bytes(spark):
     rows = made_up(lambda rng: rng.choice("abcdefghijklmnopqrstuvwxyz é"), 80, 4)
     found = suffix_dedup.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), length=30).collect()
