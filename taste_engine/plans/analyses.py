@@ -1,13 +1,14 @@
-"""Runnable analyses over a folder of tables: predictions, segment counts, charts, reports and rules.
+"""Runnable analyses over a folder of tables: predictions, segment counts, charts, reports, rules and erasure.
 
 They take the same arguments as those in ``plans.jobs``.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taste_engine.operators import activity, catalog, liked, predict, profiles, results, segments, tags
+from taste_engine.operators import activity, catalog, erase, liked, nearby, predict, profiles, reach, results, segments, shifts, tags
 from taste_engine.sources import tables
 from taste_engine.sources.tables import new_location, write_table
 
@@ -36,7 +37,7 @@ def choose_segment_count_job(spark: SparkSession, base_dir: str, ks=(4, 8, 12, 1
 
 
 def build_tables(spark: SparkSession, exports: str, out: str) -> dict[str, DataFrame]:
-    """Read the CSV exports of a folder once and store in ``out`` every table that lookups read."""
+    """Read the delivered tables of a folder (CSV or Parquet) once and store in ``out`` every table that lookups read."""
     built = {}
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -86,3 +87,49 @@ def tag_sentiment_job(spark: SparkSession, base_dir: str, out=None) -> DataFrame
 def liked_together_job(spark: SparkSession, base_dir: str, min_share: float = 0.002, min_confidence: float = 0.1) -> DataFrame:
     """Rules that tell which movie users also like who like certain others."""
     return liked.liked_together(tables.load_catalog(spark, base_dir), tables.load_ratings(spark, base_dir), min_share, min_confidence)
+
+
+# The winters whose reach is reported, 1 December to 31 January, and all years together.
+WINTERS = [(date(year, 12, 1), date(year + 1, 1, 31)) for year in range(1996, 2024)]
+ALL_YEARS = (date(1996, 1, 1), date(2024, 12, 31))
+
+
+def genre_reach_job(spark: SparkSession, base_dir: str, spans=(*WINTERS, ALL_YEARS), out=None) -> DataFrame:
+    """How many different users rated movies of each genre in each span of days, about.
+
+    ``out`` (a new folder by default) receives the daily summaries, from which
+    ``operators.reach.reach`` answers any other span without reading ratings again.
+    """
+    daily = reach.daily_raters(tables.load_catalog(spark, base_dir), tables.load_ratings(spark, base_dir))
+    # In order of days, so that a span reads few row groups.
+    return reach.reach(write_table(daily.sort("day"), out or new_location(spark, "daily_raters")), spans)
+
+
+def rating_shifts_job(spark: SparkSession, base_dir: str, penalty: float = 3.0) -> DataFrame:
+    """Periods of steady mean in each movie's rating history, to see when ratings rose or fell."""
+    return shifts.rating_shifts(tables.load_ratings(spark, base_dir), penalty)
+
+
+def movies_near_taste_job(spark: SparkSession, base_dir: str, users=(1, 2, 3, 4, 5), restart: float = 0.5) -> DataFrame:
+    """Unseen movies for the listed users, by how often a random walk over who rated what comes by."""
+    movies, rated = tables.load_catalog(spark, base_dir), tables.load_ratings(spark, base_dir)
+    return nearby.movies_near_taste(movies, rated, users, new_location(spark, "near_taste"), restart)
+
+
+def forget_users_job(spark: SparkSession, base_dir: str, users=(1, 2, 3), out=None) -> DataFrame:
+    """Erase users from the stored tables and report the movies whose statistics changed.
+
+    The tables are first built from the folder, which stays as it is.  ``out``
+    (a new folder by default) receives them without the users; the first build,
+    made by this run, is deleted, so that no stored file holds the erased rows.
+    """
+    first = new_location(spark, "before_erasure")
+    before = build_tables(spark, base_dir, first)
+    out = out or new_location(spark, "after_erasure")
+    after = erase.erase_users(before, users, f"{out}/tables")
+    for name in set(before) - set(erase.PER_USER) - {"movie_stats"}:
+        write_table(before[name], f"{out}/tables/{name}")
+    report = write_table(erase.changed_movies(before["movie_stats"], after["movie_stats"]), f"{out}/changed_movies")
+    files, path = tables.hadoop_path(spark, first)
+    files.delete(path, True)
+    return report

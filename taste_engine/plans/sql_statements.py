@@ -443,7 +443,28 @@ SELECT userId AS user_id, make_timestamp(min(timestamp) * 1000000) AS started_at
        count(*) AS n_ratings, count(DISTINCT movieId) AS n_movies
 FROM numbered GROUP BY userId, session"""
 
+# Users per span and genre, counted exactly; the job estimates them.
+GENRE_REACH_SQL = """
+WITH span AS (
+  SELECT make_date(y, 12, 1) AS from_day, make_date(y + 1, 1, 31) AS to_day FROM range(1996, 2024) t(y)
+  UNION ALL SELECT DATE '1996-01-01', DATE '2024-12-31'
+), lab AS (SELECT DISTINCT movieId, unnest(string_split(genres, '|')) AS genre FROM movies),
+rated AS (SELECT DISTINCT userId, movieId, DATE '1970-01-01' + floor(timestamp / 86400)::INTEGER AS day FROM ratings WHERE timestamp IS NOT NULL)
+SELECT from_day, to_day, genre, count(DISTINCT userId) FROM rated JOIN lab USING (movieId) JOIN span ON day BETWEEN from_day AND to_day GROUP BY ALL"""
+
+# Statistics of the movies that users 1 to 3 rated, with and without these users.
+FORGET_USERS_SQL = _with(_CATALOG, _TOTALS, _STATS) + """,
+kept AS (
+  SELECT movieId AS movie_id, count(*) AS watches, sum(rating) AS rating_sum, count(rating) AS rating_n
+  FROM ratings WHERE userId NOT IN (1, 2, 3) GROUP BY movieId
+)
+SELECT s.movie_id, s.watches, coalesce(k.watches, 0), s.avg_rating,
+       CASE WHEN k.rating_n > 0 THEN round((k.rating_sum / k.rating_n)::DECIMAL(24, 9), 1)::DOUBLE ELSE 0.0 END
+FROM stats s LEFT JOIN kept k USING (movie_id)
+WHERE s.movie_id IN (SELECT movieId FROM ratings WHERE userId IN (1, 2, 3))"""
+
 STATEMENTS = {
+    "forget_users": FORGET_USERS_SQL,
     "stream_rating_sessions": RATING_SESSIONS_SQL,
     "weekly_charts": WEEKLY_CHARTS_SQL,
     "rating_report": RATING_REPORT_SQL,

@@ -8,6 +8,7 @@ from taste_engine.plans.sql_statements import STATEMENTS
 from conftest import data_dir, duck, rows_of, sql_rows
 
 JOBS = {
+    "forget_users": analyses.forget_users_job,
     "stream_rating_sessions": streams.stream_rating_sessions_job,
     "weekly_charts": analyses.weekly_charts_job,
     "rating_report": analyses.rating_report_job,
