@@ -101,8 +101,8 @@ def genre_reach_job(spark: SparkSession, base_dir: str, spans=(*WINTERS, ALL_YEA
     ``operators.reach.reach`` answers any other span without reading ratings again.
     """
     daily = reach.daily_raters(tables.load_catalog(spark, base_dir), tables.load_ratings(spark, base_dir))
-    # In order of days, so that a span reads few row groups.
-    return reach.reach(write_table(daily.sort("day"), out or new_location(spark, "daily_raters")), spans)
+    # In order of days within each file, so that a span reads few row groups.
+    return reach.reach(write_table(daily.sortWithinPartitions("day"), out or new_location(spark, "daily_raters")), spans)
 
 
 def rating_shifts_job(spark: SparkSession, base_dir: str, penalty: float = 3.0) -> DataFrame:

@@ -72,7 +72,7 @@ def test_shifts_find_a_planted_change_and_leave_steady_movies_alone(spark):
     assert shifts.rating_shifts(spark.createDataFrame([], RATINGS)).count() == 0
 
 
-def test_walks_equal_the_solved_equations(spark, tmp_path, monkeypatch, restart=0.6):
+def test_walks_equal_the_solved_equations(spark, tmp_path, monkeypatch, restart=0.8):
     """A chain of users and movies makes some movies hard to reach; user 90 and movie 90 are apart from all others."""
     linked = {(u, m) for u in range(25) for m in range(20) if (u * m + u) % 7 == 0} | {(u, 20 + u) for u in range(5)} | {(30, 20), (30, 40), (31, 40), (31, 41), (90, 90)}
     rows = [(u, m, None if u % 3 else 4.0, 1) for u, m in sorted(linked)] * 2 + [(1, 999, 3.0, 1), (1, None, 3.0, 1), (77, 999, 3.0, 1)]
