@@ -1,10 +1,9 @@
 """Reports on what was rated when: weekly charts, subtotals by genre and month, and how tagged movies were liked."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taste_engine.functions.columns import exact, exact_sum, mean_rating, normalized_tag, utc_date
-from taste_engine.operators.catalog import movie_labels
 
 
 def weekly_charts(catalog: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -37,29 +36,42 @@ def rating_report(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     null year all time.  A rating of a movie with several genres counts in each
     of them, but once in the total.
 
-    Ratings are first added up per movie and month, and users reduced to one
-    row per genre and month, before the subtotals multiply the rows.
+    Each movie's and each user's months are looked at in order, once, and the
+    first of a year and the first of all are marked.  So distinct movies and
+    users of every subtotal are sums over a small table of genres and months.
     """
     day = utc_date(F.col("rated_at"))
     months = [F.year(day).alias("year"), F.month(day).alias("month")]
-    rated = ratings.where("rated_at is not null").select("user_id", "movie_id", "rating", *months)
-    every = catalog.select("movie_id", F.lit(None).cast("string").alias("genre"))
-    labels = movie_labels(catalog).union(every)
-    sets = [("genre", "year", "month"), ("genre", "year"), ("genre",)]
+    rated = ratings.where("rated_at is not null and movie_id is not null").select("user_id", "movie_id", "rating", *months)
+    # The null stands for all genres together.
+    labels = catalog.select("movie_id", F.concat(F.array_distinct(F.coalesce("genres", F.array())), F.array(F.lit(None).cast("string"))).alias("labels"))
     keys = ["genre", "year", "month"]
 
     per_movie = rated.groupBy("movie_id", "year", "month").agg(
-        F.count("*").alias("n"), exact_sum(F.col("rating")).alias("rating_sum"), F.count(exact(F.col("rating"))).alias("rating_n")
+        F.count("*").alias("n_ratings"), exact_sum(F.col("rating")).alias("rating_sum"), F.count(exact(F.col("rating"))).alias("rating_n")
     )
-    volumes = per_movie.join(labels, "movie_id").groupingSets(sets, *keys).agg(
-        F.sum("n").alias("n_ratings"), F.lit(0).cast("long").alias("n_users"), F.count_distinct("movie_id").alias("n_movies"),
-        F.sum("rating_sum").cast("decimal(38,6)").alias("rating_sum"), F.sum("rating_n").alias("rating_n"),
-    )
-    users = rated.select("user_id", "movie_id", "year", "month").distinct().join(labels, "movie_id").select("user_id", *keys).distinct()
-    nothing = [F.lit(0).cast(kind).alias(name) for name, kind in (("n_movies", "long"), ("rating_sum", "decimal(38,6)"), ("rating_n", "long"))]
-    users = users.groupingSets(sets, *keys).agg(F.lit(0).cast("long").alias("n_ratings"), F.count_distinct("user_id").alias("n_users"), *nothing)
-    totals = volumes.union(users).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_ratings", "n_users", "n_movies", "rating_sum", "rating_n")))
-    return totals.select(*keys, "n_ratings", "n_users", "n_movies", mean_rating(F.col("rating_sum"), F.col("rating_n")).alias("avg_rating"))
+    # Both tables are dealt by movie or user before labels multiply their rows, which then stay where they are.
+    per_movie = per_movie.repartition("movie_id").join(labels, "movie_id").withColumn("genre", F.explode("labels"))
+    sums = [F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").cast("decimal(38,6)").alias("rating_sum"), F.sum("rating_n").alias("rating_n")]
+    movies = _count_new(per_movie, "movie_id", keys, "movies", *sums)
+    per_user = rated.where("user_id is not null").join(labels, "movie_id").select("user_id", "labels", "year", "month").repartition("user_id")
+    users = _count_new(per_user.select("user_id", F.explode("labels").alias("genre"), "year", "month").distinct(), "user_id", keys, "users")
+
+    def distinct(name: str) -> Column:
+        of_month, of_year, of_all = (F.coalesce(F.sum(f"{name}_{span}"), F.lit(0)) for span in ("month", "year", "all"))
+        return F.when(F.grouping("month") == 0, of_month).when(F.grouping("year") == 0, of_year).otherwise(of_all).alias(f"n_{name}")
+
+    report = movies.unionByName(users, allowMissingColumns=True).groupingSets([keys, keys[:2], keys[:1]], *keys).agg(*sums, distinct("users"), distinct("movies"))
+    return report.select(*keys, "n_ratings", "n_users", "n_movies", mean_rating(F.col("rating_sum"), F.col("rating_n")).alias("avg_rating"))
+
+
+def _count_new(rows: DataFrame, who: str, keys: list[str], name: str, *sums: Column) -> DataFrame:
+    """Per genre, year and month: how many of ``who`` come up, come up first in that year, and come up first of all."""
+    in_order = Window.partitionBy(who, "genre").orderBy("year", "month")
+    rows = rows.withColumns({"last_year": F.lag("year").over(in_order), "last_month": F.lag("month").over(in_order)})
+    other_year = F.col("last_year").isNull() | (F.col("last_year") != F.col("year"))
+    new = {"month": other_year | (F.col("last_month") != F.col("month")), "year": other_year, "all": F.col("last_year").isNull()}
+    return rows.groupBy(*keys).agg(*sums, *(F.count_if(first).alias(f"{name}_{span}") for span, first in new.items()))
 
 
 def rated_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taste_engine.operators import recommend
-from taste_engine.plans import jobs
+from taste_engine.plans import analyses, jobs
 from taste_engine.plans.sql_statements import STATEMENTS
 from taste_engine.sources.tables import load_catalog, load_ratings
 
@@ -101,3 +101,10 @@ def test_an_active_user_is_shared_out_among_tasks(spark):
 def test_similar_movies_are_the_same_for_any_block(spark):
     movies, rated = load_catalog(spark, data_dir("odd")), load_ratings(spark, data_dir("odd"))
     assert rows_of(recommend.similar_movies(movies, rated, block=2)) == rows_of(recommend.similar_movies(movies, rated))
+
+
+def test_report_multiplies_no_ratings_for_its_subtotals(spark):
+    """Subtotals come from the small table by genre and month, so one step, the last, multiplies rows."""
+    base = data_dir("sf0.001")
+    plan = analyses.rating_report_job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand ") == 1 and plan.index("Expand ") < plan.index("Union")
