@@ -5,8 +5,11 @@ the radius that covers its points, which bounds every inner product between
 two nodes.  A pair of nodes is skipped when its bound can't reach the worst
 k-th score that any query below the first node has so far.
 
-Data and queries are dealt into blocks of bounded size; every block of queries
-meets every block of data, and the best of all blocks are merged per query.
+Data and queries are dealt into groups that fit a task, and every group of
+queries meets every group of data in one task.  There both are searched in
+blocks, each query keeping its best scores from block to block, and the best of
+all groups are merged per query.  Groups are large, so that a vector is sent to
+few tasks however many there are.
 """
 
 from collections.abc import Iterator
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 DATA_BLOCK = 4096
 QUERY_BLOCK = 2048
+# Vectors of either kind that one task holds at most, about.
+GROUP = 131_072
 LEAF = 48
 # Below any score, for places that no candidate has filled yet.
 NOTHING = np.iinfo(np.int64).min
@@ -74,20 +79,20 @@ class CoverTree:
         return node
 
 
-def dual_tree_search(queries, query_ids, points, point_ids, k: int) -> tuple[np.ndarray, np.ndarray]:
+def dual_tree_search(queries, query_ids, points, point_ids, k: int, found=None, query_tree: CoverTree | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of the ``k`` best points of each query, ties to the smaller id.
 
     A point with the query's own id is left out.  Unfilled places hold
-    ``NOTHING``.  Rows are whole numbers, so scores are exact.
+    ``NOTHING``.  Rows are whole numbers, so scores are exact.  ``found``, the
+    result for other points, is brought up to date in place.
     """
-    best = np.full((len(queries), k), NOTHING)
-    best_ids = np.zeros((len(queries), k), np.int64)
+    best, best_ids = found or (np.full((len(queries), k), NOTHING), np.zeros((len(queries), k), np.int64))
     if not len(queries) or not len(points):
         return best, best_ids
-    query_tree, tree = CoverTree(queries.astype(float)), CoverTree(points.astype(float))
-    # Sums of products below 2**53 are exact as doubles, which multiply much faster.
+    query_tree, tree = query_tree or CoverTree(queries.astype(float)), CoverTree(points.astype(float))
+    # Sums of products below 2**24 are exact as floats and those below 2**53 as doubles, which multiply much faster.
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(points).max(initial=0)) * queries.shape[1]
-    number = np.float64 if largest < 2**53 else np.int64
+    number = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
     exact_queries, exact_points = queries.astype(number), points.astype(number)
 
     def compare(query_rows: np.ndarray, rows: np.ndarray) -> None:
@@ -132,11 +137,10 @@ def whole_numbers(vector: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _blocks(rows: DataFrame, size: int, count: int, name: str) -> DataFrame:
-    """Rows dealt by hash into about ``count / size`` blocks, one row each: ids and all components in a row."""
-    number = max(1, -(-count // size))
-    packed = rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(number)).cast("int").alias(name)).agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
-    return packed.select(name, F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.vector").alias(f"{name}_values"))
+def _dealt(rows: DataFrame, number: int, name: str, others: int, other: str) -> DataFrame:
+    """Rows dealt by hash into ``number`` groups, once for each group of the other kind."""
+    own = F.pmod(F.xxhash64("id"), F.lit(number)).cast("int").alias(name)
+    return rows.select("id", "vector", own, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
 
 def top_k(data: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -155,24 +159,35 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     sizes = [rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first() for rows in (data, queries)]
     width = max(1, sizes[0][1], sizes[1][1])
     padded = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
-    data_blocks = _blocks(data.withColumn("vector", padded), DATA_BLOCK, sizes[0][0], "data")
-    query_blocks = _blocks(queries.withColumn("vector", padded), QUERY_BLOCK, sizes[1][0], "query")
-    everywhere = F.sequence(F.lit(0), F.lit(max(1, -(-sizes[0][0] // DATA_BLOCK)) - 1))
-    pairs = query_blocks.withColumn("data", F.explode(everywhere)).join(data_blocks, "data")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                ids, values, query_ids, query_values = (
-                    batch.column(name)[at].values.to_numpy() for name in ("data_ids", "data_values", "query_ids", "query_values")
-                )
-                scores, found = dual_tree_search(query_values.reshape(-1, width), query_ids, values.reshape(-1, width), ids, k)
-                filled = scores != NOTHING
-                repeated = np.broadcast_to(query_ids[:, None], scores.shape)
-                yield pa.RecordBatch.from_pydict({"query_id": repeated[filled], "id": found[filled], "score": scores[filled]})
-
-    # Spread by number, since a few megabytes of blocks hold much work.
-    spread = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    found = spread.mapInArrow(search, "query_id long, id long, score long")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Enough groups for all tasks as long as each fills a block.
+    data_groups = max(1, -(-sizes[0][0] // GROUP), min(tasks, -(-sizes[0][0] // DATA_BLOCK)))
+    query_groups = max(1, -(-sizes[1][0] // GROUP))
+    keys = ["data", "query"]
+    dealt = _dealt(data.withColumn("vector", padded), data_groups, "data", query_groups, "query").groupBy(*keys)
+    asked = _dealt(queries.withColumn("vector", padded), query_groups, "query", data_groups, "data").groupBy(*keys)
+
+    def blocks(group: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(group), size):
+            block = group.slice(at, size).combine_chunks()
+            vectors = block.column("vector").combine_chunks()
+            yield block.column("id").to_numpy(), vectors.flatten().to_numpy().reshape(-1, width)
+
+    def search(points: pa.Table, asked: pa.Table) -> pa.Table:
+        waiting = []
+        for query_ids, vectors in blocks(asked, QUERY_BLOCK):
+            nothing = np.full((len(vectors), k), NOTHING), np.zeros((len(vectors), k), np.int64)
+            waiting.append((vectors, query_ids, nothing, CoverTree(vectors.astype(float))))
+        for ids, block in blocks(points, DATA_BLOCK) if waiting else ():
+            for vectors, query_ids, found, tree in waiting:
+                dual_tree_search(vectors, query_ids, block, ids, k, found, tree)
+        columns = {"query_id": [], "id": [], "score": []}
+        for _, query_ids, (scores, found), _ in waiting:
+            filled = scores != NOTHING
+            for name, values in zip(columns, (np.broadcast_to(query_ids[:, None], scores.shape), found, scores), strict=True):
+                columns[name].append(values[filled])
+        return pa.table({name: np.concatenate([np.empty(0, np.int64), *values]) for name, values in columns.items()})
+
+    found = dealt.cogroup(asked).applyInArrow(search, "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -33,6 +33,16 @@ def test_blocks_are_merged_and_odd_vectors_take_no_part(spark, monkeypatch):
     assert [tuple(r) for r in found] == expected
 
 
+def test_groups_of_any_size_give_the_same(spark, monkeypatch):
+    rows = [(n, [n * 7 % 11, n * 5 % 13, n % 3]) for n in range(60)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    expected = sorted(topk_search.top_k(vectors, vectors.where("id % 3 = 0")).collect())
+    monkeypatch.setattr(topk_search, "GROUP", 9)
+    monkeypatch.setattr(topk_search, "DATA_BLOCK", 4)
+    monkeypatch.setattr(topk_search, "QUERY_BLOCK", 2)
+    assert sorted(topk_search.top_k(vectors, vectors.where("id % 3 = 0")).collect()) == expected
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "id long, vector array<long>")
     assert topk_search.top_k(empty, empty).count() == 0
