@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taste_engine.llm import hashing
@@ -132,7 +132,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             yield shingles(text.as_py(), size)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    common = spark.sparkContext.broadcast(find_frequent(texts.select("text"), all_shingles, (2, FREQUENT)))
+    different = _without_copies(texts, stored(texts.where("doc_id is not null").select("doc_id", F.md5("text").alias("digest")), "digests"))
+    common = spark.sparkContext.broadcast(find_frequent(different.select("text"), all_shingles, (2, FREQUENT)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,34 +157,34 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sizes = {row.n_shingles: row.n for row in described.where("n_shingles > 0").groupBy("n_shingles").agg(F.count("*").alias("n")).collect()}
     boundary = choose_boundary(sizes, percent)
 
+    classes = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    classes = stored(classes, "classes")
+    # Of documents with the same set, only the first is looked up: copies would make all their keys repeated ones.
+    firsts = stored(described.join(classes.select("set_id", F.col("first").alias("doc_id")), ["set_id", "doc_id"], "left_semi"), "firsts")
+
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         rare = batch.column("rare")
         values, edges = rare.values.to_numpy().view(np.uint64), rare.offsets.to_numpy()
         for count, a, b in zip(batch.column("n_shingles").to_pylist(), edges, edges[1:], strict=False):
             yield _keys(values[a:b], count, boundary, percent)
 
-    repeated = spark.sparkContext.broadcast(find_repeated(described.select("n_shingles", "rare"), keys_of))
+    repeated = spark.sparkContext.broadcast(find_repeated(firsts.select("n_shingles", "rare"), keys_of))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [keys[repeated.value.holds(keys)] for keys in keys_of(batch)]
             lengths = [len(k) for k in keys]
-            columns = {name: np.repeat(batch.column(name).to_numpy(zero_copy_only=False), lengths) for name in ("doc_id", "n_shingles", "set_id")}
+            columns = {name: np.repeat(batch.column(name).to_numpy(zero_copy_only=False), lengths) for name in ("doc_id", "n_shingles")}
             yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64)} | columns)
 
-    # Documents with the same set count as the first of them from here on.
-    keyed = described.where("n_shingles > 0 and doc_id is not null").mapInArrow(look_up, "key long, doc_id long, n_shingles long, set_id long")
-    keyed = keyed.groupBy("key", "set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
+    # Keys are shuffled once; what else is done with them stays in place, and only candidates are stored.
+    keyed = firsts.mapInArrow(look_up, "key long, doc_id long, n_shingles long").repartition("key")
     # Similar sets lie in the same band of sizes or in neighbouring ones.
-    band = F.floor(F.log("n") / math.log(100 / (percent - 1))).cast("int")
-    keyed = stored(keyed.select("key", "doc_id", F.explode(F.array(band, band + 1)).alias("band")), "keys")
-    first = keyed.groupBy("key", "band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    first = stored(first.select("key", "band", "first"), "first")
-    edges = keyed.join(first, ["key", "band"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    groups = connected_components(edges)
+    band = F.floor(F.log("n_shingles") / math.log(100 / (percent - 1))).cast("int")
+    keyed = keyed.select("key", F.col("doc_id").alias("a"), F.explode(F.array(band, band + 1)).alias("band"))
+    edges = keyed.select("a", F.min("a").over(Window.partitionBy("key", "band")).alias("b"))
+    groups = connected_components(stored(edges.where("a != b").distinct(), "edges"))
 
-    classes = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    classes = stored(classes, "classes")
     links = stored(_links(texts, groups, classes, size, percent), "links")
     n_links = links.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("n_links"))
     linked = connected_components(links.where("a != b")).withColumnRenamed("node", "first")
@@ -196,6 +197,20 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
 
 
+def _without_copies(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """One document of each text.
+
+    Copies would make every shingle of a text a frequent one, so that none of
+    them told it from other texts.  The shorter list, of copies or of the
+    documents to keep, is sent to the texts.
+    """
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    copies = digests.select("doc_id").join(firsts, "doc_id", "left_anti")
+    n_firsts, n_copies = firsts.count(), copies.count()
+    names, how = (copies, "left_anti") if n_copies < n_firsts else (firsts, "left_semi")
+    return texts.join(F.broadcast(names) if min(n_firsts, n_copies) <= BROADCAST_ROWS else names, "doc_id", how)
+
+
 def _links(texts: DataFrame, groups: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Compare the whole sets of each group of candidates, block by block.
 

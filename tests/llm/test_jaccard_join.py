@@ -46,6 +46,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == brute_force(rows, size, percent)
 
 
+def test_copies_are_not_looked_up(spark, monkeypatch):
+    """Invented texts, 30 copies of each: only one of them is worth a look."""
+    looked_up, find_repeated = [], jaccard_join.find_repeated
+    monkeypatch.setattr(jaccard_join, "find_repeated", lambda docs, keys: looked_up.append(docs.count()) or find_repeated(docs, keys))
+    rows = [(copy * 100 + n, " ".join(f"w{n * word}" for word in range(1, 40))) for n in range(1, 8) for copy in range(30)]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert looked_up == [7]
+    assert all((r.component_id, r.n_links) == (r.doc_id % 100, 29) for r in found)
+
+
 def test_no_documents_and_no_links(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     one = jaccard_join.similar_documents(spark.createDataFrame([(4, "a b c")], "doc_id long, text string")).first()
