@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 # Bits of a whole filter: 16 MB.  A fuller filter lets more single hashes through but never loses a repeated one.
 FILTER_BITS = 1 << 27
-# Hashes that a task gathers before it passes them on.
-GATHERED = 2_000_000
+# Hashes that a task gathers before it passes them on; sorting and packing them takes seven times their size.
+GATHERED = 1_000_000
 
 
 @dataclass(frozen=True)
