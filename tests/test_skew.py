@@ -108,3 +108,12 @@ def test_report_multiplies_no_ratings_for_its_subtotals(spark):
     base = data_dir("sf0.001")
     plan = analyses.rating_report_job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Expand ") == 1 and plan.index("Expand ") < plan.index("Union")
+
+
+def test_pairs_of_movies_are_counted_where_they_are_made(spark):
+    """Shuffling every pair would take many times the room of the lists."""
+    lists = spark.createDataFrame([([3, 5, 9],), ([3, 5],)], "movies array<long>")
+    counted = recommend._movie_pairs(lists, 20).groupBy("a", "b").count()
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(others") < plan.index("Exchange")
+    assert rows_of(counted) == [(3, 5, 2), (3, 9, 1), (5, 9, 1)]
