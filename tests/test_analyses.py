@@ -124,3 +124,9 @@ def test_any_result_can_be_sorted(spark):
         named.sort_result_job(spark, base, "no_such_result")
     with pytest.raises(ValueError):
         sorted_lines(spark.range(3), "no_such_column")
+
+
+def test_large_catalogues_take_few_rounds():
+    rounds = predict._rounds(600)
+    assert len(rounds) < 15
+    assert [block for first, following in rounds for block in range(first, following)] == list(range(600))
