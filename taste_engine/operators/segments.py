@@ -8,7 +8,7 @@ column values and no user x label cross join is planned.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from taste_engine.sources.tables import ensure_checkpoint_dir, is_complete, list
 # Value of a label that is not among a user's five favourite ranks.
 OUTSIDE_TOP = 6
 
-# Users in one partition of the k-means points.
-USERS_PER_PARTITION = 20_000
+# Different points in one partition of the k-means input.
+POINTS_PER_PARTITION = 20_000
 
 
 def taste_arrays(counts: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def taste_arrays(counts: DataFrame) -> DataFrame:
 
     Each user's label -> rank map is checkpointed once, so the vocabulary and
     the arrays are both read from it instead of recomputing the genre counts.
+    So is the vocabulary, which every later step refers to.
     """
     ensure_checkpoint_dir(counts.sparkSession)
     ranks = (
@@ -35,7 +36,7 @@ def taste_arrays(counts: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("genre", "rank"))).alias("ranks"))
         .checkpoint()
     )
-    labels = ranks.select(F.explode(F.map_keys("ranks")).alias("genre")).agg(F.sort_array(F.collect_set("genre"))).scalar()
+    labels = ranks.select(F.explode(F.map_keys("ranks")).alias("genre")).agg(F.sort_array(F.collect_set("genre"))).checkpoint().scalar()
     taste = F.transform("labels", lambda g: F.coalesce(F.element_at(F.col("ranks"), g), F.lit(OUTSIDE_TOP)))
     return ranks.withColumn("labels", labels).select("user_id", "labels", taste.alias("taste"))
 
@@ -77,16 +78,19 @@ def feature_vectors(counts: DataFrame, standardize: bool = False) -> DataFrame:
 def fit_segments(vectors: DataFrame, k: int = 16, seed: int = 69, partitions: int = 0):
     """Fit Euclidean k-means (k-means|| seeding, 20 iterations, tolerance 1e-4).
 
-    Points are hash-partitioned by user and sorted, in a number of partitions
-    that follows from the number of users, so a seed gives the same model
-    whatever the input layout.  The points are cached for the iterations and
-    released afterwards.
+    Users with the same features are one point, weighted by their number, so a
+    round costs as much as there are different tastes.  Points are
+    hash-partitioned and sorted, in a number of partitions that follows from
+    their number, so a seed gives the same model whatever the input layout.
+    They are cached for the iterations and released afterwards.
     """
-    n = partitions or vectors.count() // USERS_PER_PARTITION + 1
-    points = vectors.repartition(n, "user_id").sortWithinPartitions("user_id").persist()
+    ensure_checkpoint_dir(vectors.sparkSession)
+    points = vectors.groupBy(vector_to_array("features").alias("at")).agg(F.count(F.lit(1)).cast("double").alias("users")).checkpoint()
+    n = partitions or points.count() // POINTS_PER_PARTITION + 1
+    points = points.repartition(n, "at").sortWithinPartitions("at").select(array_to_vector("at").alias("features"), "users").persist()
     try:
         model = KMeans(
-            k=k, seed=seed, maxIter=20, tol=1e-4, initMode="k-means||", featuresCol="features"
+            k=k, seed=seed, maxIter=20, tol=1e-4, initMode="k-means||", featuresCol="features", weightCol="users"
         ).fit(points)
     finally:
         points.unpersist()
@@ -164,7 +168,7 @@ def compare_segment_counts(counts: DataFrame, ks, tries: int = 2) -> DataFrame:
     taste = F.transform("taste", lambda v: v.cast("double"))
     tastes = taste_arrays(counts).groupBy(taste.alias("taste")).agg(F.count(F.lit(1)).cast("double").alias("users"))
     tastes = tastes.checkpoint()
-    tastes = tastes.repartition(tastes.count() // USERS_PER_PARTITION + 1, "taste").sortWithinPartitions("taste")
+    tastes = tastes.repartition(tastes.count() // POINTS_PER_PARTITION + 1, "taste").sortWithinPartitions("taste")
     points = tastes.select("taste", "users", array_to_vector("taste").alias("features")).persist()
     judged = []
     try:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from taste_engine.operators import approx, catalog, profiles, recommend, results, segments
@@ -218,3 +219,10 @@ def test_group_positions_match_a_window_across_partitions(spark):
         assert sorted(got.collect()) == sorted(want.collect())
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", key)
+
+
+def test_users_of_one_taste_are_one_point(spark):
+    vectors = spark.range(300).select(F.col("id").alias("user_id"), array_to_vector(F.array((F.col("id") % 3).cast("double"))).alias("features"))
+    model = segments.fit_segments(vectors, k=2)
+    assert model.summary.predictions.count() == 3
+    assert segments.assign_segments(model, vectors).groupBy("segment").count().agg(F.sum("count")).first()[0] == 300
