@@ -63,13 +63,25 @@ def standardized_features(features: DataFrame) -> DataFrame:
     )
 
 
+def _shared_deviations(arrays: DataFrame) -> DataFrame:
+    """As ``label_deviations``, from the number of users of each taste; whole numbers keep the sums exact."""
+    tastes = arrays.groupBy("labels", "taste").agg(F.count(F.lit(1)).alias("users"))
+    values = tastes.select("users", F.explode(F.arrays_zip(F.col("labels").alias("genre"), F.col("taste").alias("value"))).alias("f"))
+    value = F.col("f.value").cast("long")
+    sums = values.groupBy(F.col("f.genre").alias("genre")).agg(
+        *(F.sum(F.col("users") * part).cast("decimal(19,0)").alias(name) for name, part in (("n", F.lit(1)), ("s", value), ("ss", value * value)))
+    )
+    variance = (F.col("n") * F.col("ss") - F.col("s") * F.col("s")).cast("double") / (F.col("n") * (F.col("n") - 1)).cast("double")
+    return sums.select("genre", F.when(F.col("n") > 1, F.sqrt(variance)).alias("sd"))
+
+
 def feature_vectors(counts: DataFrame, standardize: bool = False) -> DataFrame:
     """Per user: ``features`` as an ML vector, optionally divided per label by its deviation."""
     arrays = taste_arrays(counts)
     taste = F.transform("taste", lambda v: v.cast("double"))
     if standardize:
-        by_label = label_deviations(_long_form(arrays)).agg(F.map_from_entries(F.collect_list(F.struct("genre", F.coalesce("sd", F.lit(0.0))))))
-        arrays = arrays.withColumn("sds", by_label.scalar())
+        by_label = _shared_deviations(arrays).agg(F.map_from_entries(F.collect_list(F.struct("genre", F.coalesce("sd", F.lit(0.0))))))
+        arrays = arrays.withColumn("sds", by_label.checkpoint().scalar())
         sds = F.transform("labels", lambda g: F.element_at(F.col("sds"), g))
         taste = F.zip_with(taste, sds, lambda v, sd: F.when(sd != 0, v / sd).otherwise(F.lit(0.0)))
     return arrays.select("user_id", array_to_vector(taste).alias("features"))

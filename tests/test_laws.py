@@ -226,3 +226,9 @@ def test_users_of_one_taste_are_one_point(spark):
     model = segments.fit_segments(vectors, k=2)
     assert model.summary.predictions.count() == 3
     assert segments.assign_segments(model, vectors).groupBy("segment").count().agg(F.sum("count")).first()[0] == 300
+
+
+def test_deviations_of_whole_numbers(spark):
+    arrays = spark.createDataFrame([(1, ["A", "B"], [1, 6]), (2, ["A", "B"], [4, 6]), (3, ["A", "B"], [4, 6])], "user_id long, labels array<string>, taste array<int>")
+    assert dict(segments._shared_deviations(arrays).collect()) == {"A": pytest.approx(3**0.5), "B": 0.0}
+    assert segments._shared_deviations(arrays.limit(1)).where("sd is not null").isEmpty()
