@@ -155,13 +155,23 @@ def load_or_build_segments(spark: SparkSession, store: str, build, refresh: bool
     return write_segments(build(), f"{store.rstrip('/')}/{version}")
 
 
-def segment_profiles(segments: DataFrame, features: DataFrame) -> DataFrame:
-    """Per segment: its size and the mean taste value of its members per label (long form)."""
+def without_segment(arrays: DataFrame, segments: DataFrame) -> DataFrame:
+    """The users of ``taste_arrays`` that an assignment lacks."""
+    return arrays.join(segments.hint("merge"), "user_id", "left_anti")
+
+
+def segment_profiles(segments: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Per segment: its size and the mean taste value of its members per label (long form).
+
+    ``arrays`` comes from ``taste_arrays``.  Both tables have a row for each
+    user, so neither is ever sent whole to all executors, however small its files are.
+    """
     sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("n_users"))
+    tastes = segments.hint("merge").join(arrays, "user_id").groupBy("segment", "labels", "taste").agg(F.count(F.lit(1)).alias("users"))
     means = (
-        segments.join(features, "user_id")
+        tastes.select("segment", "users", F.inline(F.arrays_zip(F.col("labels").alias("genre"), F.col("taste").alias("value"))))
         .groupBy("segment", "genre")
-        .agg(F.avg(F.col("value").cast("double")).alias("mean_value"))
+        .agg((F.sum(F.col("value") * F.col("users")) / F.sum("users")).alias("mean_value"))
     )
     return sizes.join(means, "segment").select("segment", "n_users", "genre", "mean_value")
 

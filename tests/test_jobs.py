@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from taste_engine.operators import catalog, results
+from taste_engine.operators import catalog, results, segments
 from taste_engine.operators.ratings import latest_ratings
 from taste_engine.plans import jobs
 from taste_engine.sources.tables import catalog_from_raw
@@ -83,3 +83,11 @@ def test_lookups_read_stored_tables(spark, tmp_path):
     assert rows_of(stored) == rows_of(jobs.movies_by_tag_job(spark, base, tag)) != []
     assert "Python" not in stored._jdf.queryExecution().executedPlan().toString()
     assert rows_of(jobs.recommend_job(spark, base, stats_table=stats)) == rows_of(jobs.recommend_job(spark, base))
+
+
+def test_profiles_send_no_users_to_all_executors(spark):
+    tastes = spark.createDataFrame([(1, ["A"], [1]), (2, ["A"], [6])], "user_id long, labels array<string>, taste array<int>")
+    members = spark.createDataFrame([(1, 0), (2, 0)], "user_id long, segment int")
+    for found in (segments.segment_profiles(members, tastes), segments.without_segment(tastes, members)):
+        assert "BroadcastHashJoin [user_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(segments.segment_profiles(members, tastes)) == [(0, 2, "A", 3.5)]
