@@ -126,6 +126,12 @@ def test_any_result_can_be_sorted(spark):
         sorted_lines(spark.range(3), "no_such_column")
 
 
+def test_column_report_multiplies_no_rows(spark):
+    report = column_report(spark.createDataFrame([(1, "a"), (1, None), (None, "b")], "n int, t string"), "some")
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(report) == [("some", "n", 3, 1, 1), ("some", "t", 3, 1, 2)]
+
+
 def test_large_catalogues_take_few_rounds():
     rounds = predict._rounds(600)
     assert len(rounds) < 15
