@@ -1,7 +1,9 @@
 """Periods of steady mean in each movie's rating history."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +33,34 @@ def best_cuts(counts: np.ndarray, sums: np.ndarray, squares: float, penalty: flo
     same = 1e-11 * spread
     number = np.concatenate([[0], np.cumsum(counts)]).astype(float)
     above = np.concatenate([[0], np.cumsum(sums)]) - mean * number
-    # cost[i]: of days i to the end, less their squares, which all divisions share; cut[i]: where the first period from i ends.
-    cost, periods, cut = np.zeros(days + 1), np.zeros(days + 1, int), np.zeros(days + 1, int)
-    ends = np.array([days])
-    for first in range(days - 1, -1, -1):
-        whole = cost[ends] + per_cut * (ends < days) - (above[ends] - above[first]) ** 2 / (number[ends] - number[first])
-        least = whole.min()
-        cheapest = ends[whole <= least + same]
-        cheapest = cheapest[periods[cheapest] == periods[cheapest].min()]
-        cost[first], cut[first] = least, cheapest.min()
-        periods[first] = periods[cut[first]] + 1
-        ends = np.append(ends[whole <= least + per_cut + same], first)
+    # periods[i]: of the cheapest division of days i to the end; cut[i]: where its first period ends.
+    periods, cut = [0] * (days + 1), [0] * (days + 1)
+    # What is known of each end that may still pay, a column each: the cost of all that follows (less the squares,
+    # which all divisions share), above, number, and the end itself.  The first m columns are in use.
+    known, m = np.empty((4, days + 1)), 1
+    known[:, 0] = 0.0, above[days], number[days], days
+    after_all, above_all, number_all, ends_all = known
+    for first, (above_first, number_first) in enumerate(zip(above[-2::-1].tolist(), number[-2::-1].tolist(), strict=True), 1):
+        first = days - first
+        whole = above_all[:m] - above_first
+        whole *= whole
+        whole /= number_all[:m] - number_first
+        np.subtract(after_all[:m], whole, whole)
+        at = whole.argmin()
+        least = float(whole[at])
+        near = whole <= least + same
+        if np.count_nonzero(near) == 1:
+            end = int(ends_all[at])
+        else:
+            _, end = min((periods[int(end)], int(end)) for end in ends_all[:m][near])
+        cut[first], periods[first] = end, periods[end] + 1
+        # Dropping ends now and then is enough, since those that don't pay are never the cheapest.
+        if first % 16 == 0:
+            pays = np.flatnonzero(whole <= least + per_cut + same)
+            m = len(pays)
+            known[:, :m] = known[:, pays]
+        after_all[m], above_all[m], number_all[m], ends_all[m] = least + per_cut, above_first, number_first, first
+        m += 1
     starts, at = [], 0
     while at < days:
         starts.append(at)
@@ -69,17 +88,25 @@ def rating_shifts(ratings: DataFrame, penalty: float = 3.0) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum(steps).alias("steps"), F.sum(steps * steps).alias("squares"))
     )
 
-    def divide(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("day")
-        day, n, total = (history[name].to_numpy() for name in ("day", "n", "steps"))
-        starts = np.array(best_cuts(n, total, float(history.squares.sum()), penalty))
-        n_ratings = np.add.reduceat(n, starts)
-        means = np.add.reduceat(total, starts) / (2 * n_ratings)
-        return pd.DataFrame(
-            {
-                "movie_id": history.movie_id.iloc[0], "period": np.arange(1, len(starts) + 1), "from_day": day[starts], "to_day": day[np.append(starts[1:], len(day)) - 1],
-                "n_ratings": n_ratings, "avg_rating": means, "change": pd.Series(np.diff(means, prepend=np.nan)).astype(object).where(lambda change: change.notna(), None),
-            }
-        )
+    histories = daily.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("day", "n", "steps"))).alias("history"), F.sum("squares").alias("squares"))
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            history = batch.column("history")
+            day, n, steps = (column.to_numpy(zero_copy_only=False) for column in history.flatten().flatten())
+            bounds = np.concatenate([[0], np.cumsum(history.value_lengths().to_numpy())])
+            cuts = [best_cuts(n[a:b], steps[a:b], float(s), penalty) for a, b, s in zip(bounds[:-1], bounds[1:], batch.column("squares").to_pylist(), strict=True)]
+            periods = np.array([len(starts) for starts in cuts], int)
+            if not len(periods):
+                continue
+            starts = np.concatenate(cuts).astype(int) + np.repeat(bounds[:-1], periods)
+            period = np.arange(len(starts)) - np.repeat(np.cumsum(periods) - periods, periods) + 1
+            n_ratings = np.add.reduceat(n, starts)
+            means = np.add.reduceat(steps, starts) / (2 * n_ratings)
+            columns = [
+                np.repeat(batch.column("movie_id").to_numpy(), periods), period.astype(np.int32), day[starts], day[np.append(starts[1:], len(day)) - 1],
+                n_ratings, means, pa.array(np.diff(means, prepend=0.0), mask=period == 1),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], SCHEMA.replace(",", "").split()[::2])
 
-    return daily.groupBy("movie_id").applyInPandas(divide, SCHEMA)
+    return histories.mapInArrow(divide, SCHEMA)

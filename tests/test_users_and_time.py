@@ -119,3 +119,11 @@ def test_no_file_keeps_erased_rows(spark):
     before = set(tables.list_dirs(spark, f"{tables.storage_root(spark)}/taste_engine/before_erasure"))
     analyses.forget_users_job(spark, data_dir("sf0.001"))
     assert set(tables.list_dirs(spark, f"{tables.storage_root(spark)}/taste_engine/before_erasure")) == before
+
+
+def test_many_histories_are_cut_in_one_call(spark):
+    """A call for each movie costs more than cutting a short history."""
+    rated = spark.createDataFrame([(1, movie, 4.0, 86400 * day) for movie in (1, 2) for day in (1, 2)], "user_id long, movie_id long, rating double, rated_at long")
+    found = shifts.rating_shifts(rated)
+    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found) == [(movie, 1, "1970-01-02", "1970-01-03", 2, 4.0, None) for movie in (1, 2)]
