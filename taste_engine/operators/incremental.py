@@ -40,7 +40,7 @@ def stage_new_events(events: DataFrame, folder: str, prepare: Callable[[DataFram
         spark, path = rows.sparkSession, f"{folder}/staged/run={number:08d}"
         if not any(is_complete(spark, f"{path}/{name}") for name in list_dirs(spark, path)):
             attempt = len(list_dirs(spark, path))
-            prepare(rows).write.mode("errorifexists").partitionBy("batch").parquet(f"{path}/attempt={attempt}")
+            prepare(rows).write.mode("errorifexists").partitionBy("batch").option("compression", "zstd").parquet(f"{path}/attempt={attempt}")
 
     for_each_batch(events, stage, f"{folder}/checkpoint")
 

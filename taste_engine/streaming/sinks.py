@@ -79,7 +79,7 @@ class BatchLog:
 
     def _store(self, rows: DataFrame, first: int, last: int, tier: int, label: str) -> Part:
         name = f"part={first:08d}-{last:08d}.{uuid.uuid4().hex}.{label}"
-        rows.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        rows.write.mode("errorifexists").option("compression", "zstd").parquet(f"{self.path}/{name}")
         return Part(first, last, tier, name)
 
     def _read(self, spark: SparkSession, parts: list[Part]) -> DataFrame:

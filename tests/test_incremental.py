@@ -77,3 +77,12 @@ def test_means_are_exact_in_every_order(spark, tmp_path, values):
     events = rating_stream(spark, str(tmp_path / "ratings"))
     assert catalog.movie_stats(movies, rated).first().avg_rating == 3.4
     assert incremental.incremental_movie_stats(spark, movies, events, str(tmp_path / "store")).first().avg_rating == 3.4
+
+
+def test_batches_are_stored_tightly(spark, tmp_path):
+    """Rows are written when staged, when applied and when folded, so their size counts several times."""
+    source = f"{tmp_path}/source"
+    spark.createDataFrame([(1, 2, 3.0, 1000)], RAW).write.parquet(source)
+    current = incremental.merge_rating_batches(spark, rating_stream(spark, source), f"{tmp_path}/target")
+    (staged,) = incremental.staged_batches(spark, f"{tmp_path}/target").values()
+    assert all(".zstd." in name for name in current.inputFiles() + spark.read.parquet(staged).inputFiles())
