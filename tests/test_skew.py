@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from taste_engine.operators import recommend
+from taste_engine.operators import profiles, recommend
 from taste_engine.plans import analyses, jobs
 from taste_engine.plans.sql_statements import STATEMENTS
 from taste_engine.sources.tables import load_catalog, load_ratings
@@ -117,3 +117,10 @@ def test_pairs_of_movies_are_counted_where_they_are_made(spark):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate explode(others") < plan.index("Exchange")
     assert rows_of(counted) == [(3, 5, 2), (3, 9, 1), (5, 9, 1)]
+
+
+def test_genres_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "ROWS_PER_TASK", 50)
+    movies = spark.createDataFrame([(1, ["Drama", "War"])], "movie_id bigint, genres array<string>")
+    rated = spark.range(1000).selectExpr("id AS user_id", "1L AS movie_id")
+    assert profiles.user_genre_counts(movies, rated).rdd.getNumPartitions() == 20
