@@ -117,7 +117,8 @@ def current_movie_stats(spark: SparkSession, catalog: DataFrame, out: str) -> Da
 
 
 def _genre_counts_log(out: str) -> BatchLog:
-    return BatchLog(out, COUNTS_SCHEMA, add_per_key(["user_id", "genre"], ["watches"]))
+    add = add_per_key(["user_id", "genre"], ["watches"])
+    return BatchLog(out, COUNTS_SCHEMA, lambda rows: add(rows.repartition(profiles.tasks_for(rows), "user_id")))
 
 
 def start_user_genre_counts(events: DataFrame, catalog: DataFrame, out: str, checkpoint: str, interval=None):

@@ -15,6 +15,7 @@ from taste_engine.operators import profiles, recommend
 from taste_engine.plans import analyses, jobs
 from taste_engine.plans.sql_statements import STATEMENTS
 from taste_engine.sources.tables import load_catalog, load_ratings
+from taste_engine.streaming import ratings_stream
 
 from conftest import data_dir, duck, rows_of, sql_rows
 
@@ -124,3 +125,9 @@ def test_genres_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     movies = spark.createDataFrame([(1, ["Drama", "War"])], "movie_id bigint, genres array<string>")
     rated = spark.range(1000).selectExpr("id AS user_id", "1L AS movie_id")
     assert profiles.user_genre_counts(movies, rated).rdd.getNumPartitions() == 20
+
+
+def test_stored_counts_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "ROWS_PER_TASK", 50)
+    counts = spark.range(1000).selectExpr("id AS user_id", "'War' AS genre", "1L AS watches")
+    assert ratings_stream._genre_counts_log("not read").reduce(counts).rdd.getNumPartitions() == 20
