@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taste_engine.operators.profiles import tasks_for
 from taste_engine.streaming.ratings_stream import for_each_batch
 from taste_engine.streaming.sinks import BatchLog
 
@@ -19,6 +20,8 @@ def join_sessions(rows: DataFrame, gap: int = GAP) -> DataFrame:
     A late rating is a session of its own at first; it then extends a
     neighbour, joins two, or stays alone.
     """
+    # Sorting takes several times the memory of the rows, so each task gets a bounded number of them.
+    rows = rows.repartition(tasks_for(rows), "user_id")
     by_start = Window.partitionBy("user_id").orderBy("started")
     ended = F.max("ended").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opened = rows.withColumn("opens", F.when(F.col("started") <= ended + gap, 0).otherwise(1))
@@ -39,7 +42,7 @@ def start_rating_sessions(events: DataFrame, out: str, checkpoint: str, gap: int
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         at = F.col("rated_at")
-        single = batch.where("rated_at is not null").groupBy("user_id", at.alias("started"), at.alias("ended"), "movie_id").agg(F.count("*").alias("n_ratings"))
+        single = batch.where("rated_at is not null").select("user_id", at.alias("started"), at.alias("ended"), "movie_id", F.lit(1).cast("bigint").alias("n_ratings"))
         log.write(join_sessions(single, gap), batch_id)
 
     return for_each_batch(events, take_in, checkpoint, interval)

@@ -15,7 +15,7 @@ from taste_engine.operators import profiles, recommend
 from taste_engine.plans import analyses, jobs
 from taste_engine.plans.sql_statements import STATEMENTS
 from taste_engine.sources.tables import load_catalog, load_ratings
-from taste_engine.streaming import ratings_stream
+from taste_engine.streaming import ratings_stream, sessions
 
 from conftest import data_dir, duck, rows_of, sql_rows
 
@@ -131,3 +131,9 @@ def test_stored_counts_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(profiles, "ROWS_PER_TASK", 50)
     counts = spark.range(1000).selectExpr("id AS user_id", "'War' AS genre", "1L AS watches")
     assert ratings_stream._genre_counts_log("not read").reduce(counts).rdd.getNumPartitions() == 20
+
+
+def test_sessions_are_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "ROWS_PER_TASK", 50)
+    found = spark.range(1000).selectExpr("id AS user_id", "0L AS started", "0L AS ended", "1L AS movie_id", "1L AS n_ratings")
+    assert sessions.join_sessions(found).rdd.getNumPartitions() == 20
