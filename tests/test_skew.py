@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from taste_engine.operators import profiles, recommend
+from taste_engine.operators import profiles, recommend, results
 from taste_engine.plans import analyses, jobs
 from taste_engine.plans.sql_statements import STATEMENTS
 from taste_engine.sources.tables import load_catalog, load_ratings
@@ -137,3 +137,16 @@ def test_sessions_are_joined_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(profiles, "ROWS_PER_TASK", 50)
     found = spark.range(1000).selectExpr("id AS user_id", "0L AS started", "0L AS ended", "1L AS movie_id", "1L AS n_ratings")
     assert sessions.join_sessions(found).rdd.getNumPartitions() == 20
+
+
+def test_a_result_is_computed_once_to_be_sorted(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def same(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = results.sorted_lines(spark.range(100).mapInArrow(same, "id bigint"), "id", descending=True).collect()
+    assert [r.id for r in rows] == list(range(99, -1, -1))
+    assert computed.value == 100
