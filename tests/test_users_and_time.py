@@ -100,6 +100,17 @@ def test_walks_equal_the_solved_equations(spark, tmp_path, monkeypatch, restart=
     assert {(r.user_id, r.movie_id) for r in unseen.collect()} == expected.keys() - linked
 
 
+def test_links_of_a_walk_are_packed(spark, tmp_path, monkeypatch):
+    """Rounds that passed on a row for each link would shuffle all ratings again and again."""
+    rows = [(u, m, 4.0, 1) for u in range(200) for m in range(u % 5, 30, 1 + u % 3)]
+    catalog, rated = spark.range(30).withColumnRenamed("id", "movie_id"), spark.createDataFrame(rows, RATINGS)
+    few = nearby.movies_near_taste(catalog, rated, [1, 2], str(tmp_path / "few"))
+    assert spark.read.parquet(str(tmp_path / "few" / "links")).count() <= spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(nearby, "LINKS_PER_PART", 100)
+    many = nearby.movies_near_taste(catalog, rated, [1, 2], str(tmp_path / "many"))
+    assert rows_of(many) == rows_of(few) != []
+
+
 def test_erased_users_leave_tables_as_if_never_there(spark, tmp_path):
     base, out, users = data_dir("odd"), str(tmp_path / "erased"), [1, 2, 3, 10**12]
     report = analyses.forget_users_job(spark, base, users, out=out)
