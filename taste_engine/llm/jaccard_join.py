@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from taste_engine.llm import hashing
 from taste_engine.llm.components import connected_components
 from taste_engine.llm.repeats import find_frequent, find_repeated
+from taste_engine.llm.workers import releasing
 from taste_engine.sources import tables
 
 # Scanning an entry of a shingle's list costs as much as this many keys of shingle pairs.
@@ -153,7 +154,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 }
             )
 
-    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, rare array<long>"), "sets")
+    described = stored(texts.mapInArrow(releasing(describe), "doc_id long, n_shingles long, set_id long, rare array<long>"), "sets")
     sizes = {row.n_shingles: row.n for row in described.where("n_shingles > 0").groupBy("n_shingles").agg(F.count("*").alias("n")).collect()}
     boundary = choose_boundary(sizes, percent)
 
@@ -178,7 +179,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64)} | columns)
 
     # Keys are shuffled once; what else is done with them stays in place, and only candidates are stored.
-    keyed = firsts.mapInArrow(look_up, "key long, doc_id long, n_shingles long").repartition("key")
+    keyed = firsts.mapInArrow(releasing(look_up), "key long, doc_id long, n_shingles long").repartition("key")
     # Similar sets lie in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("n_shingles") / math.log(100 / (percent - 1))).cast("int")
     keyed = keyed.select("key", F.col("doc_id").alias("a"), F.explode(F.array(band, band + 1)).alias("band"))
@@ -235,7 +236,7 @@ def _links(texts: DataFrame, groups: DataFrame, classes: DataFrame, size: int, p
         roots, n_links = _compare(sets, group.column("copies").to_numpy(), group.column("block").to_numpy(), percent)
         return pa.table({"a": ids, "b": ids[roots], "n_links": n_links})
 
-    sets = texts.join(members, "doc_id").mapInArrow(with_set, "doc_id long, component long, blocks int, copies long, shingles array<long>")
+    sets = texts.join(members, "doc_id").mapInArrow(releasing(with_set), "doc_id long, component long, blocks int, copies long, shingles array<long>")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     paired = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumns({"_low": F.least("block", "other"), "_high": F.greatest("block", "other")})

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taste_engine.llm.workers import releasing
+
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
 # Likelihood that another language must gain, in units of half the logarithm of the text's length.
@@ -61,7 +63,7 @@ def learn(labelled: DataFrame) -> Languages:
             yield pa.RecordBatch.from_pydict({"lang": [name] * len(buckets), "bucket": buckets.astype(np.int32), "n": total[buckets]})
 
     rows = labelled.select(F.col("text").cast("binary"), "lang").dropna()
-    counted = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(releasing(count), "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     # One row for each language and bucket at most, whatever the number of documents.
     table = counted.toPandas()
     names = sorted(table["lang"].unique())
@@ -151,4 +153,4 @@ def label_languages(docs: DataFrame, languages: Languages) -> DataFrame:
                 batch = batch.set_column(place, batch.schema.field("lang"), langs)
             yield batch.filter(pa.array(list(map(_has_letter, texts)), pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(releasing(run), docs.schema)

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from taste_engine.llm.workers import releasing
+
 # Bits of a whole filter: 16 MB.  A fuller filter lets more single hashes through but never loses a repeated one.
 FILTER_BITS = 1 << 27
 # Hashes that a task gathers before it passes them on; sorting and packing them takes seven times their size.
@@ -92,7 +94,7 @@ def find_frequent(
             packed.append(np.packbits(row, bitorder="little").tobytes())
         return pa.table({"bucket": group.column("bucket")[:1], "bits": pa.array([packed], pa.list_(pa.binary()))})
 
-    parts = docs.mapInArrow(gather, "bucket int, once binary, often binary, counts binary")
+    parts = docs.mapInArrow(releasing(gather), "bucket int, once binary, often binary, counts binary")
     rows = np.zeros((len(least), number, (1 << width) // 8), np.uint8)
     for bucket, packed in parts.groupBy("bucket").applyInArrow(mark, "bucket int, bits array<binary>").toLocalIterator():
         for at, row in enumerate(packed):

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from taste_engine.llm.workers import releasing
+
 MARKER = "▁"
 UNIGRAM, PAIR_MERGING = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -181,7 +183,7 @@ class CheckedEncoder:
 
 @functools.cache
 def _encoder(model_bytes: bytes, threads: int) -> CheckedEncoder:
-    """One encoder, with the words it knows, for all tasks of a Python worker."""
+    """One encoder for all tasks of a Python worker."""
     return CheckedEncoder(_tokenizer(model_bytes, threads), model_bytes)
 
 
@@ -216,8 +218,10 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
                         "decoded": pa.array([row[1] for row in results], pa.bool_()),
                     }
                 )
+        # Spark keeps the worker, also for steps that need the memory for something else.
+        encoder.known = {}
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), schema)
 
 
 def decode_batch(tokenizer: Tokenizer, ids: list[list[int]]) -> list[str]:

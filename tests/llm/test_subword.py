@@ -3,6 +3,7 @@
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 
 from taste_engine.llm import subword
@@ -68,3 +69,18 @@ def test_documents_come_back(spark):
     assert all(rows[n].decoded for n in range(len(texts))) and rows[98].token_ids is None and rows[0].token_ids == []
     back = {r.doc_id: r.text for r in subword.decode(encoded, model_path()).collect()}
     assert back == dict(enumerate(texts)) | {98: None, 99: "x"}
+
+
+def test_workers_forget_the_words_of_a_finished_task(spark):
+    """Spark keeps workers for later steps, and all words of many tasks would fill an executor's memory."""
+    docs = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "'word' || id AS text")
+    assert subword.encode(docs, model_path()).where("decoded").count() == 400
+    with open(model_path(), "rb") as file:
+        shared = spark.sparkContext.broadcast(file.read())
+
+    def count_known(batches):
+        for batch in batches:
+            known = len(subword._encoder(shared.value, 2).known)
+            yield pa.RecordBatch.from_pydict({"known": [known] * batch.num_rows})
+
+    assert {row.known for row in spark.range(0, 16, 1, 16).mapInArrow(count_known, "known long").collect()} == {0}
